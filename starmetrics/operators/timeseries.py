@@ -103,9 +103,14 @@ def year_to_date(agg: Column, keys: Sequence[str], year_col: str, m_col: str = "
     return agg.over(w)
 
 
-def compounded_pct(rate_pct: Column) -> Column:
-    """Aggregate: ``(product(1 + r/100) - 1) * 100`` over non-NULL rates."""
-    return (F.product(F.lit(1.0) + rate_pct.cast("double") / 100.0) - 1.0) * 100.0
+def growth_factor(rate_pct: Column) -> Column:
+    """Aggregate: ``product(1 + r/100)`` over the non-NULL rates (percent)."""
+    return F.product(F.lit(1.0) + rate_pct.cast("double") / 100.0)
+
+
+def factor_to_pct(factor: Column) -> Column:
+    """A compounded growth factor as a percent change."""
+    return (factor - 1.0) * 100.0
 
 
 def with_month_start(df: DataFrame, name: str = "month_start", m_col: str = "m") -> DataFrame:
