@@ -15,10 +15,14 @@ from starmetrics.functions.dates import month_index, month_start_of_index, whole
 from starmetrics.plans.commerce.prepare import is_delivered
 from starmetrics.sources.tables import read_table
 
-P, D, E = F.col("purchased_at"), F.col("delivered_at"), F.col("estimated_at")
+
+
+def _ts():
+    return F.col("purchased_at"), F.col("delivered_at"), F.col("estimated_at")
 
 
 def _delivery_aggs():
+    P, D, E = _ts()
     dl = is_delivered()
     return [
         F.avg(F.when(dl, whole_days_floor(P, D))).alias("mean_delivery_days"),
@@ -32,7 +36,7 @@ def _delivery_aggs():
 
 def delivery_metrics(orders: DataFrame) -> DataFrame:
     """Per purchase month: mean delivery, mean promise, on-time rate, mean delay."""
-    o = orders.select("status", "purchased_at", "delivered_at", "estimated_at", month_index(P).alias("m"))
+    o = orders.select("status", "purchased_at", "delivered_at", "estimated_at", month_index("purchased_at").alias("m"))
     agg = o.groupBy("m").agg(*_delivery_aggs())
     return agg.select(
         month_start_of_index("m").alias("month_start"),
@@ -45,6 +49,7 @@ def delivery_metrics(orders: DataFrame) -> DataFrame:
 
 def delivery_days_by_customer(orders: DataFrame) -> DataFrame:
     """Per customer: delivered orders and their mean delivery days."""
+    P, D, _ = _ts()
     dl = is_delivered()
     return orders.groupBy("customer_id").agg(
         F.count_if(dl).alias("delivered_orders"),
@@ -54,6 +59,7 @@ def delivery_days_by_customer(orders: DataFrame) -> DataFrame:
 
 def on_time_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """On-time rate of delivered orders per customer state."""
+    _, D, E = _ts()
     d = orders.filter(is_delivered()).select("customer_id", "delivered_at", "estimated_at")
     j = d.join(customers.select("customer_id", "state"), "customer_id", "left")
     return j.groupBy("state").agg(

@@ -19,7 +19,10 @@ from starmetrics.operators.ranking import dense_rank_desc, share_of_total
 from starmetrics.operators.timeseries import on_spine, prev, trailing, year_to_date
 from starmetrics.plans.labour.prepare import HIRE, SEPARATION, clean_movements_from
 
-T = F.col("movement_type")
+
+
+def _type():
+    return F.col("movement_type")
 
 # Net-jobs status by rule order: (label, predicate on the monthly net).
 NET_STATUS_STRONG_GROWTH = 200_000
@@ -28,7 +31,7 @@ NET_STATUS_MILD_DECLINE = -100_000
 
 def flow_aggs():
     """Hires and separations (NULL when none) of a group of movements."""
-    return [count_or_null(T == HIRE).alias("hires"), count_or_null(T == SEPARATION).alias("separations")]
+    return [count_or_null(_type() == HIRE).alias("hires"), count_or_null(_type() == SEPARATION).alias("separations")]
 
 
 def flow_measures(hires: str = "hires", separations: str = "separations"):
@@ -121,7 +124,7 @@ def state_rank(clean: DataFrame) -> DataFrame:
 
 
 def sector_month_hires(clean: DataFrame) -> DataFrame:
-    agg = dated(clean).groupBy("sector", "m").agg(count_or_null(T == HIRE).alias("hires"))
+    agg = dated(clean).groupBy("sector", "m").agg(count_or_null(_type() == HIRE).alias("hires"))
     return agg.select("sector", month_start_of_index("m").alias("month_start"), "hires")
 
 

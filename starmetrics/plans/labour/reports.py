@@ -14,15 +14,21 @@ from starmetrics.operators.timeseries import null_safe_join
 from starmetrics.plans.labour.prepare import HIRE, SEPARATION, clean_movements_from
 from starmetrics.sources.tables import read_table
 
-T = F.col("movement_type")
-POSITIVE_SALARY = F.when(F.col("salary") > 0, F.col("salary"))
+
+
+def _type():
+    return F.col("movement_type")
+
+
+def _positive_salary():
+    return F.when(F.col("salary") > 0, F.col("salary"))
 # Years shown as columns of the hires matrix.
 MATRIX_YEARS = [2022, 2023, 2024]
 
 
 def net_count():
     """Hires minus separations of a group (0 when neither occurs)."""
-    return (F.count_if(T == HIRE) - F.count_if(T == SEPARATION)).alias("net_jobs")
+    return (F.count_if(_type() == HIRE) - F.count_if(_type() == SEPARATION)).alias("net_jobs")
 
 
 def top_sectors(clean: DataFrame, sectors: DataFrame, k: int = 10) -> DataFrame:
@@ -55,13 +61,13 @@ def salary_histogram(clean: DataFrame) -> DataFrame:
 
 def salary_by_education(clean: DataFrame) -> DataFrame:
     return clean.groupBy("education_group").agg(
-        F.count(F.lit(1)).alias("rows"), F.avg(POSITIVE_SALARY).cast("double").alias("mean_salary")
+        F.count(F.lit(1)).alias("rows"), F.avg(_positive_salary()).cast("double").alias("mean_salary")
     )
 
 
 def sector_hires_vs_salary(clean: DataFrame, sectors: DataFrame) -> DataFrame:
     agg = clean.groupBy("sector").agg(
-        count_or_null(T == HIRE).alias("hires"), F.avg(POSITIVE_SALARY).cast("double").alias("mean_salary")
+        count_or_null(_type() == HIRE).alias("hires"), F.avg(_positive_salary()).cast("double").alias("mean_salary")
     )
     names = bounded_broadcast(sectors.select("sector", "sector_name"))
     j = agg.join(names, agg["sector"] == names["sector"], "left")
@@ -70,7 +76,7 @@ def sector_hires_vs_salary(clean: DataFrame, sectors: DataFrame) -> DataFrame:
 
 def hires_month_by_year(clean: DataFrame, years=MATRIX_YEARS) -> DataFrame:
     """Hires with calendar months as rows and the given years as columns."""
-    d = clean.filter(F.col("period_date").isNotNull() & F.col("year").isin(*years) & (T == HIRE))
+    d = clean.filter(F.col("period_date").isNotNull() & F.col("year").isin(*years) & (_type() == HIRE))
     p = d.groupBy("month").pivot("year", list(years)).agg(F.count(F.lit(1)))
     months = clean.sparkSession.range(1, 13).select(F.col("id").cast("int").alias("month"))
     j = months.join(p, "month", "left")
@@ -81,7 +87,7 @@ def hires_month_by_year(clean: DataFrame, years=MATRIX_YEARS) -> DataFrame:
 
 def seasonal_profile(clean: DataFrame) -> DataFrame:
     d = clean.filter(F.col("period_date").isNotNull())
-    monthly = d.groupBy("year", "month").agg(F.count_if(T == HIRE).alias("hires")).filter(F.col("hires") > 0)
+    monthly = d.groupBy("year", "month").agg(F.count_if(_type() == HIRE).alias("hires")).filter(F.col("hires") > 0)
     per_month = monthly.groupBy("month").agg(F.avg("hires").alias("mean_hires"))
     return per_month.select(
         "month", "mean_hires", (F.col("mean_hires") / F.avg("mean_hires").over(Window.partitionBy())).alias("index")
@@ -98,7 +104,7 @@ def sector_yoy(clean: DataFrame) -> DataFrame:
 
 def salary_stats(clean: DataFrame) -> DataFrame:
     """Mean, exact median and exact 90th percentile of positive pay per sector and year."""
-    d = clean.filter(F.col("period_date").isNotNull()).select("sector", "year", POSITIVE_SALARY.alias("pay"))
+    d = clean.filter(F.col("period_date").isNotNull()).select("sector", "year", _positive_salary().alias("pay"))
     groups = d.groupBy("sector", "year").agg(F.avg("pay").cast("double").alias("mean_salary"))
     pct = exact_percentiles(d, "pay", {"median_salary": "0.5", "p90_salary": "0.9"}, by=["sector", "year"])
     j = null_safe_join(groups, pct, ["sector", "year"], "left")
@@ -118,7 +124,7 @@ def approx_salary_percentiles(clean: DataFrame, accuracy: int = 10_000) -> DataF
     partial summaries, so memory does not grow with the group; the rank error
     is at most ``n / accuracy``.
     """
-    d = clean.filter(F.col("period_date").isNotNull()).select("sector", "year", POSITIVE_SALARY.alias("pay"))
+    d = clean.filter(F.col("period_date").isNotNull()).select("sector", "year", _positive_salary().alias("pay"))
     return d.groupBy("sector", "year").agg(
         F.count("pay").alias("positive_count"),
         F.percentile_approx("pay", 0.5, accuracy).cast("double").alias("median_salary"),
@@ -129,8 +135,8 @@ def approx_salary_percentiles(clean: DataFrame, accuracy: int = 10_000) -> DataF
 def education_premium(clean: DataFrame) -> DataFrame:
     g = F.col("education_group")
     agg = clean.groupBy("state").agg(
-        F.avg(F.when(g == "tertiary", POSITIVE_SALARY)).cast("double").alias("tertiary_mean"),
-        F.avg(F.when(g == "below_primary", POSITIVE_SALARY)).cast("double").alias("below_primary_mean"),
+        F.avg(F.when(g == "tertiary", _positive_salary())).cast("double").alias("tertiary_mean"),
+        F.avg(F.when(g == "below_primary", _positive_salary())).cast("double").alias("below_primary_mean"),
     )
     return agg.select(
         "state",
