@@ -17,7 +17,7 @@ fact_rows AS (
          AND p.obs_date = CAST(w.obs_date - CASE w.periodicity WHEN 'monthly' THEN INTERVAL 1 MONTH WHEN 'quarterly' THEN INTERVAL 3 MONTH END AS DATE)
     WHERE w.obs_date BETWEEN DATE '2019-01-01' AND DATE '2026-12-31'
 )
-SELECT f.indicator_key, f.date_key, f.entity, f.value, f.previous_value, f.change_pp, f.loaded_at
+SELECT f.entity, f.date_key, f.indicator_key, f.value, f.previous_value, f.change_pp, f.loaded_at
 FROM fact_rows f
 WHERE year(f.obs_date) BETWEEN 2022 AND 2024
   AND f.indicator_key IN (SELECT indicator_key FROM indicator_catalog WHERE category = 'inflation')

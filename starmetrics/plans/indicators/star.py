@@ -174,9 +174,10 @@ def fact_slice(
     """
     days = calendar.filter(F.col("year").between(*years)).select("date_key")
     inds = catalog.filter(F.col("category") == category).select("indicator_key")
-    return fact.join(bounded_broadcast(days), "date_key", "left_semi").join(
+    kept = fact.join(bounded_broadcast(days), "date_key", "left_semi").join(
         bounded_broadcast(inds), "indicator_key", "left_semi"
     )
+    return kept.select(*fact.columns)
 
 
 # Codes shown side by side in the monthly pivot, with their column names.
