@@ -56,24 +56,29 @@ def exact_percentiles(
     value: str,
     probs: Mapping[str, str | Decimal],
     by: Sequence[str] = (),
+    count_col: str | None = None,
+    mean_col: str | None = None,
 ) -> DataFrame:
     """One row per group of ``by`` having a non-NULL ``value``.
 
     ``probs`` maps output column names to probabilities given as decimal
     strings (``{"median": "0.5"}``). Outputs are decimal for decimal and
-    integer inputs, double otherwise.
+    integer inputs, double otherwise. ``count_col`` and ``mean_col`` add the
+    number of values and their mean (as a double), computed from the same
+    distinct-value counts, so a caller needing them does not scan again.
     """
     by = list(by)
     vtype = _exact_type(df.schema[value].dataType)
     v = df.select(*by, F.col(value).cast(vtype).alias("__v")).filter(F.col("__v").isNotNull())
 
     vc = v.groupBy(*by, "__v").agg(F.count(F.lit(1)).alias("__c")).withColumn("__b", _bucket(F.col("__v")))
-    bc = vc.groupBy(*by, "__b").agg(F.sum("__c").alias("__bn"))
+    bc = vc.groupBy(*by, "__b").agg(F.sum("__c").alias("__bn"), F.sum(F.col("__v") * F.col("__c")).alias("__bs"))
 
     group_w = Window.partitionBy(*by) if by else Window.partitionBy()
     run_w = group_w.orderBy("__b").rowsBetween(Window.unboundedPreceding, 0)
     bc = bc.withColumn("__end", F.sum("__bn").over(run_w)).withColumn("__n", F.sum("__bn").over(group_w))
     bc = bc.withColumn("__start", F.col("__end") - F.col("__bn"))
+    bc = bc.withColumn("__sum", F.sum("__bs").over(group_w))
 
     targets = {}
     for name, p in probs.items():
@@ -89,7 +94,7 @@ def exact_percentiles(
     for lo, hi, _ in targets.values():
         c = holds(lo, "__start", "__end") | holds(hi, "__start", "__end")
         needed = c if needed is None else needed | c
-    sel = bc.filter(needed).select(*by, "__b", F.col("__start").alias("__bstart"), "__n")
+    sel = bc.filter(needed).select(*by, "__b", F.col("__start").alias("__bstart"), "__n", "__sum")
 
     keys = [*by, "__b"]
     inner = null_safe_join(vc, sel, keys, "inner")
@@ -102,8 +107,13 @@ def exact_percentiles(
         aggs.append(F.max(F.when(holds(lo, "__rstart", "__rend"), F.col("__v"))).alias(f"{name}__lo"))
         aggs.append(F.max(F.when(holds(hi, "__rstart", "__rend"), F.col("__v"))).alias(f"{name}__hi"))
         aggs.append(F.max(frac).alias(f"{name}__f"))
+    aggs += [F.max("__n").alias("__n"), F.max("__sum").alias("__sum")]
     per = inner.groupBy(*by).agg(*aggs)
     outs = []
+    if count_col:
+        outs.append(F.col("__n").alias(count_col))
+    if mean_col:
+        outs.append((F.col("__sum").cast("double") / F.col("__n")).alias(mean_col))
     for name in targets:
         lo_v, hi_v, f = F.col(f"{name}__lo"), F.col(f"{name}__hi"), F.col(f"{name}__f")
         outs.append((lo_v + f * (hi_v - lo_v)).alias(name))

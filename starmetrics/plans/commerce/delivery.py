@@ -21,23 +21,34 @@ def _ts():
     return F.col("purchased_at"), F.col("delivered_at"), F.col("estimated_at")
 
 
-def _delivery_aggs():
+def _on_time(missing_on_time: bool):
+    _, D, E = _ts()
+    on_time = D <= E
+    return (on_time | D.isNull()) if missing_on_time else on_time
+
+
+def _delivery_aggs(missing_on_time: bool = False):
     P, D, E = _ts()
     dl = is_delivered()
     return [
         F.avg(F.when(dl, whole_days_floor(P, D))).alias("mean_delivery_days"),
         F.avg(whole_days_floor(P, E)).alias("mean_promised_days"),
         F.try_divide(
-            F.count_if(dl & (D <= E)).cast("double"), F.nullif(F.count_if(dl), F.lit(0)).cast("double")
+            F.count_if(dl & _on_time(missing_on_time)).cast("double"), F.nullif(F.count_if(dl), F.lit(0)).cast("double")
         ).alias("on_time_rate"),
         F.avg(F.when(dl & (D > E), whole_days_floor(E, D))).alias("mean_delay_days"),
     ]
 
 
-def delivery_metrics(orders: DataFrame) -> DataFrame:
-    """Per purchase month: mean delivery, mean promise, on-time rate, mean delay."""
+def delivery_metrics(orders: DataFrame, missing_on_time: bool = False) -> DataFrame:
+    """Per purchase month: mean delivery, mean promise, on-time rate, mean delay.
+
+    By default a delivered order without a delivery time is not on time (it
+    stays in the denominator only); ``missing_on_time=True`` counts it as on
+    time, as a dashboard comparing a blank time with the estimate does.
+    """
     o = orders.select("status", "purchased_at", "delivered_at", "estimated_at", month_index("purchased_at").alias("m"))
-    agg = o.groupBy("m").agg(*_delivery_aggs())
+    agg = o.groupBy("m").agg(*_delivery_aggs(missing_on_time))
     return agg.select(
         month_start_of_index("m").alias("month_start"),
         "mean_delivery_days",

@@ -103,10 +103,15 @@ def sector_yoy(clean: DataFrame) -> DataFrame:
 
 
 def salary_stats(clean: DataFrame) -> DataFrame:
-    """Mean, exact median and exact 90th percentile of positive pay per sector and year."""
+    """Mean, exact median and exact 90th percentile of positive pay per sector and year.
+
+    Groups without a positive salary keep a row with NULL statistics.
+    """
     d = clean.filter(F.col("period_date").isNotNull()).select("sector", "year", _positive_salary().alias("pay"))
-    groups = d.groupBy("sector", "year").agg(F.avg("pay").cast("double").alias("mean_salary"))
-    pct = exact_percentiles(d, "pay", {"median_salary": "0.5", "p90_salary": "0.9"}, by=["sector", "year"])
+    pct = exact_percentiles(
+        d, "pay", {"median_salary": "0.5", "p90_salary": "0.9"}, by=["sector", "year"], mean_col="mean_salary"
+    )
+    groups = d.select("sector", "year").distinct()
     j = null_safe_join(groups, pct, ["sector", "year"], "left")
     return j.select(
         "sector",

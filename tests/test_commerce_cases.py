@@ -150,3 +150,13 @@ def test_segment_summary_adds_up(spark, sf001):
     assert sum(r["customers"] for r in s) == t.count()
     total = t.agg(F.sum("monetary")).first()[0]
     assert sum(r["revenue"] for r in s if r["revenue"] is not None) == total
+
+
+def test_on_time_rate_with_missing_times_counted_on_time(spark):
+    o = orders(spark, [
+        order("a", T(2024, 1, 1), delivered=T(2024, 1, 2), estimated=T(2024, 1, 5)),
+        order("b", T(2024, 1, 1), delivered=T(2024, 1, 9), estimated=T(2024, 1, 5)),
+        order("c", T(2024, 1, 1), delivered=None, estimated=T(2024, 1, 5)),
+    ])
+    r = delivery.delivery_metrics(o, missing_on_time=True).first()
+    assert abs(r["on_time_rate"] - 2 / 3) < 1e-12
