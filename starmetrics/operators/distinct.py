@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmetrics.operators.materialize import materialize
+
 
 def distinct_with_null(c: str) -> Column:
     """Distinct values of ``c``, a NULL (if any) counting as one more value."""
@@ -30,8 +32,10 @@ def approx_distinct_per_group(
     groups keep the estimate (relative standard deviation ``rsd``). A NULL
     value counts as one more value in both passes.
     """
-    est = df.groupBy(*keys).agg(
-        (F.approx_count_distinct(value, rsd) + F.max(F.col(value).isNull().cast("int"))).alias("__est")
+    est = materialize(
+        df.groupBy(*keys).agg(
+            (F.approx_count_distinct(value, rsd) + F.max(F.col(value).isNull().cast("int"))).alias("__est")
+        )
     )
     small = est.filter(F.col("__est") < exact_below).select(*keys)
     exact = (

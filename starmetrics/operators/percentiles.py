@@ -5,7 +5,8 @@ buffer; with a third of all rows in one group that buffer, and the final sort,
 land on a single executor. Here the work is split in three distributed steps:
 
 1. count each distinct value per group (partial aggregation collapses
-   repeats before the shuffle);
+   repeats before the shuffle) and materialize those counts, so the later
+   steps read them instead of the input;
 2. sum those counts per order-preserving logarithmic bucket (about 0.1 %
    wide) and run a cumulative sum over the buckets of each group. A group has
    at most a few thousand non-empty buckets for any realistic value range,
@@ -29,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmetrics.operators.materialize import materialize
 from starmetrics.operators.timeseries import null_safe_join
 
 BUCKETS_PER_E = 1000
@@ -72,6 +74,7 @@ def exact_percentiles(
     v = df.select(*by, F.col(value).cast(vtype).alias("__v")).filter(F.col("__v").isNotNull())
 
     vc = v.groupBy(*by, "__v").agg(F.count(F.lit(1)).alias("__c")).withColumn("__b", _bucket(F.col("__v")))
+    vc = materialize(vc)
     bc = vc.groupBy(*by, "__b").agg(F.sum("__c").alias("__bn"), F.sum(F.col("__v") * F.col("__c")).alias("__bs"))
 
     group_w = Window.partitionBy(*by) if by else Window.partitionBy()

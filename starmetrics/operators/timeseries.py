@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmetrics.functions.dates import month_start_of_index
+from starmetrics.operators.materialize import materialize
 
 
 def null_safe_join(
@@ -67,8 +68,12 @@ def on_spine(
     """Left-join ``series`` (keys, m, values) onto a full month spine.
 
     The keys come from ``series`` itself; months absent for a key get NULL
-    values. ``bounds`` defaults to the months present in ``series``.
+    values. ``bounds`` defaults to the months present in ``series``. The
+    series (an aggregate, one row per key and month) is materialized first,
+    so the keys, the bounds and the join all read it instead of each
+    re-scanning the facts it was aggregated from.
     """
+    series = materialize(series)
     if bounds is None:
         bounds = month_bounds(series, m_col)
     keys = list(keys)
