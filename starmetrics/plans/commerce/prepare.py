@@ -157,10 +157,12 @@ def sales_star(
     """
     cl = clean_order_lines(lines)
     o = orders.select("order_id", "customer_id", "status", F.to_date("purchased_at").alias("order_date"))
-    c = customers.select("customer_id", "state", "region")
+    # Customers meet the orders before the orders meet the lines, so the
+    # lines (the largest table) are shuffled once for orders and once for
+    # products, never for customers.
+    o = o.join(customers.select("customer_id", "state", "region"), "customer_id", "left")
     pc = product_categories(products, names)
     j = cl.join(o, "order_id", "inner")
-    j = j.join(c, "customer_id", "left")
     j = j.join(pc, "product_id", "left")
     return j.select(
         "order_id",

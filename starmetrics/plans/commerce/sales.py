@@ -101,11 +101,10 @@ def delivered_sales(
 ) -> DataFrame:
     """Lines of delivered orders with month, line revenue, category (and state)."""
     o = orders.filter(is_delivered()).select("order_id", "customer_id", month_index("purchased_at").alias("m"))
-    j = lines.select("order_id", "product_id", line_revenue(lines).alias("line_revenue")).join(o, "order_id", "inner")
-    j = j.join(product_categories(products, names), "product_id", "left")
     if customers is not None:
-        j = j.join(customers.select("customer_id", "state"), "customer_id", "left")
-    return j
+        o = o.join(customers.select("customer_id", "state"), "customer_id", "left")
+    j = lines.select("order_id", "product_id", line_revenue(lines).alias("line_revenue")).join(o, "order_id", "inner")
+    return j.join(product_categories(products, names), "product_id", "left")
 
 
 def category_month_revenue(orders, lines, products, names) -> DataFrame:
