@@ -116,7 +116,3 @@ def growth_factor(rate_pct: Column) -> Column:
 def factor_to_pct(factor: Column) -> Column:
     """A compounded growth factor as a percent change."""
     return (factor - 1.0) * 100.0
-
-
-def with_month_start(df: DataFrame, name: str = "month_start", m_col: str = "m") -> DataFrame:
-    return df.withColumn(name, month_start_of_index(F.col(m_col)))

@@ -1,4 +1,4 @@
--- fact slice: reference result over the raw observations.
+-- fact slice: expected rows, computed over the raw observations.
 WITH merged AS (
     SELECT entity, code, obs_date, value, loaded_at FROM (
         SELECT *, row_number() OVER (PARTITION BY entity, code, obs_date ORDER BY loaded_at DESC, value DESC NULLS LAST) AS rn

@@ -1,4 +1,4 @@
--- clean movements: reference result over the raw movements.
+-- clean movements: expected rows, computed over the raw movements.
 WITH raw AS (
     SELECT * FROM movements WHERE period IS NOT NULL AND period <> '' AND movement_type IS NOT NULL
 ),
