@@ -6,6 +6,7 @@ from starmetrics.functions.nulls import (
     count_or_null,
     growth,
     safe_div,
+    single_value,
 )
 from starmetrics.functions.dates import (
     month_index,
@@ -30,6 +31,7 @@ __all__ = [
     "count_or_null",
     "growth",
     "safe_div",
+    "single_value",
     "month_index",
     "month_start_of_index",
     "whole_days_floor",

@@ -50,3 +50,11 @@ def growth(current: Column | str, prior: Column | str) -> Column:
     cur, pri = _col(current), _col(prior)
     num = (F.coalesce(cur, F.lit(0)) - pri).cast("double")
     return F.try_divide(num, F.abs(pri).cast("double"))
+
+
+def single_value(x: Column | str) -> Column:
+    """Aggregate: the group's value when all its rows hold the same non-NULL
+    value, else NULL (a selected-value measure over a group)."""
+    x = _col(x)
+    same = (F.min(x) == F.max(x)) & (F.count(x) == F.count(F.lit(1)))
+    return F.when(same, F.min(x))

@@ -16,27 +16,26 @@ from starmetrics.plans.commerce.prepare import is_delivered
 from starmetrics.sources.tables import read_table
 
 
-
-def _ts():
+def _times():
     return F.col("purchased_at"), F.col("delivered_at"), F.col("estimated_at")
 
 
 def _on_time(missing_on_time: bool):
-    _, D, E = _ts()
-    on_time = D <= E
-    return (on_time | D.isNull()) if missing_on_time else on_time
+    _, delivered, estimated = _times()
+    on_time = delivered <= estimated
+    return (on_time | delivered.isNull()) if missing_on_time else on_time
 
 
-def _delivery_aggs(missing_on_time: bool = False):
-    P, D, E = _ts()
+def delivery_aggs(missing_on_time: bool = False):
+    """Aggregates of any grouping of orders: mean delivery, promise, on-time rate, delay."""
+    purchased, delivered, estimated = _times()
     dl = is_delivered()
+    on_time = F.count_if(dl & _on_time(missing_on_time)).cast("double")
     return [
-        F.avg(F.when(dl, whole_days_floor(P, D))).alias("mean_delivery_days"),
-        F.avg(whole_days_floor(P, E)).alias("mean_promised_days"),
-        F.try_divide(
-            F.count_if(dl & _on_time(missing_on_time)).cast("double"), F.nullif(F.count_if(dl), F.lit(0)).cast("double")
-        ).alias("on_time_rate"),
-        F.avg(F.when(dl & (D > E), whole_days_floor(E, D))).alias("mean_delay_days"),
+        F.avg(F.when(dl, whole_days_floor(purchased, delivered))).alias("mean_delivery_days"),
+        F.avg(whole_days_floor(purchased, estimated)).alias("mean_promised_days"),
+        F.try_divide(on_time, F.nullif(F.count_if(dl), F.lit(0)).cast("double")).alias("on_time_rate"),
+        F.avg(F.when(dl & (delivered > estimated), whole_days_floor(estimated, delivered))).alias("mean_delay_days"),
     ]
 
 
@@ -48,7 +47,7 @@ def delivery_metrics(orders: DataFrame, missing_on_time: bool = False) -> DataFr
     time, as a dashboard comparing a blank time with the estimate does.
     """
     o = orders.select("status", "purchased_at", "delivered_at", "estimated_at", month_index("purchased_at").alias("m"))
-    agg = o.groupBy("m").agg(*_delivery_aggs(missing_on_time))
+    agg = o.groupBy("m").agg(*delivery_aggs(missing_on_time))
     return agg.select(
         month_start_of_index("m").alias("month_start"),
         "mean_delivery_days",
@@ -60,22 +59,21 @@ def delivery_metrics(orders: DataFrame, missing_on_time: bool = False) -> DataFr
 
 def delivery_days_by_customer(orders: DataFrame) -> DataFrame:
     """Per customer: delivered orders and their mean delivery days."""
-    P, D, _ = _ts()
+    purchased, delivered, _ = _times()
     dl = is_delivered()
     return orders.groupBy("customer_id").agg(
         F.count_if(dl).alias("delivered_orders"),
-        F.avg(F.when(dl, whole_days_floor(P, D))).alias("mean_delivery_days"),
+        F.avg(F.when(dl, whole_days_floor(purchased, delivered))).alias("mean_delivery_days"),
     )
 
 
 def on_time_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """On-time rate of delivered orders per customer state."""
-    _, D, E = _ts()
     d = orders.filter(is_delivered()).select("customer_id", "delivered_at", "estimated_at")
     j = d.join(customers.select("customer_id", "state"), "customer_id", "left")
     return j.groupBy("state").agg(
         F.count(F.lit(1)).alias("delivered_orders"),
-        (F.count_if(D <= E) / F.count(F.lit(1))).alias("on_time_rate"),
+        (F.count_if(_on_time(False)) / F.count(F.lit(1))).alias("on_time_rate"),
     )
 
 

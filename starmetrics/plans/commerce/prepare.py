@@ -15,6 +15,7 @@ from starmetrics.functions.dates import whole_days_trunc
 from starmetrics.functions.nulls import blank_add
 from starmetrics.functions.rules import band_lower_bounds, first_substring_match
 from starmetrics.operators.lookup import bounded_broadcast
+from starmetrics.operators.shaping import drop_missing_keys
 from starmetrics.sources.tables import read_table
 
 DELIVERED = "delivered"
@@ -57,7 +58,7 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     Rows without an order id (NULL or empty) are dropped; every status is
     kept. Day counts are complete 24-hour periods truncated toward zero.
     """
-    o = raw.filter(F.col("order_id").isNotNull() & (F.col("order_id") != F.lit("")))
+    o = drop_missing_keys(raw, ["order_id"])
     on_time = F.col("delivered_at") <= F.col("estimated_at")
     return o.select(
         *ORDER_COLUMNS,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmetrics.functions.captions import format_decimal, month_year_label
 from starmetrics.functions.dates import month_index, month_start_of_index
-from starmetrics.functions.nulls import blank_sub
+from starmetrics.functions.nulls import blank_sub, single_value
 from starmetrics.operators.stats import pearson
 from starmetrics.operators.timeseries import factor_to_pct, growth_factor, month_bounds, on_spine, prev, trailing, year_to_date
 from starmetrics.plans.indicators.star import latest_observations
@@ -41,6 +41,15 @@ def code_series(merged: DataFrame, code: str) -> DataFrame:
     return merged.filter(F.col("code") == code).select("entity", month_index("obs_date").alias("m"), "value")
 
 
+def inflation_monthly(merged: DataFrame, by: list[str] | tuple[str, ...] = ("entity", "year", "month")) -> DataFrame:
+    """Monthly inflation of each group: the value when the group holds a
+    single value (one month of one entity), NULL for wider groups."""
+    s = merged.filter(F.col("code") == INFLATION).select(
+        "entity", F.year("obs_date").alias("year"), F.month("obs_date").alias("month"), "value"
+    )
+    return s.groupBy(*by).agg(single_value("value").alias("ipca"))
+
+
 def inflation_on_spine(merged: DataFrame) -> DataFrame:
     """Monthly inflation per entity on the spine of all inflation months."""
     s = code_series(merged, INFLATION).withColumnRenamed("value", "ipca")

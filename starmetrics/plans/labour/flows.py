@@ -1,14 +1,17 @@
-"""Monthly labour flows per state and their comparisons over time.
-
-Flows are aggregated once per (state, month) from the clean fact, with
-partial aggregation before the shuffle so a state holding a large share of
-all rows adds only one partial row per task. Every comparison (prior month,
-prior year, year to date, trailing means, seasonal means, ranks, shares)
-then runs over that small aggregate.
+"""Monthly labour flows and their comparisons over time, for any grouping.
+
+Flows are aggregated once per (keys, month) from the clean fact, with partial
+aggregation before the shuffle, so a key holding a large share of all rows
+adds only one partial row per task. Every comparison (prior month, prior
+year, year to date, trailing means, seasonal means, ranks, shares) then runs
+over that small aggregate. ``keys`` defaults to the state; any columns of the
+clean fact (region, sector, education group, ...) work the same way.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,15 +22,15 @@ from starmetrics.operators.ranking import dense_rank_desc, share_of_total
 from starmetrics.operators.timeseries import on_spine, prev, trailing, year_to_date
 from starmetrics.plans.labour.prepare import HIRE, SEPARATION, clean_movements_from
 
+STATE = ("state",)
+# Bounds of the net-jobs status bands.
+NET_STATUS_STRONG_GROWTH = 200_000
+NET_STATUS_MILD_DECLINE = -100_000
 
 
 def _type():
     return F.col("movement_type")
 
-# Net-jobs status by rule order: (label, predicate on the monthly net).
-NET_STATUS_STRONG_GROWTH = 200_000
-NET_STATUS_MILD_DECLINE = -100_000
-
 
 def flow_aggs():
     """Hires and separations (NULL when none) of a group of movements."""
@@ -35,7 +38,11 @@ def flow_aggs():
 
 
 def flow_measures(hires: str = "hires", separations: str = "separations"):
-    """Net jobs, mean stock and turnover from hire and separation counts."""
+    """Net jobs, mean stock and turnover from hire and separation counts.
+
+    A NULL count is 0 in the net and the stock (NULL only if both are NULL);
+    turnover is NULL without separations and rounded half up to 2 places.
+    """
     mean_stock = (blank_add(hires, separations) / 2.0).alias("mean_stock")
     turnover = F.round(F.try_divide(F.col(separations) * 100.0, blank_add(hires, separations) / 2.0), 2)
     return [
@@ -46,19 +53,21 @@ def flow_measures(hires: str = "hires", separations: str = "separations"):
 
 
 def dated(clean: DataFrame) -> DataFrame:
+    """Movements with a valid period, with the month index ``m``."""
     return clean.filter(F.col("period_date").isNotNull()).withColumn("m", month_index("period_date"))
 
 
-def state_month_flows(clean: DataFrame) -> DataFrame:
-    """(state, m) with hires, separations, net, mean stock and turnover."""
-    agg = dated(clean).groupBy("state", "m").agg(*flow_aggs())
-    return agg.select("state", "m", "hires", "separations", *flow_measures())
+def flows(clean: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Hires, separations, net jobs, mean stock and turnover per ``by``."""
+    agg = clean.groupBy(*by).agg(*flow_aggs())
+    return agg.select(*by, "hires", "separations", *flow_measures())
 
 
-def labour_flows(clean: DataFrame) -> DataFrame:
-    f = state_month_flows(clean)
+def labour_flows(clean: DataFrame, keys: Sequence[str] = STATE) -> DataFrame:
+    """Flows per key and month (dated movements only)."""
+    f = flows(dated(clean), [*keys, "m"])
     return f.select(
-        "state",
+        *keys,
         month_start_of_index("m").alias("month_start"),
         "hires",
         "separations",
@@ -68,19 +77,24 @@ def labour_flows(clean: DataFrame) -> DataFrame:
     )
 
 
-def state_series(clean: DataFrame) -> DataFrame:
-    """Monthly flows per state on the spine of all dated months."""
-    f = state_month_flows(clean).select("state", "m", "hires", "net_jobs")
-    s = on_spine(f, ["state"])
+def monthly_series(clean: DataFrame, keys: Sequence[str] = STATE) -> DataFrame:
+    """Hires and net jobs per key on the spine of all dated months.
+
+    Months without hires or separations for a key have NULL values; the
+    spine runs from the first to the last dated month of the whole input.
+    """
+    f = flows(dated(clean), [*keys, "m"]).select(*keys, "m", "hires", "net_jobs")
+    s = on_spine(f, list(keys))
     return s.withColumn("year", F.floor(F.col("m") / 12)).withColumn("cal_month", F.pmod(F.col("m"), F.lit(12)))
 
 
-def net_jobs_changes(clean: DataFrame) -> DataFrame:
-    s = state_series(clean)
-    p1, p12 = prev("net_jobs", ["state"], 1), prev("net_jobs", ["state"], 12)
+def net_jobs_changes(clean: DataFrame, keys: Sequence[str] = STATE) -> DataFrame:
+    """Net jobs with change on the prior month, on a year earlier, and yearly growth."""
+    s = monthly_series(clean, keys)
+    p1, p12 = prev("net_jobs", keys, 1), prev("net_jobs", keys, 12)
     cur = F.coalesce(F.col("net_jobs"), F.lit(0))
     return s.select(
-        "state",
+        *keys,
         month_start_of_index("m").alias("month_start"),
         "net_jobs",
         (cur - p1).alias("net_mom"),
@@ -89,62 +103,73 @@ def net_jobs_changes(clean: DataFrame) -> DataFrame:
     )
 
 
-def net_jobs_ytd(clean: DataFrame) -> DataFrame:
-    s = state_series(clean)
+def net_jobs_ytd(clean: DataFrame, keys: Sequence[str] = STATE) -> DataFrame:
+    """Running net jobs from January of each year."""
+    s = monthly_series(clean, keys)
     return s.select(
-        "state",
+        *keys,
         month_start_of_index("m").alias("month_start"),
         "net_jobs",
-        year_to_date(F.sum("net_jobs"), ["state"], "year").cast("long").alias("net_ytd"),
+        year_to_date(F.sum("net_jobs"), keys, "year").cast("long").alias("net_ytd"),
     )
 
 
-def flows_ma3(clean: DataFrame) -> DataFrame:
-    s = state_series(clean)
+def flows_ma3(clean: DataFrame, keys: Sequence[str] = STATE) -> DataFrame:
+    """Three-month means of hires and net jobs (months without flows skipped)."""
+    s = monthly_series(clean, keys)
     return s.select(
-        "state",
+        *keys,
         month_start_of_index("m").alias("month_start"),
         "hires",
         "net_jobs",
-        trailing(F.avg("hires"), ["state"], 3).alias("hires_ma3"),
-        trailing(F.avg("net_jobs"), ["state"], 3).alias("net_ma3"),
+        trailing(F.avg("hires"), keys, 3).alias("hires_ma3"),
+        trailing(F.avg("net_jobs"), keys, 3).alias("net_ma3"),
     )
 
 
-def seasonal_index(clean: DataFrame) -> DataFrame:
-    s = state_series(clean)
-    same_month = Window.partitionBy("state", "cal_month")
+def seasonal_index(clean: DataFrame, keys: Sequence[str] = STATE) -> DataFrame:
+    """Hires over the mean hires of the same calendar month in all years."""
+    s = monthly_series(clean, keys)
+    same_month = Window.partitionBy(*keys, "cal_month")
     idx = F.round(F.try_divide(F.col("hires").cast("double"), F.avg("hires").over(same_month)), 4)
-    return s.select("state", month_start_of_index("m").alias("month_start"), "hires", idx.alias("seasonal_index"))
+    return s.select(*keys, month_start_of_index("m").alias("month_start"), "hires", idx.alias("seasonal_index"))
 
 
-def state_rank(clean: DataFrame) -> DataFrame:
-    f = labour_flows(clean)
-    return f.select("state", "month_start", "net_jobs", dense_rank_desc("net_jobs", ["month_start"]).cast("int").alias("rank"))
+def state_rank(clean: DataFrame, member: str = "state") -> DataFrame:
+    """Dense rank of ``member`` values by net jobs within each month."""
+    f = labour_flows(clean, [member])
+    rank = dense_rank_desc("net_jobs", ["month_start"]).cast("int")
+    return f.select(member, "month_start", "net_jobs", rank.alias("rank"))
 
 
-def sector_month_hires(clean: DataFrame) -> DataFrame:
-    agg = dated(clean).groupBy("sector", "m").agg(count_or_null(_type() == HIRE).alias("hires"))
-    return agg.select("sector", month_start_of_index("m").alias("month_start"), "hires")
+def month_hires(clean: DataFrame, member: str = "sector") -> DataFrame:
+    """Hires (NULL when none) per ``member`` value and month."""
+    agg = dated(clean).groupBy(member, "m").agg(count_or_null(_type() == HIRE).alias("hires"))
+    return agg.select(member, month_start_of_index("m").alias("month_start"), "hires")
 
 
-def sector_rank(clean: DataFrame) -> DataFrame:
-    h = sector_month_hires(clean)
-    return h.select("sector", "month_start", "hires", dense_rank_desc("hires", ["month_start"]).cast("int").alias("rank"))
+def sector_rank(clean: DataFrame, member: str = "sector") -> DataFrame:
+    """Dense rank of ``member`` values by hires within each month."""
+    h = month_hires(clean, member)
+    rank = dense_rank_desc("hires", ["month_start"]).cast("int")
+    return h.select(member, "month_start", "hires", rank.alias("rank"))
 
 
-def sector_hire_share(clean: DataFrame) -> DataFrame:
-    h = sector_month_hires(clean)
-    return h.select("sector", "month_start", "hires", share_of_total("hires", ["month_start"]).alias("share"))
+def sector_hire_share(clean: DataFrame, member: str = "sector") -> DataFrame:
+    """Each ``member`` value's share of the month's hires."""
+    h = month_hires(clean, member)
+    return h.select(member, "month_start", "hires", share_of_total("hires", ["month_start"]).alias("share"))
 
 
-def state_net_share(clean: DataFrame) -> DataFrame:
-    f = labour_flows(clean)
-    return f.select("state", "month_start", "net_jobs", share_of_total("net_jobs", ["month_start"]).alias("share"))
+def state_net_share(clean: DataFrame, member: str = "state") -> DataFrame:
+    """Each ``member`` value's share of the month's signed net jobs."""
+    f = labour_flows(clean, [member])
+    return f.select(member, "month_start", "net_jobs", share_of_total("net_jobs", ["month_start"]).alias("share"))
 
 
-def net_jobs_status(clean: DataFrame) -> DataFrame:
-    f = labour_flows(clean)
+def net_jobs_status(clean: DataFrame, keys: Sequence[str] = STATE) -> DataFrame:
+    """Status band of the monthly net jobs per key."""
+    f = labour_flows(clean, keys)
     n = F.col("net_jobs")
     status = (
         F.when(n.isNull(), F.lit("no_data"))
@@ -154,23 +179,22 @@ def net_jobs_status(clean: DataFrame) -> DataFrame:
         .when(n > NET_STATUS_MILD_DECLINE, F.lit("mild_decline"))
         .otherwise(F.lit("strong_decline"))
     )
-    return f.select("state", "month_start", "net_jobs", status.alias("status"))
+    return f.select(*keys, "month_start", "net_jobs", status.alias("status"))
 
 
-def labour_kpis(clean: DataFrame) -> DataFrame:
-    """One KPI row per state over all dated months, with captions."""
-    d = dated(clean)
-    agg = d.groupBy("state").agg(
+def labour_kpis(clean: DataFrame, keys: Sequence[str] = STATE) -> DataFrame:
+    """One KPI row per key over all dated months, with captions."""
+    agg = dated(clean).groupBy(*keys).agg(
         *flow_aggs(), F.min("period_date").alias("first"), F.max("period_date").alias("last")
     )
-    agg = agg.select("state", "hires", "separations", "first", "last", *flow_measures())
+    agg = agg.select(*keys, "hires", "separations", "first", "last", *flow_measures())
     n = F.col("net_jobs")
     net_label = F.when(n.isNull(), F.lit(None)).otherwise(
         F.concat(F.when(n >= 0, F.lit("+")).otherwise(F.lit("")), format_decimal(n, 0), F.lit(" empregos"))
     )
     period_label = F.concat(month_year_label(F.col("first")), F.lit(" a "), month_year_label(F.col("last")))
     return agg.select(
-        "state",
+        *keys,
         "hires",
         "separations",
         "net_jobs",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmetrics.functions.rules import band_upper_bounds, first_substring_match
 from starmetrics.operators.lookup import bounded_broadcast
+from starmetrics.operators.shaping import drop_missing_keys, parse_number
 from starmetrics.sources.tables import read_table
 
 MONEY = "decimal(19,4)"
@@ -56,8 +57,7 @@ CLEAN_COLUMNS = [
 
 def parse_ptbr_money(text: Column) -> Column:
     """``1.412,50`` or ``1412,50`` to decimal; empty or non-numeric text to NULL."""
-    normal = F.translate(F.regexp_replace(text, r"\.", ""), ",", ".")
-    return normal.try_cast(MONEY)
+    return parse_number(text, "pt-BR").try_cast(MONEY)
 
 
 def _digits_to_int(text: Column) -> Column:
@@ -90,7 +90,7 @@ def clean_movements(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     through (first), such as the delivery month of an incremental load.
     """
     period = F.col("period")
-    r = raw.filter(period.isNotNull() & (period != F.lit("")) & F.col("movement_type").isNotNull())
+    r = drop_missing_keys(raw, ["period", "movement_type"])
     year = _digits_to_int(F.substring(period, 1, 4))
     month = _digits_to_int(F.substring(period, -2, 2))
     r = r.select(

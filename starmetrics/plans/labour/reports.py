@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from starmetrics.operators.timeseries import null_safe_join
 from starmetrics.plans.labour.prepare import HIRE, SEPARATION, clean_movements_from
 from starmetrics.sources.tables import read_table
 
+# Years shown as columns of the hires matrix.
+MATRIX_YEARS = [2022, 2023, 2024]
+SECTOR_YEAR = ("sector", "year")
 
 
 def _type():
@@ -22,8 +27,6 @@ def _type():
 
 def _positive_salary():
     return F.when(F.col("salary") > 0, F.col("salary"))
-# Years shown as columns of the hires matrix.
-MATRIX_YEARS = [2022, 2023, 2024]
 
 
 def net_count():
@@ -102,49 +105,51 @@ def sector_yoy(clean: DataFrame) -> DataFrame:
     return yearly.select("sector", "year", "net_jobs", prior.alias("prior_net"), (F.col("net_jobs") - prior).alias("change"))
 
 
-def salary_stats(clean: DataFrame) -> DataFrame:
-    """Mean, exact median and exact 90th percentile of positive pay per sector and year.
+def salary_stats(clean: DataFrame, by: Sequence[str] = SECTOR_YEAR) -> DataFrame:
+    """Mean, exact median and exact 90th percentile of positive pay per ``by``.
 
-    Groups without a positive salary keep a row with NULL statistics.
+    Dated movements of every type count. Groups without a positive salary
+    keep a row with NULL statistics.
     """
-    d = clean.filter(F.col("period_date").isNotNull()).select("sector", "year", _positive_salary().alias("pay"))
-    pct = exact_percentiles(
-        d, "pay", {"median_salary": "0.5", "p90_salary": "0.9"}, by=["sector", "year"], mean_col="mean_salary"
-    )
-    groups = d.select("sector", "year").distinct()
-    j = null_safe_join(groups, pct, ["sector", "year"], "left")
+    by = list(by)
+    d = clean.filter(F.col("period_date").isNotNull()).select(*by, _positive_salary().alias("pay"))
+    pct = exact_percentiles(d, "pay", {"median_salary": "0.5", "p90_salary": "0.9"}, by=by, mean_col="mean_salary")
+    groups = d.select(*by).distinct()
+    j = null_safe_join(groups, pct, by, "left")
     return j.select(
-        "sector",
-        "year",
+        *by,
         "mean_salary",
         F.col("median_salary").cast("double").alias("median_salary"),
         F.col("p90_salary").cast("double").alias("p90_salary"),
     )
 
 
-def approx_salary_percentiles(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Sketch-based median and 90th percentile of positive pay per sector and year.
+def approx_salary_percentiles(
+    clean: DataFrame, by: Sequence[str] = SECTOR_YEAR, accuracy: int = 10_000
+) -> DataFrame:
+    """Sketch-based median and 90th percentile of positive pay per ``by``.
 
     ``percentile_approx`` keeps a fixed-size summary per group and merges
     partial summaries, so memory does not grow with the group; the rank error
     is at most ``n / accuracy``.
     """
-    d = clean.filter(F.col("period_date").isNotNull()).select("sector", "year", _positive_salary().alias("pay"))
-    return d.groupBy("sector", "year").agg(
+    d = clean.filter(F.col("period_date").isNotNull()).select(*by, _positive_salary().alias("pay"))
+    return d.groupBy(*by).agg(
         F.count("pay").alias("positive_count"),
         F.percentile_approx("pay", 0.5, accuracy).cast("double").alias("median_salary"),
         F.percentile_approx("pay", 0.9, accuracy).cast("double").alias("p90_salary"),
     )
 
 
-def education_premium(clean: DataFrame) -> DataFrame:
+def education_premium(clean: DataFrame, by: Sequence[str] = ("state",)) -> DataFrame:
+    """Mean positive pay of tertiary over below-primary education per ``by``."""
     g = F.col("education_group")
-    agg = clean.groupBy("state").agg(
+    agg = clean.groupBy(*by).agg(
         F.avg(F.when(g == "tertiary", _positive_salary())).cast("double").alias("tertiary_mean"),
         F.avg(F.when(g == "below_primary", _positive_salary())).cast("double").alias("below_primary_mean"),
     )
     return agg.select(
-        "state",
+        *by,
         "tertiary_mean",
         "below_primary_mean",
         F.round(F.try_divide(F.col("tertiary_mean"), F.col("below_primary_mean")), 2).alias("premium"),
