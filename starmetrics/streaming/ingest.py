@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmetrics.plans.labour.prepare import CLEAN_COLUMNS, clean_movements
 from starmetrics.sources.schemas import MOVEMENTS
+from starmetrics.sources.tables import table_path
 from starmetrics.sources.workspace import shared_dir
 
 
@@ -57,9 +58,25 @@ def read_ingested(spark: SparkSession, sink_path: str) -> DataFrame:
     return spark.read.schema(like.schema).parquet(sink_path).select(*CLEAN_COLUMNS)
 
 
+def stream_source(spark: SparkSession, data_dir: str, table: str = "movements") -> tuple[str, str | None]:
+    """Folder and file-name filter to stream a table of ``data_dir`` from.
+
+    A table stored as a folder of part files is streamed from that folder; a
+    table stored as a single file is streamed from ``data_dir`` filtered to
+    its file name (the file source watches folders, not files).
+    """
+    path = table_path(data_dir, table)
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    files = spark.read.schema(MOVEMENTS).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        return data_dir, name
+    return path, None
+
+
 def movements_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the movements table of ``data_dir`` as a stream until caught up."""
     base = shared_dir(spark, "movements_stream")
-    q = start_ingest(spark, data_dir, f"{base}/sink", f"{base}/checkpoint", file_glob="movements.parquet")
+    source, glob = stream_source(spark, data_dir)
+    q = start_ingest(spark, source, f"{base}/sink", f"{base}/checkpoint", file_glob=glob)
     q.awaitTermination()
     return read_ingested(spark, f"{base}/sink")

@@ -121,3 +121,12 @@ def test_publish_star_is_idempotent(spark, sf001):
     second = {r["object_name"]: r["row_count"] for r in publish_star(spark, o, c, "t_ind", loc).collect()}
     assert first == second and first["calendar"] == 2922
     assert spark.sql("SELECT count(*) FROM t_ind.indicator_view").first()[0] == first["indicator_fact"]
+
+
+def test_stream_source_handles_file_and_folder_tables(spark, sf001):
+    assert ingest.stream_source(spark, sf001) == (sf001, "movements.parquet")
+    folder = shared_dir(spark, "t_stream_folder")
+    read_table(spark, sf001, "movements").repartition(3).write.parquet(f"{folder}/movements.parquet")
+    assert ingest.stream_source(spark, folder) == (f"{folder}/movements.parquet", None)
+    got = ingest.movements_stream_ingest_job(spark, folder)
+    assert got.count() == clean_movements(read_table(spark, sf001, "movements")).count()
