@@ -60,6 +60,7 @@ def exact_percentiles(
     by: Sequence[str] = (),
     count_col: str | None = None,
     mean_col: str | None = None,
+    keep_empty_groups: bool = False,
 ) -> DataFrame:
     """One row per group of ``by`` having a non-NULL ``value``.
 
@@ -68,13 +69,18 @@ def exact_percentiles(
     integer inputs, double otherwise. ``count_col`` and ``mean_col`` add the
     number of values and their mean (as a double), computed from the same
     distinct-value counts, so a caller needing them does not scan again.
+    ``keep_empty_groups`` also returns groups whose values are all NULL, with
+    NULL statistics, from the same pass.
     """
     by = list(by)
     vtype = _exact_type(df.schema[value].dataType)
-    v = df.select(*by, F.col(value).cast(vtype).alias("__v")).filter(F.col("__v").isNotNull())
+    v = df.select(*by, F.col(value).cast(vtype).alias("__v"))
+    if not keep_empty_groups:
+        v = v.filter(F.col("__v").isNotNull())
 
-    vc = v.groupBy(*by, "__v").agg(F.count(F.lit(1)).alias("__c")).withColumn("__b", _bucket(F.col("__v")))
-    vc = materialize(vc)
+    counted = v.groupBy(*by, "__v").agg(F.count(F.lit(1)).alias("__c")).withColumn("__b", _bucket(F.col("__v")))
+    counted = materialize(counted)
+    vc = counted.filter(F.col("__v").isNotNull())
     bc = vc.groupBy(*by, "__b").agg(F.sum("__c").alias("__bn"), F.sum(F.col("__v") * F.col("__c")).alias("__bs"))
 
     group_w = Window.partitionBy(*by) if by else Window.partitionBy()
@@ -120,4 +126,8 @@ def exact_percentiles(
     for name in targets:
         lo_v, hi_v, f = F.col(f"{name}__lo"), F.col(f"{name}__hi"), F.col(f"{name}__f")
         outs.append((lo_v + f * (hi_v - lo_v)).alias(name))
-    return per.select(*by, *outs)
+    result = per.select(*by, *outs)
+    if keep_empty_groups and by:
+        groups = counted.select(*by).distinct()
+        result = null_safe_join(groups, result, by, "left")
+    return result

@@ -12,7 +12,6 @@ from starmetrics.operators.breakdown import grouping_sets_breakdown
 from starmetrics.operators.lookup import bounded_broadcast
 from starmetrics.operators.percentiles import exact_percentiles
 from starmetrics.operators.ranking import top_k
-from starmetrics.operators.timeseries import null_safe_join
 from starmetrics.plans.labour.prepare import HIRE, SEPARATION, clean_movements_from
 from starmetrics.sources.tables import read_table
 
@@ -113,10 +112,15 @@ def salary_stats(clean: DataFrame, by: Sequence[str] = SECTOR_YEAR) -> DataFrame
     """
     by = list(by)
     d = clean.filter(F.col("period_date").isNotNull()).select(*by, _positive_salary().alias("pay"))
-    pct = exact_percentiles(d, "pay", {"median_salary": "0.5", "p90_salary": "0.9"}, by=by, mean_col="mean_salary")
-    groups = d.select(*by).distinct()
-    j = null_safe_join(groups, pct, by, "left")
-    return j.select(
+    pct = exact_percentiles(
+        d,
+        "pay",
+        {"median_salary": "0.5", "p90_salary": "0.9"},
+        by=by,
+        mean_col="mean_salary",
+        keep_empty_groups=True,
+    )
+    return pct.select(
         *by,
         "mean_salary",
         F.col("median_salary").cast("double").alias("median_salary"),

@@ -108,3 +108,10 @@ def test_windows_run_over_aggregates_not_facts(spark, sf001):
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     window_at = plan.find("Window [")
     assert window_at >= 0 and "Aggregate" in plan[window_at:]
+
+
+def test_exact_percentiles_keep_groups_without_values(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 3), ("b", None), (None, 5)], "g string, v bigint")
+    got = {r["g"]: (r["med"], r["n"]) for r in exact_percentiles(
+        df, "v", {"med": "0.5"}, by=["g"], count_col="n", keep_empty_groups=True).collect()}
+    assert got == {"a": (Decimal("2.0"), 2), "b": (None, None), None: (Decimal("5"), 1)}
