@@ -134,6 +134,26 @@ def category_rank(orders, lines, products, names) -> DataFrame:
     )
 
 
+def category_revenue_changes(orders, lines, products, names) -> DataFrame:
+    """Delivered revenue per category and month with growth and year to date.
+
+    Each category present in delivered sales gets every month from the first
+    to the last month with delivered sales; growth follows the monthly sales
+    rules (an empty month after sales gives -1, NULL without a prior value).
+    """
+    r = category_month_revenue(orders, lines, products, names)
+    s = on_spine(r, ["category_en"]).withColumn("year", F.floor(F.col("m") / 12))
+    keys = ["category_en"]
+    return s.select(
+        "category_en",
+        month_start_of_index("m").alias("month_start"),
+        "revenue",
+        growth("revenue", prev("revenue", keys, 1)).alias("revenue_mom_pct"),
+        growth("revenue", prev("revenue", keys, 12)).alias("revenue_yoy_pct"),
+        year_to_date(F.sum("revenue"), keys, "year").cast(MONEY).alias("revenue_ytd"),
+    )
+
+
 def top_categories(orders, lines, products, names, k: int = 10) -> DataFrame:
     """The ``k`` categories with the highest delivered revenue."""
     s = delivered_sales(orders, lines, products, names).filter(F.col("category_en").isNotNull())
@@ -245,6 +265,12 @@ def category_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_rank(*_shop(spark, data_dir, "shop_orders", "order_lines", "shop_products", "category_names"))
 
 
+def category_revenue_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category_revenue_changes(
+        *_shop(spark, data_dir, "shop_orders", "order_lines", "shop_products", "category_names")
+    )
+
+
 def top_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_categories(*_shop(spark, data_dir, "shop_orders", "order_lines", "shop_products", "category_names"))
 
