@@ -129,13 +129,13 @@ def salary_stats(clean: DataFrame, by: Sequence[str] = SECTOR_YEAR) -> DataFrame
 
 
 def approx_salary_percentiles(
-    clean: DataFrame, by: Sequence[str] = SECTOR_YEAR, accuracy: int = 10_000
+    clean: DataFrame, by: Sequence[str] = SECTOR_YEAR, accuracy: int = 1_000
 ) -> DataFrame:
     """Sketch-based median and 90th percentile of positive pay per ``by``.
 
     ``percentile_approx`` keeps a fixed-size summary per group and merges
     partial summaries, so memory does not grow with the group; the rank error
-    is at most ``n / accuracy``.
+    is at most ``n / accuracy`` (0.1 % of the group by default).
     """
     d = clean.filter(F.col("period_date").isNotNull()).select(*by, _positive_salary().alias("pay"))
     return d.groupBy(*by).agg(
