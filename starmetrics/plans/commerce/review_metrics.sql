@@ -2,7 +2,7 @@
 WITH m AS (
     SELECT CAST(date_trunc('month', created_at) AS DATE) AS month_start, count(*) AS reviews, avg(score) AS mean_score,
            CAST(nullif(count(*) FILTER (WHERE score = 5), 0) AS DOUBLE) / count(*) AS five_star_rate,
-           CAST(nullif(count(*) FILTER (WHERE score <= 2), 0) AS DOUBLE) / count(*) AS low_star_rate
+           CAST(nullif(count(*) FILTER (WHERE score IN (1, 2)), 0) AS DOUBLE) / count(*) AS low_star_rate
     FROM shop_reviews GROUP BY 1
 )
 SELECT *, CASE WHEN five_star_rate IS NULL AND low_star_rate IS NULL THEN NULL

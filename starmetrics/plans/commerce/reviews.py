@@ -33,7 +33,7 @@ def review_metrics(reviews: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("reviews"),
         F.avg(score).alias("mean_score"),
         (count_or_null(score == 5) / F.count(F.lit(1))).alias("five_star_rate"),
-        (count_or_null(score <= 2) / F.count(F.lit(1))).alias("low_star_rate"),
+        (count_or_null(score.isin(1, 2)) / F.count(F.lit(1))).alias("low_star_rate"),
     )
     nps = F.round(blank_sub("five_star_rate", "low_star_rate") * 100, 1)
     return agg.select(
