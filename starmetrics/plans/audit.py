@@ -69,6 +69,7 @@ def count_violations(rule: Rule, tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def constraint_audit(tables: dict[str, DataFrame], rules: Sequence[Rule] = RULES) -> DataFrame:
+    """One row per rule with its violation count; all rules run as branches of one plan."""
     out = None
     for r in rules:
         v = count_violations(r, tables)
@@ -77,6 +78,7 @@ def constraint_audit(tables: dict[str, DataFrame], rules: Sequence[Rule] = RULES
 
 
 def constraint_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``constraint_audit`` over the raw tables of ``data_dir``."""
     names = {r.table for r in RULES} | {r.target_table for r in RULES if r.target_table}
     tables = {n: read_table(spark, data_dir, n) for n in names}
     return constraint_audit(tables)

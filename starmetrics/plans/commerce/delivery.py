@@ -78,12 +78,15 @@ def on_time_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def delivery_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``delivery_metrics`` over the raw tables of ``data_dir``."""
     return delivery_metrics(read_table(spark, data_dir, "shop_orders"))
 
 
 def delivery_days_by_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``delivery_days_by_customer`` over the raw tables of ``data_dir``."""
     return delivery_days_by_customer(read_table(spark, data_dir, "shop_orders"))
 
 
 def on_time_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``on_time_by_state`` over the raw tables of ``data_dir``."""
     return on_time_by_state(read_table(spark, data_dir, "shop_orders"), read_table(spark, data_dir, "shoppers"))

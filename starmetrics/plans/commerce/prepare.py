@@ -49,6 +49,7 @@ ORDER_TIERS = [(10000, "premium"), (1000, "standard")]
 
 
 def is_delivered(status: Column | None = None) -> Column:
+    """Status exactly 'delivered' (case-sensitive)."""
     return (F.col("status") if status is None else status) == F.lit(DELIVERED)
 
 
@@ -93,6 +94,7 @@ def line_revenue(lines: DataFrame) -> Column:
 
 
 def macro_category(category_en: Column) -> Column:
+    """Macro category of an English category name by keyword rules; NULL gives other."""
     return first_substring_match(F.lower(category_en), MACRO_CATEGORY_RULES, "other")
 
 
@@ -203,26 +205,32 @@ def order_value_tier(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def clean_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``clean_orders`` over the raw tables of ``data_dir``."""
     return clean_orders(read_table(spark, data_dir, "shop_orders"))
 
 
 def clean_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``clean_order_lines`` over the raw tables of ``data_dir``."""
     return clean_order_lines(read_table(spark, data_dir, "order_lines"))
 
 
 def product_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``product_dim`` over the raw tables of ``data_dir``."""
     return product_dim(read_table(spark, data_dir, "shop_products"), read_table(spark, data_dir, "category_names"))
 
 
 def seller_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``seller_dim`` over the raw tables of ``data_dir``."""
     return seller_dim(read_table(spark, data_dir, "order_lines"))
 
 
 def delivered_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``delivered_items`` over the raw tables of ``data_dir``."""
     return delivered_items(read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "shop_orders"))
 
 
 def sales_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``sales_star`` over the raw tables of ``data_dir``."""
     return sales_star(
         read_table(spark, data_dir, "order_lines"),
         read_table(spark, data_dir, "shop_orders"),
@@ -233,4 +241,5 @@ def sales_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_value_tier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``order_value_tier`` over the raw tables of ``data_dir``."""
     return order_value_tier(read_table(spark, data_dir, "shop_orders"), read_table(spark, data_dir, "order_lines"))

@@ -108,23 +108,28 @@ def delivery_vs_review(orders: DataFrame, reviews: DataFrame, customers: DataFra
 
 
 def review_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``review_metrics`` over the raw tables of ``data_dir``."""
     return review_metrics(read_table(spark, data_dir, "shop_reviews"))
 
 
 def review_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``review_distribution`` over the raw tables of ``data_dir``."""
     return review_distribution(read_table(spark, data_dir, "shop_reviews"))
 
 
 def review_by_category_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``review_by_category_month`` over the raw tables of ``data_dir``."""
     t = [read_table(spark, data_dir, n) for n in ("shop_reviews", "shop_orders", "order_lines", "shop_products", "category_names")]
     return review_by_category_month(*t)
 
 
 def negative_review_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``negative_review_terms`` over the raw tables of ``data_dir``."""
     return negative_review_terms(read_table(spark, data_dir, "shop_reviews"))
 
 
 def delivery_vs_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``delivery_vs_review`` over the raw tables of ``data_dir``."""
     return delivery_vs_review(
         read_table(spark, data_dir, "shop_orders"),
         read_table(spark, data_dir, "shop_reviews"),

@@ -108,6 +108,7 @@ def delivered_sales(
 
 
 def category_month_revenue(orders, lines, products, names) -> DataFrame:
+    """Delivered revenue per (month index, English category), NULL category included."""
     s = delivered_sales(orders, lines, products, names)
     return s.groupBy("m", "category_en").agg(F.sum("line_revenue").cast(MONEY).alias("revenue"))
 
@@ -250,48 +251,59 @@ def _shop(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 
 def monthly_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``monthly_sales`` over the raw tables of ``data_dir``."""
     return monthly_sales(*_shop(spark, data_dir, "shop_orders", "order_lines"))
 
 
 def revenue_ma3_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``revenue_ma3`` over the raw tables of ``data_dir``."""
     return revenue_ma3(*_shop(spark, data_dir, "shop_orders", "order_lines"))
 
 
 def category_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``category_share`` over the raw tables of ``data_dir``."""
     return category_share(*_shop(spark, data_dir, "shop_orders", "order_lines", "shop_products", "category_names"))
 
 
 def category_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``category_rank`` over the raw tables of ``data_dir``."""
     return category_rank(*_shop(spark, data_dir, "shop_orders", "order_lines", "shop_products", "category_names"))
 
 
 def category_revenue_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``category_revenue_changes`` over the raw tables of ``data_dir``."""
     return category_revenue_changes(
         *_shop(spark, data_dir, "shop_orders", "order_lines", "shop_products", "category_names")
     )
 
 
 def top_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``top_categories`` over the raw tables of ``data_dir``."""
     return top_categories(*_shop(spark, data_dir, "shop_orders", "order_lines", "shop_products", "category_names"))
 
 
 def revenue_breakdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``revenue_breakdown`` over the raw tables of ``data_dir``."""
     return revenue_breakdown(
         *_shop(spark, data_dir, "shop_orders", "order_lines", "shoppers", "shop_products", "category_names")
     )
 
 
 def unique_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``unique_customers`` over the raw tables of ``data_dir``."""
     return unique_customers(read_table(spark, data_dir, "shop_orders"))
 
 
 def approx_unique_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``approx_unique_customers`` over the raw tables of ``data_dir``."""
     return approx_unique_customers(read_table(spark, data_dir, "shop_orders"))
 
 
 def items_per_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``items_per_order`` over the raw tables of ``data_dir``."""
     return items_per_order(*_shop(spark, data_dir, "shop_orders", "order_lines"))
 
 
 def sales_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``sales_kpis`` over the raw tables of ``data_dir``."""
     return sales_kpis(*_shop(spark, data_dir, "shop_orders", "order_lines"))

@@ -57,6 +57,7 @@ def inflation_on_spine(merged: DataFrame) -> DataFrame:
 
 
 def inflation_changes(merged: DataFrame) -> DataFrame:
+    """Monthly inflation with its change in points on the prior month and a year earlier."""
     s = inflation_on_spine(merged)
     ipca = F.col("ipca")
     return s.select(
@@ -69,6 +70,7 @@ def inflation_changes(merged: DataFrame) -> DataFrame:
 
 
 def inflation_ytd(merged: DataFrame) -> DataFrame:
+    """Inflation compounded from January through each month; missing months skipped."""
     s = inflation_on_spine(merged)
     return s.select(
         "entity",
@@ -78,6 +80,7 @@ def inflation_ytd(merged: DataFrame) -> DataFrame:
 
 
 def inflation_12m(merged: DataFrame) -> DataFrame:
+    """Inflation compounded over the trailing twelve calendar months (partial windows allowed)."""
     s = inflation_on_spine(merged)
     return s.select(
         "entity",
@@ -88,6 +91,7 @@ def inflation_12m(merged: DataFrame) -> DataFrame:
 
 
 def inflation_moving_averages(merged: DataFrame) -> DataFrame:
+    """Three- and twelve-month means of the monthly inflation values present."""
     s = inflation_on_spine(merged)
     return s.select(
         "entity",
@@ -100,6 +104,7 @@ def inflation_moving_averages(merged: DataFrame) -> DataFrame:
 
 
 def inflation_status(merged: DataFrame) -> DataFrame:
+    """Monthly inflation status band and its colour code."""
     c = inflation_changes(merged)
     ipca = F.col("ipca")
     status = F.when(ipca.isNull(), F.lit("no_data"))
@@ -151,6 +156,7 @@ def policy_rate(merged: DataFrame) -> DataFrame:
 
 
 def yearly_activity(merged: DataFrame) -> DataFrame:
+    """Mean unemployment rate and mean quarterly GDP growth per entity and year."""
     s = merged.filter(F.col("code").isin(UNEMPLOYMENT, GDP_GROWTH))
     code, v = F.col("code"), F.col("value")
     return s.groupBy("entity", F.year("obs_date").alias("year")).agg(
@@ -160,6 +166,7 @@ def yearly_activity(merged: DataFrame) -> DataFrame:
 
 
 def unemployment_status(merged: DataFrame) -> DataFrame:
+    """Unemployment status band per entity and year."""
     y = yearly_activity(merged)
     r = F.col("unemployment_rate")
     status = F.when(r.isNull(), F.lit("no_data"))
@@ -169,6 +176,7 @@ def unemployment_status(merged: DataFrame) -> DataFrame:
 
 
 def quarterly_series(merged: DataFrame) -> DataFrame:
+    """Unemployment and GDP growth per entity and month index."""
     s = merged.filter(F.col("code").isin(UNEMPLOYMENT, GDP_GROWTH))
     code, v = F.col("code"), F.col("value")
     return s.groupBy("entity", month_index("obs_date").alias("m")).agg(
@@ -198,6 +206,7 @@ def quarterly_changes(merged: DataFrame) -> DataFrame:
 
 
 def unemployment_gdp_corr(merged: DataFrame) -> DataFrame:
+    """Pearson correlation of unemployment and GDP growth paired by date, per entity."""
     q = merged.filter(F.col("code").isin(UNEMPLOYMENT, GDP_GROWTH))
     code, v = F.col("code"), F.col("value")
     per_date = q.groupBy("entity", "obs_date").agg(
@@ -233,6 +242,7 @@ def indicator_kpis(merged: DataFrame) -> DataFrame:
 
 
 def drop_m(df: DataFrame) -> DataFrame:
+    """The result without the internal month index column."""
     return df.drop("m")
 
 

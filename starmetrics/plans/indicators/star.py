@@ -73,6 +73,7 @@ def calendar_dim(spark: SparkSession, start: dt.date = FACT_START, end: dt.date
 
 
 def date_key(d: Column) -> Column:
+    """The ``yyyyMMdd`` integer key of a date."""
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
@@ -195,6 +196,7 @@ def indicator_pivot(rows: DataFrame, years: tuple[int, int] = (2022, 2024)) -> D
 
 
 def inflation_status_of(value: Column) -> Column:
+    """Inflation status band of a monthly value (inclusive upper bounds)."""
     return (
         F.when(value.isNull(), F.lit("no_data"))
         .when(value <= 0.3, F.lit("controlled"))
@@ -235,27 +237,33 @@ def _obs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def indicator_fact_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``indicator_fact_rows`` over the raw tables of ``data_dir``."""
     obs, cat = _obs(spark, data_dir)
     return fact_rows(latest_observations(obs), cat)
 
 
 def indicator_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``indicator_view`` over the raw tables of ``data_dir``."""
     obs, cat = _obs(spark, data_dir)
     return indicator_view(indicator_fact(obs, cat), calendar_dim(spark), cat)
 
 
 def fact_slice_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``fact_slice`` over the raw tables of ``data_dir``."""
     obs, cat = _obs(spark, data_dir)
     return fact_slice(indicator_fact(obs, cat), calendar_dim(spark), cat)
 
 
 def indicator_pivot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``indicator_pivot`` over the raw tables of ``data_dir``."""
     return indicator_pivot(indicator_fact_rows_job(spark, data_dir))
 
 
 def latest_indicator_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``latest_indicator_snapshot`` over the raw tables of ``data_dir``."""
     return latest_indicator_snapshot(indicator_view_job(spark, data_dir))
 
 
 def latest_data_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``latest_data_date`` over the raw tables of ``data_dir``."""
     return latest_data_date(read_table(spark, data_dir, "indicator_obs"))

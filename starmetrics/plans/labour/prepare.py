@@ -65,16 +65,19 @@ def _digits_to_int(text: Column) -> Column:
 
 
 def education_group(education: Column) -> Column:
+    """Schooling group by case-sensitive substrings; NULL or unmatched text is unknown."""
     return first_substring_match(education, EDUCATION_RULES, "unknown")
 
 
 def salary_band(salary: Column) -> Column:
+    """Salary band in minimum wages (inclusive upper bounds); NULL or non-positive is unknown."""
     return F.when(salary.isNull() | (salary <= 0), F.lit("unknown")).otherwise(
         band_upper_bounds(salary, SALARY_BANDS, "above_10")
     )
 
 
 def movement_kind(movement_type: Column) -> Column:
+    """hire, separation or other."""
     return (
         F.when(movement_type == HIRE, F.lit("hire"))
         .when(movement_type == SEPARATION, F.lit("separation"))
@@ -172,20 +175,25 @@ def movement_summary(clean: DataFrame) -> DataFrame:
 
 
 def clean_movements_from(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean labour fact computed from the raw movements of ``data_dir``."""
     return clean_movements(read_table(spark, data_dir, "movements"))
 
 
 def movements_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``movements_star`` over the raw tables of ``data_dir``."""
     return movements_star(clean_movements_from(spark, data_dir), read_table(spark, data_dir, "sectors"))
 
 
 def location_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``location_dim`` over the raw tables of ``data_dir``."""
     return location_dim(clean_movements_from(spark, data_dir))
 
 
 def education_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``education_dim`` over the raw tables of ``data_dir``."""
     return education_dim(clean_movements_from(spark, data_dir))
 
 
 def movement_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``movement_summary`` over the raw tables of ``data_dir``."""
     return movement_summary(clean_movements_from(spark, data_dir))

@@ -34,6 +34,7 @@ def net_count():
 
 
 def top_sectors(clean: DataFrame, sectors: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` sectors with the highest net jobs, with their names."""
     net = clean.filter(F.col("sector").isNotNull()).groupBy("sector").agg(net_count())
     t = top_k(net, k, [F.col("net_jobs").desc(), F.col("sector").asc()])
     names = bounded_broadcast(sectors.select("sector", "sector_name"))
@@ -42,12 +43,14 @@ def top_sectors(clean: DataFrame, sectors: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_cities(clean: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` (state, city) pairs with the highest net jobs."""
     net = clean.filter(F.col("city").isNotNull()).groupBy("state", "city").agg(net_count())
     t = top_k(net, k, [F.col("net_jobs").desc(), F.col("state").asc_nulls_first(), F.col("city").asc()])
     return t.select(F.col("position").cast("int"), "state", "city", "net_jobs")
 
 
 def net_jobs_breakdown(clean: DataFrame) -> DataFrame:
+    """Net jobs by sector, by state, by education group and in total, in one result."""
     out = grouping_sets_breakdown(
         clean,
         [("sector", ["sector"]), ("state", ["state"]), ("education", ["education_group"]), ("total", [])],
@@ -57,17 +60,20 @@ def net_jobs_breakdown(clean: DataFrame) -> DataFrame:
 
 
 def salary_histogram(clean: DataFrame) -> DataFrame:
+    """Count and share of movements per salary band."""
     c = clean.groupBy("salary_band").agg(F.count(F.lit(1)).alias("rows"))
     return c.select("salary_band", "rows", (F.col("rows") / F.sum("rows").over(Window.partitionBy())).alias("share"))
 
 
 def salary_by_education(clean: DataFrame) -> DataFrame:
+    """Rows and mean positive pay per education group."""
     return clean.groupBy("education_group").agg(
         F.count(F.lit(1)).alias("rows"), F.avg(_positive_salary()).cast("double").alias("mean_salary")
     )
 
 
 def sector_hires_vs_salary(clean: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Hires and mean positive pay per sector, with the sector name."""
     agg = clean.groupBy("sector").agg(
         count_or_null(_type() == HIRE).alias("hires"), F.avg(_positive_salary()).cast("double").alias("mean_salary")
     )
@@ -88,6 +94,7 @@ def hires_month_by_year(clean: DataFrame, years=MATRIX_YEARS) -> DataFrame:
 
 
 def seasonal_profile(clean: DataFrame) -> DataFrame:
+    """Mean monthly hires per calendar month against the mean of all monthly means."""
     d = clean.filter(F.col("period_date").isNotNull())
     monthly = d.groupBy("year", "month").agg(F.count_if(_type() == HIRE).alias("hires")).filter(F.col("hires") > 0)
     per_month = monthly.groupBy("month").agg(F.avg("hires").alias("mean_hires"))
@@ -97,6 +104,7 @@ def seasonal_profile(clean: DataFrame) -> DataFrame:
 
 
 def sector_yoy(clean: DataFrame) -> DataFrame:
+    """Yearly net jobs per sector against the sector's previous year."""
     d = clean.filter(F.col("period_date").isNotNull())
     yearly = d.groupBy("sector", "year").agg(net_count())
     w = Window.partitionBy("sector").orderBy("year").rangeBetween(-1, -1)
@@ -173,10 +181,12 @@ def _job(fn):
 
 
 def top_sectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``top_sectors`` over the raw tables of ``data_dir``."""
     return top_sectors(clean_movements_from(spark, data_dir), read_table(spark, data_dir, "sectors"))
 
 
 def sector_hires_vs_salary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``sector_hires_vs_salary`` over the raw tables of ``data_dir``."""
     return sector_hires_vs_salary(clean_movements_from(spark, data_dir), read_table(spark, data_dir, "sectors"))
 
 

@@ -12,6 +12,7 @@ from starmetrics.sources.schemas import RAW_TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` inside ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
