@@ -119,7 +119,8 @@ def review_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_by_category_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ``review_by_category_month`` over the raw tables of ``data_dir``."""
-    t = [read_table(spark, data_dir, n) for n in ("shop_reviews", "shop_orders", "order_lines", "shop_products", "category_names")]
+    names = ("shop_reviews", "shop_orders", "order_lines", "shop_products", "category_names")
+    t = [read_table(spark, data_dir, n) for n in names]
     return review_by_category_month(*t)
 
 

@@ -75,7 +75,12 @@ def publish_star(
         f"{schema}.indicator_fact"
     )
     spark.sql(f"CREATE OR REPLACE VIEW {schema}.indicator_view AS {indicator_view_sql(schema)}")
-    objects = [("calendar", "table"), ("indicator_catalog", "table"), ("indicator_fact", "table"), ("indicator_view", "view")]
+    objects = [
+        ("calendar", "table"),
+        ("indicator_catalog", "table"),
+        ("indicator_fact", "table"),
+        ("indicator_view", "view"),
+    ]
     counts = None
     for name, kind in objects:
         c = spark.table(f"{schema}.{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -90,7 +95,8 @@ def publish_star(
 
 def indicator_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the observations of ``data_dir`` into a fresh current-series table."""
-    return merge_observations(spark, read_table(spark, data_dir, "indicator_obs"), shared_dir(spark, "indicator_series"))
+    obs = read_table(spark, data_dir, "indicator_obs")
+    return merge_observations(spark, obs, shared_dir(spark, "indicator_series"))
 
 
 def indicator_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,15 @@ from starmetrics.functions.captions import format_decimal, month_year_label
 from starmetrics.functions.dates import month_index, month_start_of_index
 from starmetrics.functions.nulls import blank_sub, single_value
 from starmetrics.operators.stats import pearson
-from starmetrics.operators.timeseries import factor_to_pct, growth_factor, month_bounds, on_spine, prev, trailing, year_to_date
+from starmetrics.operators.timeseries import (
+    factor_to_pct,
+    growth_factor,
+    month_bounds,
+    on_spine,
+    prev,
+    trailing,
+    year_to_date,
+)
 from starmetrics.plans.indicators.star import latest_observations
 from starmetrics.sources.tables import read_table
 
@@ -234,7 +242,10 @@ def indicator_kpis(merged: DataFrame) -> DataFrame:
         "first_month",
         "last_month",
         F.concat(
-            F.lit("Período: "), month_year_label(F.col("first_month")), F.lit(" a "), month_year_label(F.col("last_month"))
+            F.lit("Período: "),
+            month_year_label(F.col("first_month")),
+            F.lit(" a "),
+            month_year_label(F.col("last_month")),
         ).alias("period_label"),
         "ipca_12m",
         label.alias("ipca_12m_label"),
@@ -262,7 +273,9 @@ def _job(fn, post=None):
 inflation_changes_job = _job(inflation_changes)
 inflation_ytd_job = _job(inflation_ytd)
 inflation_12m_job = _job(inflation_12m, drop_m)
-inflation_moving_averages_job = _job(inflation_moving_averages, lambda d: d.select("entity", "month_start", "ipca_ma3", "ipca_ma12"))
+inflation_moving_averages_job = _job(
+    inflation_moving_averages, lambda d: d.select("entity", "month_start", "ipca_ma3", "ipca_ma12")
+)
 inflation_status_job = _job(inflation_status)
 real_rate_job = _job(real_rate)
 recent_months_job = _job(recent_months)

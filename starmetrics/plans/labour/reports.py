@@ -109,7 +109,8 @@ def sector_yoy(clean: DataFrame) -> DataFrame:
     yearly = d.groupBy("sector", "year").agg(net_count())
     w = Window.partitionBy("sector").orderBy("year").rangeBetween(-1, -1)
     prior = F.max("net_jobs").over(w)
-    return yearly.select("sector", "year", "net_jobs", prior.alias("prior_net"), (F.col("net_jobs") - prior).alias("change"))
+    change = (F.col("net_jobs") - prior).alias("change")
+    return yearly.select("sector", "year", "net_jobs", prior.alias("prior_net"), change)
 
 
 def salary_stats(clean: DataFrame, by: Sequence[str] = SECTOR_YEAR) -> DataFrame:

@@ -115,3 +115,23 @@ def test_exact_percentiles_keep_groups_without_values(spark):
     got = {r["g"]: (r["med"], r["n"]) for r in exact_percentiles(
         df, "v", {"med": "0.5"}, by=["g"], count_col="n", keep_empty_groups=True).collect()}
     assert got == {"a": (Decimal("2.0"), 2), "b": (None, None), None: (Decimal("5"), 1)}
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from starmetrics.plans.commerce import delivery, prepare
+
+    def run():
+        o = read_table(spark, sf001, "shop_orders")
+        return (
+            sorted(map(tuple, prepare.clean_orders(o).collect())),
+            sorted(map(tuple, delivery.delivery_metrics(o).collect())),
+            sorted(map(tuple, sales.monthly_sales(o, read_table(spark, sf001, "order_lines")).collect())),
+        )
+
+    before = run()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert run() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
