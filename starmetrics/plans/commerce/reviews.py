@@ -8,6 +8,8 @@ order has.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,25 +27,28 @@ STOP_WORDS_PT = [
 ]
 
 
-def review_metrics(reviews: DataFrame) -> DataFrame:
-    """Per review month: count, mean score, five-star and low-star rates, NPS."""
+def review_measures(reviews: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Review count, mean score, five-star and low-star rates and NPS per ``by``.
+
+    Rates count rows (a NULL score stays in the denominator) and are NULL
+    when their numerator is 0; NPS treats one NULL rate as 0.
+    """
     score = F.col("score")
-    r = reviews.select("score", month_index("created_at").alias("m"))
-    agg = r.groupBy("m").agg(
+    agg = reviews.groupBy(*by).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.avg(score).alias("mean_score"),
         (count_or_null(score == 5) / F.count(F.lit(1))).alias("five_star_rate"),
         (count_or_null(score.isin(1, 2)) / F.count(F.lit(1))).alias("low_star_rate"),
     )
     nps = F.round(blank_sub("five_star_rate", "low_star_rate") * 100, 1)
-    return agg.select(
-        month_start_of_index("m").alias("month_start"),
-        "reviews",
-        "mean_score",
-        "five_star_rate",
-        "low_star_rate",
-        nps.alias("nps"),
-    )
+    return agg.select(*by, "reviews", "mean_score", "five_star_rate", "low_star_rate", nps.alias("nps"))
+
+
+def review_metrics(reviews: DataFrame) -> DataFrame:
+    """Per review month: count, mean score, five-star and low-star rates, NPS."""
+    r = reviews.withColumn("m", month_index("created_at"))
+    out = review_measures(r, ["m"])
+    return out.select(month_start_of_index("m").alias("month_start"), *[c for c in out.columns if c != "m"])
 
 
 def review_distribution(reviews: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ window frames over the month index.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,42 @@ def orders_with_revenue(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return o.join(revenue_per_order(lines), "order_id", "left")
 
 
+def sales_measures(
+    orders: DataFrame,
+    lines: DataFrame,
+    by: Sequence[str],
+    customers: DataFrame | None = None,
+) -> DataFrame:
+    """Delivered revenue, orders, ticket, items per order and customers per ``by``.
+
+    ``by`` may name order columns, ``month_start`` (the purchase month) and,
+    when ``customers`` is given, customer columns (state, region, city). The
+    customer count is over orders of every status, a NULL id counting once.
+    """
+    o = orders.withColumn("month_start", F.trunc(F.to_date("purchased_at"), "month"))
+    if customers is not None:
+        o = o.join(customers.select("customer_id", "state", "region", "city"), "customer_id", "left")
+    per = o.join(revenue_per_order(lines), "order_id", "left")
+    d = is_delivered()
+    orders_n = F.nullif(F.count_distinct(F.when(d, F.col("order_id"))), F.lit(0))
+    revenue = F.sum(F.when(d, F.col("revenue"))).cast(MONEY)
+    items = F.coalesce(F.sum(F.when(d, F.col("items"))), F.lit(0))
+    agg = per.groupBy(*by).agg(
+        revenue.alias("revenue"),
+        orders_n.alias("orders"),
+        items.alias("items"),
+        distinct_with_null("customer_id").alias("customers"),
+    )
+    return agg.select(
+        *by,
+        "revenue",
+        "orders",
+        F.try_divide(F.col("revenue").cast("double"), F.col("orders").cast("double")).alias("avg_ticket"),
+        F.try_divide(F.col("items").cast("double"), F.col("orders").cast("double")).alias("items_per_order"),
+        F.col("customers").cast("long").alias("customers"),
+    )
+
+
 def monthly_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Delivered revenue, orders, ticket, growth and year-to-date per month.
 

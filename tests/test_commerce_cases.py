@@ -160,3 +160,23 @@ def test_on_time_rate_with_missing_times_counted_on_time(spark):
     ])
     r = delivery.delivery_metrics(o, missing_on_time=True).first()
     assert abs(r["on_time_rate"] - 2 / 3) < 1e-12
+
+
+def test_generic_measures_agree_with_the_monthly_jobs(spark, sf001):
+    from starmetrics.sources.tables import read_table
+
+    o, li = read_table(spark, sf001, "shop_orders"), read_table(spark, sf001, "order_lines")
+    generic = {r["month_start"]: r for r in sales.sales_measures(o, li, ["month_start"]).collect()}
+    for r in sales.monthly_sales(o, li).collect():
+        g = generic[r["month_start"]]
+        assert (g["revenue"], g["orders"], g["avg_ticket"]) == (r["revenue"], r["orders"], r["avg_ticket"])
+    for r in sales.items_per_order(o, li).collect():
+        assert generic[r["month_start"]]["items_per_order"] == r["items_per_order"]
+    for r in sales.unique_customers(o).collect():
+        assert generic[r["month_start"]]["customers"] == r["customers"]
+    by_state = sales.sales_measures(o, li, ["state"], read_table(spark, sf001, "shoppers"))
+    total = sum(r["revenue"] for r in by_state.collect() if r["revenue"] is not None)
+    assert total == sum(r["revenue"] for r in generic.values() if r["revenue"] is not None)
+    rv_ = read_table(spark, sf001, "shop_reviews")
+    by_score = {r["score"]: r["reviews"] for r in rv.review_measures(rv_, ["score"]).collect()}
+    assert by_score == {r["score"]: r["reviews"] for r in rv.review_distribution(rv_).collect()}
