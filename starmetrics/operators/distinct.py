@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmetrics.operators.materialize import materialize
+from starmetrics.operators.joins import null_safe_join
 
 
 def distinct_with_null(c: str) -> Column:
@@ -39,10 +40,10 @@ def approx_distinct_per_group(
     )
     small = est.filter(F.col("__est") < exact_below).select(*keys)
     exact = (
-        df.join(small, list(keys), "left_semi")
+        null_safe_join(df, small, list(keys), "left_semi")
         .groupBy(*keys)
         .agg(distinct_with_null(value).alias("__exact"))
     )
-    return est.join(exact, list(keys), "left").select(
+    return null_safe_join(est, exact, list(keys), "left").select(
         *keys, F.coalesce(F.col("__exact"), F.col("__est")).cast("long").alias(out)
     )

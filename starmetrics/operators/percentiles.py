@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmetrics.operators.materialize import materialize
-from starmetrics.operators.timeseries import null_safe_join
+from starmetrics.operators.joins import null_safe_join
 
 BUCKETS_PER_E = 1000
 _OFFSET = 1_000_000_000

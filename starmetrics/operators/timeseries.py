@@ -18,23 +18,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmetrics.functions.dates import month_start_of_index
+from starmetrics.operators.joins import null_safe_join
 from starmetrics.operators.materialize import materialize
 
 
-def null_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join on ``keys`` treating NULL as an ordinary value (``<=>``)."""
-    if not keys:
-        raise ValueError("keys must not be empty")
-    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"__r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
-
-
 def month_bounds(df: DataFrame, m_col: str = "m") -> DataFrame:
     """One row with the smallest and largest month index of ``df``."""
     return df.agg(F.min(m_col).alias("lo"), F.max(m_col).alias("hi"))

@@ -135,3 +135,9 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
         assert run() == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_approx_distinct_keeps_null_key_groups_exact(spark):
+    df = spark.createDataFrame([(None, "a"), (None, "b"), (None, "a"), ("k", "a")], "k string, c string")
+    got = {r["k"]: r["n"] for r in approx_distinct_per_group(df, ["k"], "c", out="n").collect()}
+    assert got == {None: 2, "k": 1}
