@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmetrics.plans.labour.prepare import CLEAN_COLUMNS, clean_movements
-from starmetrics.sources.files import read_legacy_csv
+from starmetrics.sources.files import read_legacy_csv_columns
 from starmetrics.sources.schemas import MOVEMENTS
 from starmetrics.sources.sinks import read_back, replace_partitions, write_table
 from starmetrics.sources.tables import read_table
@@ -23,10 +23,40 @@ from starmetrics.sources.workspace import shared_dir
 
 DELIVERY = "declared_period"
 
-
-def read_movements_landing(spark: SparkSession, path: str) -> DataFrame:
-    """Raw movements from ``;``-separated Windows-1252 landing files."""
-    return read_legacy_csv(spark, path, MOVEMENTS, sep=";")
+# Header names of the monthly landing file for the columns kept (the file has
+# 30 columns); the other raw columns are not used.
+LANDING_HEADERS = {
+    "competência": "period",
+    "região": "region",
+    "uf": "state",
+    "município": "city",
+    "seção": "sector",
+    "subclasse": "subclass",
+    "salário fixo": "salary",
+    "grau de instrução": "education",
+    "movimentação": "movement_type",
+}
+
+
+def read_movements_landing(
+    spark: SparkSession, path: str, delivery: str | None = None, headers: dict[str, str] = LANDING_HEADERS
+) -> DataFrame:
+    """Raw movements from ``;``-separated Windows-1252 monthly landing files.
+
+    The needed columns are picked by header name and typed as the raw
+    movements table; ``delivery`` is the month (``yyyyMM``) the files were
+    delivered for, stored as ``declared_period``.
+    """
+    raw = read_legacy_csv_columns(spark, path, headers, sep=";")
+    cols = []
+    for f in MOVEMENTS.fields:
+        if f.name in raw.columns:
+            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+        elif f.name == DELIVERY:
+            cols.append(F.lit(delivery).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return raw.select(*cols)
 
 
 def write_clean_movements(clean: DataFrame, path: str) -> DataFrame:

@@ -8,6 +8,8 @@ for free-text tables (reviews), not for the large facts.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,10 +71,44 @@ def read_quoted_csv(
     return raw.select(*cols)
 
 
+def _cp1252_fix(c):
+    src = "".join(chr(b) for b in CP1252_C1)
+    dst = "".join(CP1252_C1.values())
+    return F.translate(c, src, dst)
+
+
+def read_legacy_csv_columns(
+    spark: SparkSession, path: str, columns: Mapping[str, str], sep: str = ";"
+) -> DataFrame:
+    """Read named columns of ``sep``-separated Windows-1252 text with a header.
+
+    ``columns`` maps file header names to output names; other file columns
+    are not kept, whatever their number and order. Every field is read as
+    text (callers cast), quotes have no special meaning, and every line break
+    ends a record.
+    """
+    opts = {
+        "header": "true",
+        "sep": sep,
+        "encoding": "ISO-8859-1",
+        "quote": "\u0000",
+        "inferSchema": "false",
+        "mode": "FAILFAST",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
+    raw = spark.read.options(**opts).csv(path)
+    missing = [h for h in columns if h not in raw.columns]
+    if missing:
+        raise ValueError(f"landing file lacks columns {missing}")
+    return raw.select(*[_cp1252_fix(F.col(f"`{h}`")).alias(name) for h, name in columns.items()])
+
+
 def read_legacy_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";") -> DataFrame:
     """Read ``sep``-separated Windows-1252 text with a header and ``schema``.
 
-    Spark decodes it as ISO-8859-1, which agrees with Windows-1252 except for
+    Columns are taken by position in the order of ``schema`` (the header line
+    is skipped). Spark decodes it as ISO-8859-1, which agrees with Windows-1252 except for
     the bytes 0x80-0x9F; those are mapped back with ``translate``, so no
     legacy charset support is needed in the session. Every line break ends a
     record.
@@ -86,12 +122,10 @@ def read_legacy_csv(spark: SparkSession, path: str, schema: T.StructType, sep: s
         "ignoreTrailingWhiteSpace": "false",
     }
     raw = spark.read.schema(schema).options(**opts).csv(path)
-    src = "".join(chr(b) for b in CP1252_C1)
-    dst = "".join(CP1252_C1.values())
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, T.StringType):
-            c = F.translate(c, src, dst)
+            c = _cp1252_fix(c)
         cols.append(c.alias(f.name))
     return raw.select(*cols)

@@ -89,6 +89,27 @@ def test_legacy_csv_decodes_windows_1252(spark):
     assert float(r["salary"]) == 1412.5
 
 
+def test_monthly_landing_file_is_read_by_header_name(spark):
+    # A made-up 30-column landing file with the needed columns out of order.
+    folder = shared_dir(spark, "t_landing")
+    os.makedirs(folder, exist_ok=True)
+    extra = [f"extra{i}" for i in range(21)]
+    headers = ["salário fixo", "uf", *extra[:10], "competência", "movimentação", "região", "município",
+               "seção", "subclasse", "grau de instrução", *extra[10:]]
+    values = {"salário fixo": "1.412,50", "uf": "SP", "competência": "202401", "movimentação": "2",
+              "região": "Sudeste", "município": "São Paulo", "seção": "G", "subclasse": "0471101",
+              "grau de instrução": "Médio – Completo €"}
+    row = [values.get(h, '"x"') for h in headers]
+    assert len(headers) == 30
+    with open(f"{folder}/caged.csv", "wb") as f:
+        f.write((";".join(headers) + "\r\n" + ";".join(row) + "\r\n").encode("cp1252"))
+    raw = labour_loads.read_movements_landing(spark, folder, delivery="202402")
+    r = clean_movements(raw, keep=("declared_period",)).first()
+    assert (r["state"], r["city"], r["subclass"], r["movement_kind"], r["declared_period"]) == (
+        "SP", "São Paulo", "0471101", "separation", "202402")
+    assert r["education"] == "Médio – Completo €" and float(r["salary"]) == 1412.5
+
+
 def test_review_landing_keeps_text_byte_for_byte(spark, odd_dir):
     # Made-up comments with awkward text for the test.
     extra = reviews(spark, [
