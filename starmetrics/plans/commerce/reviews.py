@@ -37,11 +37,20 @@ def review_measures(reviews: DataFrame, by: Sequence[str]) -> DataFrame:
     agg = reviews.groupBy(*by).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.avg(score).alias("mean_score"),
-        (count_or_null(score == 5) / F.count(F.lit(1))).alias("five_star_rate"),
-        (count_or_null(score.isin(1, 2)) / F.count(F.lit(1))).alias("low_star_rate"),
+        count_or_null(score == 5).alias("fives"),
+        count_or_null(score.isin(1, 2)).alias("lows"),
+    )
+    n = F.col("reviews")
+    # (fives - lows) * 100 / n in one division, so exact halves round up.
+    nps = F.round(blank_sub("fives", "lows") * 100.0 / n, 1)
+    return agg.select(
+        *by,
+        "reviews",
+        "mean_score",
+        (F.col("fives") / n).alias("five_star_rate"),
+        (F.col("lows") / n).alias("low_star_rate"),
+        nps.alias("nps"),
     )
-    nps = F.round(blank_sub("five_star_rate", "low_star_rate") * 100, 1)
-    return agg.select(*by, "reviews", "mean_score", "five_star_rate", "low_star_rate", nps.alias("nps"))
 
 
 def review_metrics(reviews: DataFrame) -> DataFrame:

@@ -128,10 +128,16 @@ def flows_ma3(clean: DataFrame, keys: Sequence[str] = STATE) -> DataFrame:
 
 
 def seasonal_index(clean: DataFrame, keys: Sequence[str] = STATE) -> DataFrame:
-    """Hires over the mean hires of the same calendar month in all years."""
+    """Hires over the mean hires of the same calendar month in all years.
+
+    Computed as ``hires * n / sum`` in one division of exact integers, so a
+    value that is exactly halfway (0.99375) rounds up as written, instead of
+    landing just below it after dividing by a rounded mean.
+    """
     s = monthly_series(clean, keys)
     same_month = Window.partitionBy(*keys, "cal_month")
-    idx = F.round(F.try_divide(F.col("hires").cast("double"), F.avg("hires").over(same_month)), 4)
+    num = (F.col("hires") * F.count("hires").over(same_month)).cast("double")
+    idx = F.round(F.try_divide(num, F.sum("hires").over(same_month).cast("double")), 4)
     return s.select(*keys, month_start_of_index("m").alias("month_start"), "hires", idx.alias("seasonal_index"))
 
 

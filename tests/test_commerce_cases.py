@@ -180,3 +180,10 @@ def test_generic_measures_agree_with_the_monthly_jobs(spark, sf001):
     rv_ = read_table(spark, sf001, "shop_reviews")
     by_score = {r["score"]: r["reviews"] for r in rv.review_measures(rv_, ["score"]).collect()}
     assert by_score == {r["score"]: r["reviews"] for r in rv.review_distribution(rv_).collect()}
+
+
+def test_nps_rounds_exact_halves_up(spark):
+    # One more five-star than low-star review in 400: (1 * 100) / 400 = 0.25 -> 0.3.
+    scores = [5, 1] * 150 + [5] + [3] * 99
+    r = reviews(spark, [review(str(i), str(i), s) for i, s in enumerate(scores)])
+    assert rv.review_metrics(r).first()["nps"] == 0.3

@@ -139,3 +139,13 @@ def test_breakdown_levels_sum_to_total(spark, sf001):
     assert len(total) == 1
     for level in ("sector", "state", "education"):
         assert sum(r["net_jobs"] for r in rows if r["level"] == level) == total[0]
+
+
+def test_seasonal_index_rounds_exact_halves_up(spark):
+    # 424, 426 and 430 hires in one calendar month: 424 / (1280 / 3) = 0.99375 exactly.
+    rows = []
+    for year, n in (("2022", 424), ("2023", 426), ("2024", 430)):
+        rows += [movement(period=f"{year}10") for _ in range(n)]
+    clean = prepare.clean_movements(movements(spark, rows))
+    got = {r["month_start"].year: r["seasonal_index"] for r in flows.seasonal_index(clean).collect() if r["hires"]}
+    assert got[2022] == 0.9938
