@@ -144,13 +144,19 @@ def approx_salary_percentiles(
 
     ``percentile_approx`` keeps a fixed-size summary per group and merges
     partial summaries, so memory does not grow with the group; the rank error
-    is at most ``n / accuracy`` (0.1 % of the group by default).
+    is at most ``n / accuracy`` (0.1 % of the group by default). Both
+    percentiles are read from one summary per group.
     """
-    d = clean.filter(F.col("period_date").isNotNull()).select(*by, _positive_salary().alias("pay"))
-    return d.groupBy(*by).agg(
+    d = clean.filter(F.col("period_date").isNotNull()).select(*by, _positive_salary().cast("double").alias("pay"))
+    agg = d.groupBy(*by).agg(
         F.count("pay").alias("positive_count"),
-        F.percentile_approx("pay", 0.5, accuracy).cast("double").alias("median_salary"),
-        F.percentile_approx("pay", 0.9, accuracy).cast("double").alias("p90_salary"),
+        F.percentile_approx("pay", [0.5, 0.9], accuracy).alias("q"),
+    )
+    return agg.select(
+        *by,
+        "positive_count",
+        F.col("q")[0].alias("median_salary"),
+        F.col("q")[1].alias("p90_salary"),
     )
 
 

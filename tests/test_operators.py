@@ -73,8 +73,11 @@ def test_approx_unique_customers_against_exact(spark, folder):
         assert approx[k] == e if e < 100 else abs(approx[k] - e) <= 0.05 * e
 
 
-def test_approx_salary_percentiles_rank_condition(spark, sf001):
-    clean = clean_movements_from(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_salary_percentiles_rank_condition(spark, folder):
+    import os
+
+    clean = clean_movements_from(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
     got = {(r["sector"], r["year"]): r for r in reports.approx_salary_percentiles(clean).collect()}
     pays = (
         clean.filter(F.col("period_date").isNotNull() & (F.col("salary") > 0))
