@@ -59,9 +59,14 @@ def read_movements_landing(
     return raw.select(*cols)
 
 
-def write_clean_movements(clean: DataFrame, path: str) -> DataFrame:
-    """Store the clean fact partitioned by year and month; return it read back."""
-    return write_table(clean, path, partition_by=["year", "month"]).select(*CLEAN_COLUMNS)
+def write_clean_movements(clean: DataFrame, path: str, files_per_partition: int | None = None) -> DataFrame:
+    """Store the clean fact partitioned by year and month; return it read back.
+
+    Monthly landings arrive clustered by month, so by default no shuffle is
+    added; ``files_per_partition`` bounds the files per month otherwise.
+    """
+    out = write_table(clean, path, partition_by=["year", "month"], files_per_partition=files_per_partition)
+    return out.select(*CLEAN_COLUMNS)
 
 
 def load_deliveries(raw: DataFrame, target: str, deliveries: Sequence[str] | None = None) -> None:

@@ -19,8 +19,25 @@ def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` (optionally partitioned)."""
+def write_table(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    files_per_partition: int | None = None,
+) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` (optionally partitioned).
+
+    By default every task writes one file per partition value it holds, with
+    no shuffle; that suits input already clustered by the partition columns.
+    ``files_per_partition`` bounds the file count for unclustered input: rows
+    are hash-distributed on the partition columns plus a spreading hash of
+    the whole row taking that many values, so each partition value is written
+    by at most that many tasks (one shuffle, and a large partition is still
+    spread over several writers).
+    """
+    if partition_by and files_per_partition:
+        spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+        df = df.repartition(*[F.col(c) for c in partition_by], spread)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)

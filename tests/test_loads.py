@@ -151,3 +151,17 @@ def test_stream_source_handles_file_and_folder_tables(spark, sf001):
     assert ingest.stream_source(spark, folder) == (f"{folder}/movements.parquet", None)
     got = ingest.movements_stream_ingest_job(spark, folder)
     assert got.count() == clean_movements(read_table(spark, sf001, "movements")).count()
+
+
+def test_partitioned_write_can_bound_files_per_partition(spark, sf001):
+    import glob
+
+    from starmetrics.plans.labour.prepare import clean_movements_from
+
+    clean = clean_movements_from(spark, sf001).repartition(12)
+    path = shared_dir(spark, "t_bounded_files")
+    got = labour_loads.write_clean_movements(clean, path, files_per_partition=2)
+    assert _same(got, clean_movements_from(spark, sf001))
+    folders = glob.glob(f"{path}/year=*/month=*")
+    assert folders
+    assert max(len(glob.glob(f"{f}/*.parquet")) for f in folders) <= 2
