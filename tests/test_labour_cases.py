@@ -76,6 +76,8 @@ def test_salary_statistics(spark):
     clean = prepare.clean_movements(movements(spark, [movement(salary=s) for s in salaries]))
     r = reports.salary_stats(clean).first()
     assert (r["mean_salary"], r["median_salary"], r["p90_salary"]) == (4000.0, 2500.0, 7900.0)
+    # The load-time summary averages every non-NULL salary, zeros included.
+    assert prepare.movement_summary(clean).first()["mean_salary"] == 3200.0
 
 
 def test_net_jobs_yoy_growth_over_negative_prior(spark):
