@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from starmetrics.plans.indicators.star import (
     fact_rows,
     latest_observations,
 )
-from starmetrics.sources.sinks import merge_latest, write_table
+from starmetrics.sources.sinks import merge_latest, new_load_id, write_table
 from starmetrics.sources.tables import read_table
 from starmetrics.sources.workspace import shared_dir, shared_root
 
@@ -53,6 +55,27 @@ def indicator_view_sql(schema: str) -> str:
     """
 
 
+def publish_table(
+    spark: SparkSession, df: DataFrame, table: str, location: str, partition_by: Sequence[str] = ()
+) -> None:
+    """(Re)register ``table`` as an external Parquet table holding ``df``.
+
+    The data goes to a new folder below ``location``; the catalog entry is
+    then pointed at it. Dropping an external table removes only its catalog
+    entry, so earlier data stays on disk; a managed table of the same name
+    is refused instead of dropped.
+    """
+    folder = f"{location.rstrip('/')}/{table.split('.')[-1]}/{new_load_id()}"
+    write_table(df, folder, partition_by)
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is a managed table; refusing to replace it")
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path=folder, source="parquet")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+
+
 def publish_star(
     spark: SparkSession,
     obs: DataFrame,
@@ -62,18 +85,18 @@ def publish_star(
 ) -> DataFrame:
     """Publish calendar, catalog and fact as tables of ``schema`` plus the view.
 
-    Creates the schema if absent (at ``location`` when given), replaces each
-    table in full (the fact partitioned by year) and creates or replaces the
-    view. Returns one row per published object with its row count.
+    Creates the schema if absent, replaces each table in full (the fact
+    partitioned by year) by pointing it at newly written data, and creates
+    or replaces the view. Table data is written below ``location`` (by
+    default a folder in the session's shared checkpoint folder). Returns one
+    row per published object with its row count.
     """
-    loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}{loc}")
-    calendar_dim(spark).write.mode("overwrite").saveAsTable(f"{schema}.calendar")
-    catalog.write.mode("overwrite").saveAsTable(f"{schema}.indicator_catalog")
+    location = location or f"{shared_root(spark)}/starmetrics/warehouse/{schema}.db"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{location}'")
+    publish_table(spark, calendar_dim(spark), f"{schema}.calendar", location)
+    publish_table(spark, catalog, f"{schema}.indicator_catalog", location)
     fact = fact_rows(latest_observations(obs), catalog).withColumn("year", F.year("obs_date"))
-    fact.select(*FACT_COLUMNS, "year").write.mode("overwrite").partitionBy("year").saveAsTable(
-        f"{schema}.indicator_fact"
-    )
+    publish_table(spark, fact.select(*FACT_COLUMNS, "year"), f"{schema}.indicator_fact", location, ["year"])
     spark.sql(f"CREATE OR REPLACE VIEW {schema}.indicator_view AS {indicator_view_sql(schema)}")
     objects = [
         ("calendar", "table"),
@@ -110,4 +133,4 @@ def publish_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the indicator star of ``data_dir`` into the ``indicators`` schema."""
     obs = read_table(spark, data_dir, "indicator_obs")
     cat = read_table(spark, data_dir, "indicator_catalog")
-    return publish_star(spark, obs, cat, location=f"{shared_root(spark)}/starmetrics/warehouse/indicators.db")
+    return publish_star(spark, obs, cat)

@@ -1,10 +1,12 @@
 """Loading the clean labour fact: full, per delivery, and from landing files.
 
 The raw movements arrive as monthly deliveries (``declared_period``). The
-incremental target is partitioned by delivery, and loading a delivery
-replaces exactly its partition with dynamic partition overwrite: deliveries
-can be loaded in any order, reloaded, or loaded again after a failed run,
-and the table always holds each delivered row once.
+incremental target is partitioned by delivery and by load: loading a
+delivery appends a new load of it, and readers keep only the latest load of
+each delivery. Deliveries can be loaded in any order, reloaded, or loaded
+again after a failed run (a failed job publishes no files), and the table
+always reads as each delivered row once. Nothing is deleted: superseded
+loads stay on disk until the storage owner removes them.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from starmetrics.plans.labour.prepare import CLEAN_COLUMNS, clean_movements
 from starmetrics.sources.files import read_legacy_csv_columns
 from starmetrics.sources.schemas import MOVEMENTS
-from starmetrics.sources.sinks import read_back, replace_partitions, write_table
+from starmetrics.sources.sinks import append_loads, read_latest_loads, write_table
 from starmetrics.sources.tables import read_table
 from starmetrics.sources.workspace import shared_dir
 
@@ -72,18 +74,18 @@ def write_clean_movements(clean: DataFrame, path: str, files_per_partition: int
 def load_deliveries(raw: DataFrame, target: str, deliveries: Sequence[str] | None = None) -> None:
     """Clean and load the given deliveries (all in ``raw`` when None).
 
-    Each delivery's partition of ``target`` is replaced as a whole; other
-    deliveries are left untouched.
+    Each loaded delivery supersedes its earlier loads as a whole; other
+    deliveries are left as they are.
     """
     r = raw if deliveries is None else raw.filter(F.col(DELIVERY).isin(*deliveries))
     clean = clean_movements(r, keep=(DELIVERY,))
-    replace_partitions(clean, target, [DELIVERY])
+    append_loads(clean, target, [DELIVERY])
 
 
 def read_loaded_deliveries(spark: SparkSession, target: str) -> DataFrame:
-    """The incremental target with the delivery month as a string column."""
+    """The latest load of every delivery, with the delivery month as a string column."""
     like = clean_movements(spark.createDataFrame([], MOVEMENTS), keep=(DELIVERY,))
-    return read_back(spark, target, like)
+    return read_latest_loads(spark, target, like, [DELIVERY])
 
 
 # Jobs over a data folder --------------------------------------------------

@@ -44,12 +44,12 @@ def _csv_options(**extra) -> dict:
 
 
 def write_quoted_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as comma-separated UTF-8 with a header.
+    """Write ``df`` as comma-separated UTF-8 with a header to the new folder ``path``.
 
     Fields are quoted where needed; a NULL is written as nothing and an empty
     text as ``""``, so a reader can tell them apart.
     """
-    df.write.mode("overwrite").options(**_csv_options(emptyValue='""')).csv(path)
+    df.write.mode("errorifexists").options(**_csv_options(emptyValue='""')).csv(path)
 
 
 def read_quoted_csv(

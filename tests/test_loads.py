@@ -15,6 +15,7 @@ from starmetrics.plans.labour import loads as labour_loads
 from starmetrics.plans.labour.prepare import clean_movements
 from starmetrics.sources.files import read_legacy_csv, write_quoted_csv
 from starmetrics.sources.jdbc import read_relational
+from starmetrics.sources.sinks import read_current
 from starmetrics.sources.schemas import MOVEMENTS
 from starmetrics.sources.tables import read_table
 from starmetrics.sources.workspace import shared_dir
@@ -36,10 +37,12 @@ def test_merge_is_order_and_batch_independent(spark):
     merge_observations(spark, b1, forward)
     merge_observations(spark, b2, backward)
     merge_observations(spark, b1, backward)
-    a = spark.read.parquet(forward)
-    assert _same(a, spark.read.parquet(backward))
+    a = read_current(spark, forward, b1)
+    assert _same(a, read_current(spark, backward, b1))
     assert _same(a, latest_observations(b1.unionByName(b2)))
     assert a.filter("code = 'IPCA' AND entity = 'E'").first()["value"] == Decimal("0.6000")
+    # Every merge appended a version; none was removed.
+    assert spark.read.parquet(forward).select("version").distinct().count() == 3
 
 
 def test_incremental_load_replaces_only_reloaded_deliveries(spark):
