@@ -2,8 +2,8 @@
 
 Jobs that land, publish or checkpoint data write below the folder the cluster
 names in ``spark.checkpoint.dir`` (shared storage visible to every executor).
-Each run takes a fresh sub-folder, so reruns never read and overwrite the same
-path and nothing has to be deleted.
+Each run takes a fresh sub-folder, so reruns never write into a path they
+read, and nothing is ever deleted.
 """
 
 from __future__ import annotations
