@@ -168,3 +168,23 @@ def test_partitioned_write_can_bound_files_per_partition(spark, sf001):
     folders = glob.glob(f"{path}/year=*/month=*")
     assert folders
     assert max(len(glob.glob(f"{f}/*.parquet")) for f in folders) <= 2
+
+
+def test_writers_never_replace_existing_data(spark):
+    import pytest
+
+    from starmetrics.plans.indicators.publish import publish_table
+    from starmetrics.sources.sinks import write_table
+
+    path = shared_dir(spark, "t_no_overwrite")
+    first = spark.createDataFrame([(1,)], "x int")
+    write_table(first, path)
+    with pytest.raises(Exception):
+        write_table(spark.createDataFrame([(2,)], "x int"), path)
+    assert [r["x"] for r in spark.read.parquet(path).collect()] == [1]
+
+    spark.sql("CREATE SCHEMA IF NOT EXISTS t_keep")
+    first.write.saveAsTable("t_keep.managed")
+    with pytest.raises(ValueError):
+        publish_table(spark, first, "t_keep.managed", shared_dir(spark, "t_keep_loc"))
+    assert spark.table("t_keep.managed").count() == 1
