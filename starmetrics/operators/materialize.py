@@ -13,7 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from starmetrics.sources.workspace import shared_root
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """``df`` computed once and read back from the checkpoint folder."""
+    shared_root(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmetrics.operators.materialize import materialize
+
 VERSION = "version"
 LOAD = "load"
 
@@ -137,7 +139,7 @@ def merge_latest(
     else:
         versions = spark.read.schema(_with_field(batch, VERSION, T.LongType())).parquet(path)
         top = versions.agg(F.max(VERSION)).first()[0]
-        merged = latest_per_key(current.unionByName(batch), keys, order_col).checkpoint(eager=True)
+        merged = materialize(latest_per_key(current.unionByName(batch), keys, order_col))
         version = int(top) + 1
     merged.withColumn(VERSION, F.lit(version).cast("long")).write.mode("append").partitionBy(VERSION).parquet(path)
     out = read_current(spark, path, batch)
