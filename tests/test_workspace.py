@@ -1,4 +1,7 @@
-"""Where written data goes: the session's checkpoint folder, else the warehouse."""
+"""Where written data goes: the session's checkpoint folder, else the warehouse.
+
+The storage paths below are made up for the test; nothing is written.
+"""
 
 from __future__ import annotations
 
@@ -39,9 +42,9 @@ def test_configured_checkpoint_folder_wins():
 
 
 def test_falls_back_to_the_warehouse_when_unset():
-    s = _Session({"spark.sql.warehouse.dir": "s3a://bucket/wh/"})
-    assert shared_root(s) == "s3a://bucket/wh/_starmetrics_checkpoints"
-    assert s.sparkContext.folder == "s3a://bucket/wh/_starmetrics_checkpoints"
+    s = _Session({"spark.sql.warehouse.dir": "hdfs://namenode/warehouse/"})
+    assert shared_root(s) == "hdfs://namenode/warehouse/_starmetrics_checkpoints"
+    assert s.sparkContext.folder == "hdfs://namenode/warehouse/_starmetrics_checkpoints"
 
 
 def test_each_run_gets_a_new_folder():
