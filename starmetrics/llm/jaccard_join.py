@@ -280,7 +280,7 @@ def near_duplicate_texts(
     sets = map_texts(again.select("text"), make, "high long, low long, shingles binary").dropDuplicates(["high", "low"])
     sizes = members.groupBy("component").agg(F.count("*").alias("members"))
     members = members.join(sizes, "component")
-    none = F.array().cast("array<long>")
+    none = F.array(*(F.lit(0).cast("long") for _ in range(runs)))
     small = members.filter(F.col("members") <= bucket_sets).select("node", F.col("component").alias("unit"), F.lit(-1).alias("run"), none.alias("buckets"))
     units = small
     large = members.filter(F.col("members") > bucket_sets).select("node")
