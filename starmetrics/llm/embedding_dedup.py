@@ -60,6 +60,7 @@ class HammingTables:
     projection: np.ndarray
     key_bits: int
     tables: int
+    most_differing: int
 
     @classmethod
     def learn(cls, unit: np.ndarray, count: int, cosine: float = MIN_COSINE, recall: float = RECALL) -> HammingTables:
@@ -71,7 +72,10 @@ class HammingTables:
         mean, rotations = unit.mean(0), []
         while sum(r.shape[1] for r in rotations) < tables * key_bits:
             rotations.append(learn_rotation(unit - mean, min(unit.shape[1], 128), len(rotations)))
-        return cls(mean, np.hstack(rotations)[:, : tables * key_bits], key_bits, tables)
+        # A pair at the threshold differs in more bits than this far less often than it fails to meet.
+        bits = tables * key_bits
+        most = math.floor(bits * differ + 4.5 * math.sqrt(bits * differ * (1 - differ)))
+        return cls(mean, np.hstack(rotations)[:, :bits], key_bits, tables, most)
 
     def keys(self, unit: np.ndarray) -> np.ndarray:
         """One key a table for each unit vector."""
@@ -146,9 +150,9 @@ def _candidates(entries: DataFrame, model: HammingTables, tasks: int) -> DataFra
             a, b = codes[i, table[i]], codes[j, table[i]]
             owned = (_meeting_key(a, b) == plain[i]) & (~mixed[i] | (block[i] != block[j]))
             i, j = i[owned], j[owned]
+            differing = np.bitwise_count(codes[i] ^ codes[j])
             # An earlier table in which the codes also meet has this pair already.
-            near = np.bitwise_count(codes[i] ^ codes[j]) <= 2
-            first = near.argmax(1) == table[i]
+            first = ((differing <= 2).argmax(1) == table[i]) & (differing.sum(1, dtype=np.int64) <= model.most_differing)
             found.append((i[first], j[first]))
         ids = rows["vec_id"].to_numpy()
         left, right = (np.concatenate([f[k] for f in found]) if found else np.zeros(0, int) for k in (0, 1))
