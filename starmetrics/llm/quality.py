@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 from starmetrics.llm.batches import own_column, read_table
 
 #: Labelled documents used for fitting, at most.
-LABELLED_ROWS = 10_000
+LABELLED_ROWS = 8_000
 #: Unlabelled documents that the two views label for each other, at most.
 POOL_ROWS = 3_000
 ROUNDS = 3
 #: Words in the text view, at most.
-WORDS = 400
+WORDS = 500
 #: Share of right answers on held-back labels that makes a view's answers worth sharing.
 SURE = 0.97
 #: Probability of being bad from which a document is rejected.
@@ -39,7 +39,9 @@ _BLANKED = bytes(b if chr(b).isalnum() or b >= 128 else 32 for b in range(256))
 
 
 def _words(data: bytes) -> set[bytes]:
-    return set(data.lower().translate(_BLANKED).split())
+    """The words of a text, and their first four and five bytes, which compounds share."""
+    words = set(data.lower().translate(_BLANKED).split())
+    return words | {b"4" + word[:4] for word in words} | {b"5" + word[:5] for word in words}
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -48,14 +50,16 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0, steps: int = 12) -> np.ndarray:
     """Coefficients (the last one is the intercept) of a ridge logistic regression, by Newton steps."""
-    x = np.hstack([x, np.ones((len(x), 1))])
+    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     beta = np.zeros(x.shape[1])
     penalty = np.full(x.shape[1], ridge)
     penalty[-1] = 1e-6
     for _ in range(steps):
         p = _sigmoid(x @ beta)
         slope = x.T @ (weight * (y - p)) - penalty * beta
-        curve = (x * (weight * np.maximum(p * (1 - p), 1e-6))[:, None]).T @ x + np.diag(penalty)
+        scale = np.sqrt(weight * np.maximum(p * (1 - p), 1e-6)).astype(x.dtype)
+        scaled = x * scale[:, None]
+        curve = (scaled.T @ scaled).astype(float) + np.diag(penalty)
         step = np.linalg.solve(curve, slope)
         beta += step
         if np.abs(step).max() < 1e-4:
@@ -78,7 +82,7 @@ class QualityModel:
     blend: np.ndarray = field(default_factory=lambda: np.zeros(3))
 
     def text_view(self, texts) -> np.ndarray:
-        out = np.zeros((len(texts), 256 + len(self.words)))
+        out = np.zeros((len(texts), 256 + len(self.words)), np.float32)
         for row, text in enumerate(texts):
             data = (text or "").encode()
             if data:
@@ -106,15 +110,13 @@ def telling_words(texts, bad: np.ndarray, limit: int = WORDS) -> dict[bytes, int
     seen = [Counter(), Counter()]
     for text, label in zip(texts, bad):
         seen[int(label)].update(_words((text or "").encode()))
-    n = np.array([(~bad).sum(), bad.sum()], float) + 1
-    scores = {}
+    share, scores = bad.mean(), {}
     for word in seen[0].keys() | seen[1].keys():
         a, b = seen[0][word], seen[1][word]
-        if a + b >= 5:
-            odds = math.log((b + 0.5) / (n[1] - b + 0.5)) - math.log((a + 0.5) / (n[0] - a + 0.5))
-            error = math.sqrt(1 / (a + 0.5) + 1 / (b + 0.5) + 1 / (n[0] - a + 0.5) + 1 / (n[1] - b + 0.5))
-            if abs(odds) / error >= 3:
-                scores[word] = abs(odds) / error
+        if a + b >= 5:  # log-likelihood ratio against the share of bad documents as a whole
+            score = a * math.log(max(a, 1) / (a + b) / (1 - share)) + b * math.log(max(b, 1) / (a + b) / share)
+            if score >= 6:
+                scores[word] = score
     best = sorted(scores, key=lambda w: (-scores[w], w))[:limit]
     return {word: i for i, word in enumerate(best)}
 
