@@ -107,9 +107,15 @@ class QualityModel:
 
 def telling_words(texts, bad: np.ndarray, limit: int = WORDS) -> dict[bytes, int]:
     """Words whose share of documents differs most surely between bad and good ones."""
+    # Most words come once or twice; a table of hashes tells which ones are worth counting by name.
+    table = np.zeros(1 << 22, np.int32)
+    places = lambda words: np.fromiter(map(hash, words), np.int64, len(words)) & (len(table) - 1)
+    for text in texts:
+        np.add.at(table, places(_words((text or "").encode())), 1)
     seen = [Counter(), Counter()]
     for text, label in zip(texts, bad):
-        seen[int(label)].update(_words((text or "").encode()))
+        words = list(_words((text or "").encode()))
+        seen[int(label)].update(words[i] for i in np.flatnonzero(table[places(words)] >= 5))
     share, scores = bad.mean(), {}
     for word in seen[0].keys() | seen[1].keys():
         a, b = seen[0][word], seen[1][word]
