@@ -205,8 +205,8 @@ def _exact_links(units: DataFrame, total_bytes: int, least: int, similarity: flo
             near = np.minimum(sizes[i], sizes[j]) >= similarity * np.maximum(sizes[i], sizes[j])
             i, j = i[near], j[near]
             if ways is not None:  # a pair belongs to the first run that brings it together
-                first = ((ways[i] == ways[j]) & (ways[i] != 0)).argmax(1)
-                i, j = (x[(run[i] < 0) | (first == run[i])] for x in (i, j))
+                met = (ways[i] == ways[j]) & (ways[i] != 0) & (np.arange(ways.shape[1]) < run[i][:, None])
+                i, j = (x[~met.any(1)] for x in (i, j))
             near = _look_similar(sketches, i, j, least)
             left.append(i[near])
             right.append(j[near])
@@ -247,6 +247,10 @@ def near_duplicate_texts(
     the smallest id). Words are lower-cased and split at blanks. Null, empty and
     blank texts have no shingles: they link with nothing and are kept. A null
     id never names a class unless all ids of the class are null.
+
+    In a candidate group of more than ``bucket_sets`` different texts, pairs are
+    compared only where a path brings them together. Longer paths part more
+    pairs, so there ``n_links`` can miss some links that the class still holds.
     """
     texts = texts_of(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
     rows = materialize(_sketches(texts, width).withColumn("row", F.monotonically_increasing_id()))
