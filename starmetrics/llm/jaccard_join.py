@@ -250,7 +250,8 @@ def near_duplicate_texts(
 
     In a candidate group of more than ``bucket_sets`` different texts, pairs are
     compared only where a path brings them together. Longer paths part more
-    pairs, so there ``n_links`` can miss some links that the class still holds.
+    pairs, so there links, and rarely the only link between two parts of a
+    class, can be missed more often than ``recall`` says.
     """
     texts = texts_of(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
     rows = materialize(_sketches(texts, width).withColumn("row", F.monotonically_increasing_id()))
