@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmetrics.operators.materialize import materialize
-from starmetrics.operators.joins import null_safe_join
-
 
 def distinct_with_null(c: str) -> Column:
     """Distinct values of ``c``, a NULL (if any) counting as one more value."""
@@ -17,33 +14,15 @@ def distinct_with_null(c: str) -> Column:
 
 
 def approx_distinct_per_group(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    rsd: float = 0.01,
-    exact_below: int = 1000,
-    out: str = "distinct_approx",
+    df: DataFrame, keys: Sequence[str], value: str, lg_entries: int = 14, out: str = "distinct_approx"
 ) -> DataFrame:
-    """HyperLogLog++ distinct counts, made exact for small groups.
-
-    The sketch pass is a single partial aggregation (fixed-size registers per
-    group, no shuffle of values). Groups whose estimate is under
-    ``exact_below`` are recounted exactly by a second pass restricted to those
-    groups with a semi join, so only their few rows are de-duplicated; large
-    groups keep the estimate (relative standard deviation ``rsd``). A NULL
-    value counts as one more value in both passes.
+    """Distinct counts from one theta sketch per group, in a single pass.
+
+    Sketches are built in every task and merged, so no values are shuffled. A
+    sketch keeps up to ``2 ** lg_entries`` hashes: counts below that are exact,
+    larger ones have a relative standard deviation of about
+    ``2 ** (-lg_entries / 2)``. A NULL value counts as one more value.
     """
-    est = materialize(
-        df.groupBy(*keys).agg(
-            (F.approx_count_distinct(value, rsd) + F.max(F.col(value).isNull().cast("int"))).alias("__est")
-        )
-    )
-    small = est.filter(F.col("__est") < exact_below).select(*keys)
-    exact = (
-        null_safe_join(df, small, list(keys), "left_semi")
-        .groupBy(*keys)
-        .agg(distinct_with_null(value).alias("__exact"))
-    )
-    return null_safe_join(est, exact, list(keys), "left").select(
-        *keys, F.coalesce(F.col("__exact"), F.col("__est")).cast("long").alias(out)
-    )
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg(value, lg_entries))
+    has_null = F.max(F.col(value).isNull().cast("int"))
+    return df.groupBy(*keys).agg((F.coalesce(sketch, F.lit(0)) + has_null).cast("long").alias(out))

@@ -225,10 +225,10 @@ def unique_customers(orders: DataFrame) -> DataFrame:
     )
 
 
-def approx_unique_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Sketch-based distinct customers per purchase month (exact when small)."""
+def approx_unique_customers(orders: DataFrame) -> DataFrame:
+    """Distinct customers per purchase month from one sketch a month."""
     o = orders.select("customer_id", month_index("purchased_at").alias("m"))
-    r = approx_distinct_per_group(o, ["m"], "customer_id", rsd=rsd, out="customers_approx")
+    r = approx_distinct_per_group(o, ["m"], "customer_id", out="customers_approx")
     return r.select(month_start_of_index("m").alias("month_start"), "customers_approx")
 
 

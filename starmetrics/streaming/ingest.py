@@ -23,8 +23,12 @@ from starmetrics.sources.workspace import shared_dir
 def movements_stream(
     spark: SparkSession, source_dir: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Raw movements arriving as Parquet files in ``source_dir``."""
-    r = spark.readStream.schema(MOVEMENTS)
+    """Raw movements arriving as Parquet files in ``source_dir``.
+
+    Files count as new however old they are: by default the source would skip,
+    without an error, those dated a week before the newest one.
+    """
+    r = spark.readStream.schema(MOVEMENTS).option("maxFileAge", "36500d")
     if file_glob:
         r = r.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -40,13 +44,15 @@ def start_ingest(
     file_glob: str | None = None,
     available_now: bool = True,
     processing_time: str = "1 minute",
+    max_files_per_trigger: int = 1000,
 ) -> StreamingQuery:
     """Start the append-only ingest query.
 
     ``available_now`` processes everything present and stops (for scheduled
-    runs); otherwise the query keeps polling every ``processing_time``.
+    runs); otherwise the query keeps polling every ``processing_time``. A
+    backlog is taken in batches of ``max_files_per_trigger`` files.
     """
-    clean = clean_movements(movements_stream(spark, source_dir, file_glob))
+    clean = clean_movements(movements_stream(spark, source_dir, file_glob, max_files_per_trigger))
     w = clean.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_path)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
     return w.start(sink_path)

@@ -79,6 +79,19 @@ def test_stream_ingest_is_exactly_once_across_restarts(spark):
     assert got.filter("year = 2022").count() == 1
 
 
+def test_stream_takes_files_with_an_old_date(spark):
+    base = shared_dir(spark, "t_stream_old")
+    landing, sink, ckpt = f"{base}/landing", f"{base}/sink", f"{base}/checkpoint"
+    movements(spark, [movement()]).write.mode("append").parquet(landing)
+    ingest.start_ingest(spark, landing, sink, ckpt).awaitTermination()
+    known = set(os.listdir(landing))
+    movements(spark, [movement(), movement()]).write.mode("append").parquet(landing)
+    for name in set(os.listdir(landing)) - known:
+        os.utime(f"{landing}/{name}", (time.time() - 30 * 86400,) * 2)
+    ingest.start_ingest(spark, landing, sink, ckpt).awaitTermination()
+    assert ingest.read_ingested(spark, sink).count() == 3
+
+
 def test_legacy_csv_decodes_windows_1252(spark):
     folder = shared_dir(spark, "t_legacy")
     os.makedirs(folder, exist_ok=True)
