@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from starmetrics.plans.indicators.star import (
     fact_rows,
     latest_observations,
 )
-from starmetrics.sources.sinks import merge_latest, new_load_id, write_table
+from starmetrics.sources.sinks import merge_latest, write_table
 from starmetrics.sources.tables import read_table
 from starmetrics.sources.workspace import shared_dir, shared_root
 
@@ -23,7 +24,8 @@ from starmetrics.sources.workspace import shared_dir, shared_root
 def merge_observations(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
     """Upsert a batch of observations into the current series at ``target``."""
     cols = ["entity", "code", "obs_date", "value", "loaded_at"]
-    return merge_latest(spark, batch.select(*cols), target, KEY, "loaded_at")
+    dated = batch.select(*cols, F.year("obs_date").alias("year"))
+    return merge_latest(spark, dated, target, KEY, "loaded_at", group="year").select(*cols)
 
 
 def write_fact(fact_with_dates: DataFrame, path: str) -> DataFrame:
@@ -65,7 +67,7 @@ def publish_table(
     entry, so earlier data stays on disk; a managed table of the same name
     is refused instead of dropped.
     """
-    folder = f"{location.rstrip('/')}/{table.split('.')[-1]}/{new_load_id()}"
+    folder = f"{location.rstrip('/')}/{table.split('.')[-1]}/{uuid.uuid4().hex}"
     write_table(df, folder, partition_by)
     if spark.catalog.tableExists(table):
         if spark.catalog.getTable(table).tableType != "EXTERNAL":

@@ -1,12 +1,11 @@
 """Loading the clean labour fact: full, per delivery, and from landing files.
 
 The raw movements arrive as monthly deliveries (``declared_period``). The
-incremental target is partitioned by delivery and by load: loading a
-delivery appends a new load of it, and readers keep only the latest load of
-each delivery. Deliveries can be loaded in any order, reloaded, or loaded
-again after a failed run (a failed job publishes no files), and the table
-always reads as each delivered row once. Nothing is deleted: superseded
-loads stay on disk until the storage owner removes them.
+incremental target is split by delivery: loading a delivery replaces all rows
+it loaded before, also when the new ones are none. Deliveries can be loaded in
+any order, reloaded, or loaded again after a stopped run, and the table always
+reads as each delivered row once. Nothing is deleted: superseded loads stay on
+disk until the storage owner removes them.
 """
 
 from __future__ import annotations
@@ -19,7 +18,8 @@ from pyspark.sql import functions as F
 from starmetrics.plans.labour.prepare import CLEAN_COLUMNS, clean_movements
 from starmetrics.sources.files import read_legacy_csv_columns
 from starmetrics.sources.schemas import MOVEMENTS
-from starmetrics.sources.sinks import append_loads, read_latest_loads, write_table
+from starmetrics.sources.sinks import write_table
+from starmetrics.sources.snapshots import read_current, replace_groups
 from starmetrics.sources.tables import read_table
 from starmetrics.sources.workspace import shared_dir
 
@@ -41,7 +41,7 @@ LANDING_HEADERS = {
 
 
 def read_movements_landing(
-    spark: SparkSession, path: str, delivery: str | None = None, headers: dict[str, str] = LANDING_HEADERS
+    spark: SparkSession, path: str, delivery: str, headers: dict[str, str] = LANDING_HEADERS
 ) -> DataFrame:
     """Raw movements from ``;``-separated Windows-1252 monthly landing files.
 
@@ -61,31 +61,28 @@ def read_movements_landing(
     return raw.select(*cols)
 
 
-def write_clean_movements(clean: DataFrame, path: str, files_per_partition: int | None = None) -> DataFrame:
-    """Store the clean fact partitioned by year and month; return it read back.
-
-    Monthly landings arrive clustered by month, so by default no shuffle is
-    added; ``files_per_partition`` bounds the files per month otherwise.
-    """
-    out = write_table(clean, path, partition_by=["year", "month"], files_per_partition=files_per_partition)
-    return out.select(*CLEAN_COLUMNS)
+def write_clean_movements(clean: DataFrame, path: str) -> DataFrame:
+    """Store the clean fact partitioned by year and month; return it read back."""
+    return write_table(clean, path, partition_by=["year", "month"]).select(*CLEAN_COLUMNS)
 
 
 def load_deliveries(raw: DataFrame, target: str, deliveries: Sequence[str] | None = None) -> None:
     """Clean and load the given deliveries (all in ``raw`` when None).
 
-    Each loaded delivery supersedes its earlier loads as a whole; other
-    deliveries are left as they are.
+    Each loaded delivery replaces its earlier loads as a whole, even if
+    cleaning leaves none of its rows; other deliveries are left as they are.
     """
-    r = raw if deliveries is None else raw.filter(F.col(DELIVERY).isin(*deliveries))
-    clean = clean_movements(r, keep=(DELIVERY,))
-    append_loads(clean, target, [DELIVERY])
+    if deliveries is None:
+        deliveries = [r[0] for r in raw.select(DELIVERY).distinct().collect()]
+    else:
+        raw = raw.filter(F.col(DELIVERY).isin(*deliveries))
+    replace_groups(clean_movements(raw, keep=(DELIVERY,)), target, DELIVERY, deliveries)
 
 
 def read_loaded_deliveries(spark: SparkSession, target: str) -> DataFrame:
     """The latest load of every delivery, with the delivery month as a string column."""
     like = clean_movements(spark.createDataFrame([], MOVEMENTS), keep=(DELIVERY,))
-    return read_latest_loads(spark, target, like, [DELIVERY])
+    return read_current(spark, target, like, DELIVERY)
 
 
 # Jobs over a data folder --------------------------------------------------

@@ -8,6 +8,7 @@ for free-text tables (reviews), not for the large facts.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-# Marker a quoted empty field is read as, to tell it apart from a missing one.
-EMPTY_MARK = "\u0000"
 
 # Windows-1252 characters of the bytes 0x80-0x9F, which ISO-8859-1 decodes as
 # C1 control characters; 0x81, 0x8D, 0x8F, 0x90 and 0x9D are unassigned and
@@ -60,13 +59,15 @@ def read_quoted_csv(
     Malformed rows fail the read instead of being dropped. Quoted empty
     fields come back as empty strings, missing fields as NULL.
     """
-    opts = _csv_options(multiLine=multiline, mode="FAILFAST", emptyValue=EMPTY_MARK)
+    # What a quoted empty field is read as, to tell it apart from a missing one; new each time, so no text equals it.
+    empty = uuid.uuid4().hex
+    opts = _csv_options(multiLine=multiline, mode="FAILFAST", emptyValue=empty)
     raw = spark.read.schema(schema).options(**opts).csv(path)
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, T.StringType):
-            c = F.when(c == F.lit(EMPTY_MARK), F.lit("")).otherwise(c)
+            c = F.when(c == F.lit(empty), F.lit("")).otherwise(c)
         cols.append(c.alias(f.name))
     return raw.select(*cols)
 

@@ -1,37 +1,21 @@
 """Writing tables without ever deleting data.
 
-Every writer adds files and never removes any: a fresh table goes to a new
-folder (the write fails if the folder already holds data), a keyed merge
-appends a new version of the table, and a load appends a new load of each
-delivery. Readers take the latest version or load, so replacing rows is a
-metadata choice, re-applying a step is harmless, and a failed write leaves
-the previous state readable (the commit protocol publishes files only when
-the job commits). Writers return the table read back from storage with the
-declared schema, so downstream steps start from the written files (a lineage
-cut) and a lost executor never recomputes the upstream plan. Removing
-superseded versions is left to the owner of the storage.
+A fresh table goes to a new folder (the write fails if the folder already
+holds data), and a keyed merge adds a load to a table with commit records
+(``snapshots``), so a failed write leaves the previous state readable.
+Writers return the table read back from storage with the declared schema, so
+downstream steps start from the written files (a lineage cut) and a lost
+executor never recomputes the upstream plan.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from starmetrics.operators.materialize import materialize
-
-VERSION = "version"
-LOAD = "load"
-
-
-def _with_field(like: DataFrame, name: str, data_type: T.DataType) -> T.StructType:
-    """A new schema: the columns of ``like`` plus ``name`` (``like`` is untouched)."""
-    return T.StructType([*like.schema.fields, T.StructField(name, data_type, True)])
+from starmetrics.sources.snapshots import commit_load, latest_snapshot, read_snapshot, write_load
 
 
 def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -39,61 +23,21 @@ def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
-def write_table(
-    df: DataFrame,
-    path: str,
-    partition_by: Sequence[str] = (),
-    files_per_partition: int | None = None,
-) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a new table at ``path`` (optionally partitioned).
 
     The write fails if ``path`` already holds data; nothing is overwritten.
-    By default every task writes one file per partition value it holds, with
-    no shuffle; that suits input already clustered by the partition columns.
-    ``files_per_partition`` bounds the file count for unclustered input: rows
-    are hash-distributed on the partition columns plus a spreading hash of
-    the whole row taking that many values, so each partition value is written
-    by at most that many tasks (one shuffle, and a large partition is still
-    spread over several writers).
+    A partitioned table is rebalanced on its partition columns first: small
+    partitions get one file each, large ones are spread over several writers,
+    and the number of files does not grow with the number of tasks.
     """
-    if partition_by and files_per_partition:
-        spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-        df = df.repartition(*[F.col(c) for c in partition_by], spread)
-    w = df.write.mode("errorifexists")
+    w = df.write
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        w = df.hint("rebalance", *[F.col(c) for c in partition_by]).write.partitionBy(*partition_by)
+    w.mode("errorifexists").parquet(path)
     return read_back(df.sparkSession, path, df)
 
 
-def new_load_id() -> str:
-    """An identifier that sorts after every earlier one (time, then a random tie-break)."""
-    return f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
-
-
-def append_loads(df: DataFrame, path: str, group_by: Sequence[str]) -> str:
-    """Append ``df`` as a new load of each of its ``group_by`` values; return the load id.
-
-    Files go to ``<path>/<group>=<value>/load=<id>/``; earlier loads stay on
-    disk and are superseded, per group, by ``read_latest_loads``.
-    """
-    load_id = new_load_id()
-    df.withColumn(LOAD, F.lit(load_id)).write.mode("append").partitionBy(*group_by, LOAD).parquet(path)
-    return load_id
-
-
-def read_latest_loads(spark: SparkSession, path: str, like: DataFrame, group_by: Sequence[str]) -> DataFrame:
-    """The rows of the latest load of every group value under ``path``.
-
-    The latest load id per group is a small aggregate over partition values;
-    the rows are then kept with a semi join on (group, load).
-    """
-    schema = _with_field(like, LOAD, T.StringType())
-    rows = spark.read.schema(schema).parquet(path)
-    latest = rows.groupBy(*group_by).agg(F.max(LOAD).alias(LOAD))
-    return rows.join(latest, [*group_by, LOAD], "left_semi").select(*like.columns)
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """One row per key: the row with the greatest ``order_col``.
 
@@ -107,41 +51,26 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
     )
 
 
-def read_current(spark: SparkSession, path: str, like: DataFrame) -> DataFrame | None:
-    """The latest version of a merged table at ``path``; None if it has none yet."""
-    schema = _with_field(like, VERSION, T.LongType())
-    try:
-        versions = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-    top = versions.agg(F.max(VERSION).alias(VERSION))
-    return versions.join(F.broadcast(top), VERSION, "left_semi").select(*like.columns)
-
-
 def merge_latest(
     spark: SparkSession,
     batch: DataFrame,
     path: str,
     keys: Sequence[str],
     order_col: str,
+    group: str,
 ) -> DataFrame:
-    """Upsert ``batch`` into the keyed, versioned Parquet table at ``path``.
+    """Upsert ``batch`` into the keyed Parquet table at ``path``; return the table.
 
     New keys are inserted; an existing key is replaced only by a row with a
     greater ``order_col``, so an older load never overwrites a newer one and
-    re-applying a batch changes nothing. The merged state is appended as the
-    next ``version`` partition (checkpointed first, so its lineage does not
-    reach back into the versions it was computed from); older versions stay.
+    re-applying a batch changes nothing. ``group`` is a column that the keys
+    determine and that takes few values (such as a year): only the groups in
+    the batch are read and written again. A merge that started from a state
+    which another one has replaced since fails with ``CommitConflict``.
     """
-    current = read_current(spark, path, batch)
-    if current is None:
-        merged, version = latest_per_key(batch, keys, order_col), 1
-    else:
-        versions = spark.read.schema(_with_field(batch, VERSION, T.LongType())).parquet(path)
-        top = versions.agg(F.max(VERSION)).first()[0]
-        merged = materialize(latest_per_key(current.unionByName(batch), keys, order_col))
-        version = int(top) + 1
-    merged.withColumn(VERSION, F.lit(version).cast("long")).write.mode("append").partitionBy(VERSION).parquet(path)
-    out = read_current(spark, path, batch)
-    return out if out is not None else merged
-
+    base = latest_snapshot(spark, path)
+    touched = [r[0] for r in batch.select(group).distinct().collect()]
+    current = read_snapshot(spark, path, batch, group, base, only=touched)
+    load = write_load(latest_per_key(current.unionByName(batch), keys, order_col), path, group)
+    merged = commit_load(spark, path, batch, group, load, touched, base)
+    return read_snapshot(spark, path, batch, group, merged)

@@ -1,0 +1,142 @@
+"""Tables whose groups are replaced as a whole, with a record of each commit.
+
+A table folder holds ``data/load=<id>/<group>=<value>/`` and
+``commits/<number>``. A load first writes its data files and then one small
+commit record that names, for every group of the table, the load that holds
+its rows. Readers open the newest record and only the folders it names, so
+
+- a load that stops before its commit, or halfway through writing, is never seen;
+- a reload that leaves no rows empties its groups, as it is recorded too;
+- of two writers that start from the same commit, the second one fails;
+- superseded loads cost readers nothing. They stay until the storage owner
+  removes them.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import reduce
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+LOAD = "load"
+
+
+class CommitConflict(RuntimeError):
+    """Another writer has committed since this one read the table's state."""
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """State after commit ``number``: the load and row count of each group value."""
+
+    number: int = 0
+    groups: dict[object, tuple[str, int]] = field(default_factory=dict)
+
+
+def _file_system(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> Snapshot:
+    """The newest commit of the table at ``path``; number 0 if it has none."""
+    files, folder = _file_system(spark, f"{path}/commits")
+    if not files.exists(folder):
+        return Snapshot()
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    numbers = [int(n) for n in names if n.isdigit()]
+    if not numbers:
+        return Snapshot()
+    record = spark.read.text(f"{path}/commits/{max(numbers):012d}", wholetext=True).first()[0]
+    return Snapshot(max(numbers), {value: (load, rows) for value, load, rows in json.loads(record)})
+
+
+def write_load(df: DataFrame, path: str, group: str) -> str:
+    """Write ``df`` below ``path``, split by ``group``, without committing it; return the load's id.
+
+    Rows are rebalanced on the group first, so that a group's files grow with
+    its size and not with the number of tasks.
+    """
+    load = uuid.uuid4().hex
+    df.hint("rebalance", F.col(group)).write.partitionBy(group).parquet(f"{path}/data/{LOAD}={load}")
+    return load
+
+
+def commit_load(
+    spark: SparkSession, path: str, like: DataFrame, group: str, load: str, replaced: Sequence, base: Snapshot
+) -> Snapshot:
+    """Make ``load`` the content of the ``replaced`` group values, on top of ``base``.
+
+    Replaced values without rows in the load become empty. Raises
+    ``CommitConflict`` if ``base`` is no longer the newest commit.
+    """
+    written = spark.read.schema(like.schema).parquet(f"{path}/data/{LOAD}={load}").groupBy(group).count()
+    rows = {r[0]: r[1] for r in written.collect()}
+    groups = base.groups | {value: (load, rows.get(value, 0)) for value in {*replaced, *rows}}
+    snapshot = Snapshot(base.number + 1, groups)
+    _publish(spark, f"{path}/commits", snapshot)
+    return snapshot
+
+
+def _publish(spark: SparkSession, folder: str, snapshot: Snapshot) -> None:
+    """Write the record under a name of its own, then rename it, which fails if the number is taken."""
+    fs = spark._jvm.org.apache.hadoop.fs
+    record = json.dumps([[value, load, rows] for value, (load, rows) in snapshot.groups.items()])
+    files, draft = _file_system(spark, f"{folder}/draft-{uuid.uuid4().hex}")
+    stream = files.create(draft, False)
+    stream.write(record.encode())
+    stream.close()
+    source, target = (files.makeQualified(p) for p in (draft, fs.Path(f"{folder}/{snapshot.number:012d}")))
+    context = fs.FileContext.getFileContext(source.toUri(), spark._jsc.hadoopConfiguration())
+    no_overwrite = spark.sparkContext._gateway.new_array(getattr(fs, "Options$Rename"), 0)
+    try:
+        context.rename(source, target, no_overwrite)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+            raise CommitConflict(f"commit {snapshot.number} of {folder} exists already") from error
+        raise
+
+
+def read_snapshot(
+    spark: SparkSession, path: str, like: DataFrame, group: str, snapshot: Snapshot, only: Sequence | None = None
+) -> DataFrame:
+    """The rows of ``snapshot`` with the columns of ``like``, of the group values ``only`` if given.
+
+    Superseded loads are not listed, and superseded groups of a load that is
+    still in use are pruned as partitions.
+    """
+    values: dict[str, list] = {}
+    for value, (load, rows) in snapshot.groups.items():
+        if rows and (only is None or value in only):
+            values.setdefault(load, []).append(value)
+    if not values:
+        return spark.createDataFrame([], like.schema)
+    schema = T.StructType([*like.schema.fields, T.StructField(LOAD, T.StringType())])
+    folders = [f"{path}/data/{LOAD}={load}" for load in values]
+    stored = spark.read.schema(schema).option("basePath", f"{path}/data").parquet(*folders)
+    current = [(F.col(LOAD) == load) & _is_any(F.col(group), wanted) for load, wanted in values.items()]
+    return stored.filter(reduce(lambda a, b: a | b, current)).select(*like.columns)
+
+
+def _is_any(column, values: Sequence):
+    known = column.isin([v for v in values if v is not None])
+    return (column.isNull() | known) if None in values else known
+
+
+def replace_groups(df: DataFrame, path: str, group: str, replaced: Sequence) -> Snapshot:
+    """Load ``df`` as the whole content of the ``replaced`` values of ``group``."""
+    spark = df.sparkSession
+    load = write_load(df, path, group)
+    return commit_load(spark, path, df, group, load, replaced, latest_snapshot(spark, path))
+
+
+def read_current(spark: SparkSession, path: str, like: DataFrame, group: str) -> DataFrame:
+    """The rows of the newest commit at ``path``; none if there is no commit yet."""
+    return read_snapshot(spark, path, like, group, latest_snapshot(spark, path))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import time
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmetrics.plans.commerce.loads import load_reviews
@@ -16,8 +18,15 @@ from starmetrics.plans.labour import loads as labour_loads
 from starmetrics.plans.labour.prepare import clean_movements
 from starmetrics.sources.files import read_legacy_csv, write_quoted_csv
 from starmetrics.sources.jdbc import read_relational
-from starmetrics.sources.sinks import read_current
 from starmetrics.sources.schemas import MOVEMENTS
+from starmetrics.sources.snapshots import (
+    CommitConflict,
+    commit_load,
+    latest_snapshot,
+    read_current,
+    replace_groups,
+    write_load,
+)
 from starmetrics.sources.tables import read_table
 from starmetrics.sources.workspace import shared_dir
 from starmetrics.streaming import ingest
@@ -37,13 +46,64 @@ def test_merge_is_order_and_batch_independent(spark):
     merge_observations(spark, b2, forward)
     merge_observations(spark, b1, forward)
     merge_observations(spark, b2, backward)
-    merge_observations(spark, b1, backward)
-    a = read_current(spark, forward, b1)
-    assert _same(a, read_current(spark, backward, b1))
+    b = merge_observations(spark, b1, backward)
+    a = merge_observations(spark, b2, forward)
+    assert _same(a, b)
     assert _same(a, latest_observations(b1.unionByName(b2)))
     assert a.filter("code = 'IPCA' AND entity = 'E'").first()["value"] == Decimal("0.6000")
-    # Every merge appended a version; none was removed.
-    assert spark.read.parquet(forward).select("version").distinct().count() == 3
+    # Every merge added a load; none was removed.
+    assert latest_snapshot(spark, forward).number == len(os.listdir(f"{forward}/data")) == 4
+
+
+def test_merge_leaves_other_years_in_place(spark):
+    early, late = dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)
+    target = shared_dir(spark, "t_merge_years")
+    merge_observations(spark, obs(spark, [("E", "IPCA", f"{y}-01-01", 0.4, early) for y in (2022, 2023, 2024)]), target)
+    before = latest_snapshot(spark, target).groups
+    got = merge_observations(spark, obs(spark, [("E", "IPCA", "2023-01-01", 0.7, late)]), target)
+    after = latest_snapshot(spark, target).groups
+    assert {year for year in before if before[year] != after[year]} == {2023}
+    assert sorted(float(r["value"]) for r in got.collect()) == [0.4, 0.4, 0.7]
+
+
+def test_reload_without_valid_rows_empties_its_delivery(spark):
+    target = shared_dir(spark, "t_empty_reload")
+    first = [movement(declared_period="202401"), movement(declared_period="202402")]
+    labour_loads.load_deliveries(movements(spark, first), target)
+    invalid = movements(spark, [movement(declared_period="202401", movement_type=None)])
+    assert clean_movements(invalid).count() == 0
+    labour_loads.load_deliveries(invalid, target)
+    got = labour_loads.read_loaded_deliveries(spark, target)
+    assert [r["declared_period"] for r in got.collect()] == ["202402"]
+    labour_loads.load_deliveries(movements(spark, first[1:]).limit(0), target, ["202402"])
+    assert labour_loads.read_loaded_deliveries(spark, target).count() == 0
+
+
+def test_uncommitted_loads_are_not_read(spark):
+    target = shared_dir(spark, "t_uncommitted")
+    old, new = (spark.createDataFrame([(v, "a"), (v, None)], "x int, g string") for v in (1, 2))
+    write_load(old, target, "g")
+    assert read_current(spark, target, old, "g").count() == 0
+    replace_groups(old, target, "g", ["a", None])
+    # A load that stopped halfway: one of its two groups is on disk, without a commit.
+    write_load(new.filter("g = 'a'"), target, "g")
+    assert _same(read_current(spark, target, old, "g"), old)
+    replace_groups(new.filter("g IS NULL"), target, "g", [None])
+    got = read_current(spark, target, old, "g")
+    assert {(r["x"], r["g"]) for r in got.collect()} == {(1, "a"), (2, None)}
+    loads = {load for load, _ in latest_snapshot(spark, target).groups.values()}
+    assert {f.split("load=")[1].split("/")[0] for f in got.inputFiles()} <= loads
+
+
+def test_second_writer_from_the_same_state_fails(spark):
+    target = shared_dir(spark, "t_two_writers")
+    df = spark.createDataFrame([(1, "a")], "x int, g string")
+    base = latest_snapshot(spark, target)
+    loads = [write_load(df, target, "g") for _ in range(2)]
+    commit_load(spark, target, df, "g", loads[0], ["a"], base)
+    with pytest.raises(CommitConflict):
+        commit_load(spark, target, df, "g", loads[1], ["a"], base)
+    assert _same(read_current(spark, target, df, "g"), df)
 
 
 def test_incremental_load_replaces_only_reloaded_deliveries(spark):
@@ -134,6 +194,7 @@ def test_review_landing_keeps_text_byte_for_byte(spark, odd_dir):
         review("x2", "o2", None, comment="", title=None),
         review("x3", "o3", 1, comment="\n", title=" "),
         review("x4", "o4", 2, comment="emoji 😡 ação", title="NULL"),
+        review("x5", "o5", 3, comment="\0", title="\0\0"),
     ])
     src = read_table(spark, odd_dir, "shop_reviews").unionByName(extra)
     landing = shared_dir(spark, "t_reviews_landing")
@@ -170,14 +231,12 @@ def test_stream_source_handles_file_and_folder_tables(spark, sf001):
     assert got.count() == clean_movements(read_table(spark, sf001, "movements")).count()
 
 
-def test_partitioned_write_can_bound_files_per_partition(spark, sf001):
-    import glob
-
+def test_partitioned_write_bounds_files_of_unclustered_input(spark, sf001):
     from starmetrics.plans.labour.prepare import clean_movements_from
 
     clean = clean_movements_from(spark, sf001).repartition(12)
     path = shared_dir(spark, "t_bounded_files")
-    got = labour_loads.write_clean_movements(clean, path, files_per_partition=2)
+    got = labour_loads.write_clean_movements(clean, path)
     assert _same(got, clean_movements_from(spark, sf001))
     folders = glob.glob(f"{path}/year=*/month=*")
     assert folders
@@ -185,8 +244,6 @@ def test_partitioned_write_can_bound_files_per_partition(spark, sf001):
 
 
 def test_writers_never_replace_existing_data(spark):
-    import pytest
-
     from starmetrics.plans.indicators.publish import publish_table
     from starmetrics.sources.sinks import write_table
 
