@@ -12,7 +12,7 @@ Layout:
   rule chains, pt-BR captions).
 - ``operators``: generic DataFrame operators (month spines and time windows,
   ranks and shares, exact and approximate percentiles, grouping-set
-  breakdowns, latest-row merges, size-checked lookups).
+  breakdowns, latest-row merges).
 - ``sources``: declared schemas, readers (Parquet, CSV, JDBC) and sinks
   (partitioned tables, published stars, incremental loads).
 - ``plans``: the domain jobs, each a ``DataFrame -> DataFrame`` function plus a

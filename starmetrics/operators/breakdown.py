@@ -1,8 +1,7 @@
 """Several groupings of one measure in a single result (grouping sets).
 
-Spark evaluates all levels from one scan with an ``Expand``, and the partial
-aggregation runs before the shuffle, so the extra levels cost rows of the
-aggregate, not extra passes over the fact.
+Spark evaluates all levels in one pass, copying every input row once per
+level. Callers therefore pass sums at the finest level, not the fact itself.
 """
 
 from __future__ import annotations

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from starmetrics.functions.dates import whole_days_trunc
 from starmetrics.functions.nulls import blank_add
 from starmetrics.functions.rules import band_lower_bounds, first_substring_match
-from starmetrics.operators.lookup import bounded_broadcast
 from starmetrics.operators.shaping import drop_missing_keys
 from starmetrics.sources.tables import read_table
 
@@ -104,7 +103,7 @@ def product_dim(products: DataFrame, names: DataFrame) -> DataFrame:
     A left join to the translation: a raw category listed twice yields two
     rows per product, as a lookup join does.
     """
-    t = bounded_broadcast(names.select("category_raw", "category_en"))
+    t = names.select("category_raw", "category_en")
     p = products.select("product_id", "category_raw", "weight_g", "length_cm")
     j = p.join(t, p["category_raw"] == t["category_raw"], "left").select(
         p["product_id"], p["category_raw"], t["category_en"], p["weight_g"], p["length_cm"]
@@ -125,7 +124,6 @@ def product_categories(products: DataFrame, names: DataFrame) -> DataFrame:
     Used where a line must not be repeated by the lookup.
     """
     t = names.groupBy("category_raw").agg(F.min("category_en").alias("category_en"))
-    t = bounded_broadcast(t)
     p = products.select("product_id", "category_raw")
     j = p.join(t, p["category_raw"] == t["category_raw"], "left").select(
         p["product_id"], t["category_en"]

@@ -32,9 +32,10 @@ def revenue_per_order(lines: DataFrame) -> DataFrame:
     )
 
 
-def orders_with_revenue(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every order with its month index, delivered flag and line revenue."""
+def orders_with_revenue(orders: DataFrame, lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Every order with its month index, delivered flag, line revenue and the columns ``keys``."""
     o = orders.select(
+        *keys,
         "order_id",
         "purchased_at",
         is_delivered().alias("delivered"),
@@ -79,32 +80,43 @@ def sales_measures(
     )
 
 
-def monthly_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def monthly_sales(orders: DataFrame, lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Delivered revenue, orders, ticket, growth and year-to-date per month.
 
-    The spine covers every month from the first to the last purchase of any
-    status; months without delivered sales have NULL measures.
+    ``keys`` names columns of ``orders`` to give each of their values a series
+    of its own. The spine covers every month from the first to the last
+    purchase of any status; months without delivered sales have NULL measures.
     """
-    per_order = orders_with_revenue(orders, lines)
+    per_order = orders_with_revenue(orders, lines, keys)
     d = F.col("delivered")
-    monthly = per_order.groupBy("m").agg(
+    monthly = per_order.groupBy(*keys, "m").agg(
         F.sum(F.when(d, F.col("revenue"))).cast(MONEY).alias("revenue"),
         F.nullif(F.count_distinct(F.when(d, F.col("order_id"))), F.lit(0)).alias("orders"),
     )
-    s = on_spine(monthly, [])
+    s = on_spine(monthly, keys)
     s = s.withColumn("year", F.floor(F.col("m") / 12))
     return s.select(
+        *keys,
         month_start_of_index("m").alias("month_start"),
         "revenue",
         "orders",
         F.try_divide(F.col("revenue").cast("double"), F.col("orders").cast("double")).alias("avg_ticket"),
-        growth("revenue", prev("revenue", [], 1)).alias("revenue_mom_pct"),
-        growth("revenue", prev("revenue", [], 12)).alias("revenue_yoy_pct"),
-        growth("orders", prev("orders", [], 1)).alias("orders_mom_pct"),
-        year_to_date(F.sum("revenue"), [], "year").cast(MONEY).alias("revenue_ytd"),
+        growth("revenue", prev("revenue", keys, 1)).alias("revenue_mom_pct"),
+        growth("revenue", prev("revenue", keys, 12)).alias("revenue_yoy_pct"),
+        growth("orders", prev("orders", keys, 1)).alias("orders_mom_pct"),
+        year_to_date(F.sum("revenue"), keys, "year").cast(MONEY).alias("revenue_ytd"),
     )
 
 
+def state_monthly_sales(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """``monthly_sales`` of each customer state; orders of unknown customers have a NULL state.
+
+    A customer listed more than once counts for the first state by name.
+    """
+    states = customers.groupBy("customer_id").agg(F.min("state").alias("state"))
+    return monthly_sales(orders.join(states, "customer_id", "left"), lines, ["state"])
+
+
 def revenue_ma3(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Three-month moving averages of revenue, per day of sales and per month.
 
@@ -137,12 +149,18 @@ def delivered_sales(
     names: DataFrame,
     customers: DataFrame | None = None,
 ) -> DataFrame:
-    """Lines of delivered orders with month, line revenue, category (and state)."""
+    """Revenue of delivered lines per month and product (and state), with the product's category.
+
+    The lines are summed before the products are joined, so that join moves
+    one row per product and month, however often a product is sold.
+    """
     o = orders.filter(is_delivered()).select("order_id", "customer_id", month_index("purchased_at").alias("m"))
     if customers is not None:
         o = o.join(customers.select("customer_id", "state"), "customer_id", "left")
     j = lines.select("order_id", "product_id", line_revenue(lines).alias("line_revenue")).join(o, "order_id", "inner")
-    return j.join(product_categories(products, names), "product_id", "left")
+    keys = ["m", "product_id"] if customers is None else ["m", "product_id", "state"]
+    sums = j.groupBy(*keys).agg(F.sum("line_revenue").alias("line_revenue"))
+    return sums.join(product_categories(products, names), "product_id", "left")
 
 
 def category_month_revenue(orders, lines, products, names) -> DataFrame:
@@ -204,8 +222,9 @@ def top_categories(orders, lines, products, names, k: int = 10) -> DataFrame:
 def revenue_breakdown(orders, lines, customers, products, names) -> DataFrame:
     """Delivered revenue by state and category, by each alone and in total."""
     s = delivered_sales(orders, lines, products, names, customers)
+    finest = s.groupBy("state", "category_en").agg(F.sum("line_revenue").alias("line_revenue"))
     out = grouping_sets_breakdown(
-        s,
+        finest,
         [
             ("state_category", ["state", "category_en"]),
             ("state", ["state"]),
@@ -293,6 +312,11 @@ def monthly_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_sales(*_shop(spark, data_dir, "shop_orders", "order_lines"))
 
 
+def state_monthly_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``state_monthly_sales`` over the raw tables of ``data_dir``."""
+    return state_monthly_sales(*_shop(spark, data_dir, "shop_orders", "order_lines", "shoppers"))
+
+
 def revenue_ma3_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ``revenue_ma3`` over the raw tables of ``data_dir``."""
     return revenue_ma3(*_shop(spark, data_dir, "shop_orders", "order_lines"))

@@ -8,6 +8,8 @@ over the month index partitioned by entity.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from starmetrics.plans.indicators.star import latest_observations
 from starmetrics.sources.tables import read_table
 
 INFLATION, POLICY_RATE = "IPCA", "SELIC"
+PRICE_INDEXES = ("IPCA", "IGPM")
 UNEMPLOYMENT, GDP_GROWTH = "DESEMPREGO", "PIB_VARIACAO"
 E = ["entity"]
 
@@ -98,6 +101,25 @@ def inflation_12m(merged: DataFrame) -> DataFrame:
     )
 
 
+def price_index_inflation(merged: DataFrame, codes: Sequence[str] = PRICE_INDEXES) -> DataFrame:
+    """Each price index per entity and month: its rate, compounded over the year so far and over 12 months.
+
+    All series cover the months from the first to the last value of any of
+    the ``codes``; missing months are skipped when compounding.
+    """
+    keys = ["code", "entity"]
+    s = merged.filter(F.col("code").isin(*codes)).select(*keys, month_index("obs_date").alias("m"), "value")
+    s = on_spine(s, keys).withColumn("year", F.floor(F.col("m") / 12))
+    factor = growth_factor(F.col("value"))
+    return s.select(
+        *keys,
+        month_start_of_index("m").alias("month_start"),
+        F.col("value").alias("rate"),
+        factor_to_pct(year_to_date(factor, keys, "year")).alias("rate_ytd"),
+        factor_to_pct(trailing(factor, keys, 12)).alias("rate_12m"),
+    )
+
+
 def inflation_moving_averages(merged: DataFrame) -> DataFrame:
     """Three- and twelve-month means of the monthly inflation values present."""
     s = inflation_on_spine(merged)
@@ -272,6 +294,7 @@ def _job(fn, post=None):
 
 inflation_changes_job = _job(inflation_changes)
 inflation_ytd_job = _job(inflation_ytd)
+price_index_inflation_job = _job(price_index_inflation)
 inflation_12m_job = _job(inflation_12m, drop_m)
 inflation_moving_averages_job = _job(
     inflation_moving_averages, lambda d: d.select("entity", "month_start", "ipca_ma3", "ipca_ma12")

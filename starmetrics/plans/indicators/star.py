@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from starmetrics.functions.captions import PT_MONTH_ABBR
 from starmetrics.functions.dates import month_index
-from starmetrics.operators.lookup import bounded_broadcast
 from starmetrics.sources.tables import read_table
 
 KEY = ["entity", "code", "obs_date"]
@@ -79,7 +78,7 @@ def date_key(d: Column) -> Column:
 
 def fact_rows(merged: DataFrame, catalog: DataFrame) -> DataFrame:
     """Fact rows with their code, date and periodicity still attached."""
-    cat = bounded_broadcast(catalog.select("indicator_key", "code", "periodicity"))
+    cat = catalog.select("indicator_key", "code", "periodicity")
     f = merged.join(cat, "code", "inner").withColumn("m", month_index("obs_date"))
     w = Window.partitionBy("entity", "code").orderBy("m")
     prev = None
@@ -127,18 +126,14 @@ def traffic_light(code: Column, value: Column) -> Column:
 
 def indicator_view(fact: DataFrame, calendar: DataFrame, catalog: DataFrame) -> DataFrame:
     """The fact joined to calendar and catalog attributes, with a traffic light."""
-    cal = bounded_broadcast(
-        calendar.select("date_key", "date", "year", "month", "month_name", "quarter", "year_month", "year_quarter")
-    )
-    cat = bounded_broadcast(
-        catalog.select(
-            "indicator_key",
-            F.col("code").alias("indicator"),
-            F.col("name").alias("indicator_name"),
-            "category",
-            "unit",
-            "source",
-        )
+    cal = calendar.select("date_key", "date", "year", "month", "month_name", "quarter", "year_month", "year_quarter")
+    cat = catalog.select(
+        "indicator_key",
+        F.col("code").alias("indicator"),
+        F.col("name").alias("indicator_name"),
+        "category",
+        "unit",
+        "source",
     )
     j = fact.join(cal, "date_key", "inner").join(cat, "indicator_key", "inner")
     return j.select(
@@ -175,9 +170,7 @@ def fact_slice(
     """
     days = calendar.filter(F.col("year").between(*years)).select("date_key")
     inds = catalog.filter(F.col("category") == category).select("indicator_key")
-    kept = fact.join(bounded_broadcast(days), "date_key", "left_semi").join(
-        bounded_broadcast(inds), "indicator_key", "left_semi"
-    )
+    kept = fact.join(days, "date_key", "left_semi").join(inds, "indicator_key", "left_semi")
     return kept.select(*fact.columns)
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmetrics.functions.rules import band_upper_bounds, first_substring_match
-from starmetrics.operators.lookup import bounded_broadcast
 from starmetrics.operators.shaping import drop_missing_keys, parse_number
 from starmetrics.sources.tables import read_table
 
@@ -122,7 +121,7 @@ def clean_movements(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def movements_star(clean: DataFrame, sectors: DataFrame) -> DataFrame:
     """Clean movements with sector name, macro sector and calendar labels."""
-    s = bounded_broadcast(sectors.select("sector", "sector_name", "macro_sector"))
+    s = sectors.select("sector", "sector_name", "macro_sector")
     j = clean.join(s, clean["sector"] == s["sector"], "left").select(clean["*"], s["sector_name"], s["macro_sector"])
     pd = F.col("period_date")
     return j.select(

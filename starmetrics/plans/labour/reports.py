@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from starmetrics.functions.nulls import count_or_null
 from starmetrics.operators.breakdown import grouping_sets_breakdown
-from starmetrics.operators.lookup import bounded_broadcast
 from starmetrics.operators.percentiles import exact_percentiles
 from starmetrics.operators.ranking import top_k
 from starmetrics.plans.labour.prepare import HIRE, SEPARATION, clean_movements_from
@@ -37,7 +36,7 @@ def top_sectors(clean: DataFrame, sectors: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` sectors with the highest net jobs, with their names."""
     net = clean.filter(F.col("sector").isNotNull()).groupBy("sector").agg(net_count())
     t = top_k(net, k, [F.col("net_jobs").desc(), F.col("sector").asc()])
-    names = bounded_broadcast(sectors.select("sector", "sector_name"))
+    names = sectors.select("sector", "sector_name")
     j = t.join(names, "sector", "left")
     return j.select(F.col("position").cast("int"), "sector", "sector_name", "net_jobs").orderBy("position")
 
@@ -51,10 +50,11 @@ def top_cities(clean: DataFrame, k: int = 10) -> DataFrame:
 
 def net_jobs_breakdown(clean: DataFrame) -> DataFrame:
     """Net jobs by sector, by state, by education group and in total, in one result."""
+    finest = clean.groupBy("sector", "state", "education_group").agg(net_count())
     out = grouping_sets_breakdown(
-        clean,
+        finest,
         [("sector", ["sector"]), ("state", ["state"]), ("education", ["education_group"]), ("total", [])],
-        [net_count()],
+        [F.sum("net_jobs").alias("net_jobs")],
     )
     return out.select("level", "sector", "state", "education_group", "net_jobs")
 
@@ -77,7 +77,7 @@ def sector_hires_vs_salary(clean: DataFrame, sectors: DataFrame) -> DataFrame:
     agg = clean.groupBy("sector").agg(
         count_or_null(_type() == HIRE).alias("hires"), F.avg(_positive_salary()).cast("double").alias("mean_salary")
     )
-    names = bounded_broadcast(sectors.select("sector", "sector_name"))
+    names = sectors.select("sector", "sector_name")
     j = agg.join(names, agg["sector"] == names["sector"], "left")
     return j.select(agg["sector"], names["sector_name"], agg["hires"], agg["mean_salary"])
 

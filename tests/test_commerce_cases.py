@@ -187,3 +187,35 @@ def test_nps_rounds_exact_halves_up(spark):
     scores = [5, 1] * 150 + [5] + [3] * 99
     r = reviews(spark, [review(str(i), str(i), s) for i, s in enumerate(scores)])
     assert rv.review_metrics(r).first()["nps"] == 0.3
+
+
+def test_monthly_sales_of_each_state(spark):
+    o = orders(spark, [
+        order("a", T(2023, 12, 3), customer="sp"), order("b", T(2024, 1, 4), customer="sp"),
+        order("c", T(2024, 1, 5), customer="rj"), order("d", T(2024, 1, 6), customer="unknown"),
+        order("e", T(2024, 1, 7), customer="rj", status="canceled"),
+    ])
+    li = lines(spark, [line("a", 10), line("b", 30), line("c", 5), line("c", 7, item_no=2), line("d", 1), line("e", 99)])
+    people = rows_of(spark, schemas.SHOPPERS, [
+        {"customer_id": "sp", "state": "SP"}, {"customer_id": "rj", "state": "RJ"}, {"customer_id": "rj", "state": "RJ"}])
+    got = {(r["state"], r["month_start"].month): r for r in sales.state_monthly_sales(o, li, people).collect()}
+    assert len(got) == 6
+    assert float(got["SP", 1]["revenue"]) == 30 and got["SP", 1]["revenue_mom_pct"] == 2.0
+    assert float(got["SP", 1]["revenue_ytd"]) == 30
+    assert (float(got["RJ", 1]["revenue"]), got["RJ", 1]["orders"], got["RJ", 1]["revenue_mom_pct"]) == (12, 1, None)
+    assert got["RJ", 12]["revenue"] is None and float(got[None, 1]["revenue"]) == 1
+
+
+def test_revenue_breakdown_levels_add_up(spark):
+    o = orders(spark, [order("a", T(2024, 1, 3), customer="sp"), order("b", T(2024, 2, 4), customer="unknown")])
+    li = lines(spark, [line("a", 10), line("a", 20, item_no=2, product="p2"), line("b", 5)])
+    people = rows_of(spark, schemas.SHOPPERS, [{"customer_id": "sp", "state": "SP"}])
+    products = rows_of(spark, schemas.SHOP_PRODUCTS, [{"product_id": "p1", "category_raw": "livros"}])
+    names = rows_of(spark, schemas.CATEGORY_NAMES, [{"category_raw": "livros", "category_en": "books"}])
+    rows = sales.revenue_breakdown(o, li, people, products, names).collect()
+    got = {(r["level"], r["state"], r["category_en"]): float(r["revenue"]) for r in rows}
+    assert got == {
+        ("state_category", "SP", "books"): 10, ("state_category", "SP", None): 20, ("state_category", None, "books"): 5,
+        ("state", "SP", None): 30, ("state", None, None): 5,
+        ("category", None, "books"): 15, ("category", None, None): 20, ("total", None, None): 35,
+    }

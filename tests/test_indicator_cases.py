@@ -117,3 +117,14 @@ def _catalog(spark):
         {"indicator_key": 7, "code": "DESEMPREGO", "name": "n", "unit": "u", "source": "s", "periodicity": "quarterly", "category": "labour"},
     ]
     return rows_of(spark, schemas.INDICATOR_CATALOG, rows)
+
+
+def test_each_price_index_compounds_by_itself(spark):
+    rows = [("E", "IPCA", "2023-12-01", 1.0), ("E", "IPCA", "2024-01-01", 2.0), ("E", "IGPM", "2023-12-01", -1.0),
+            ("E", "IGPM", "2024-02-01", 10.0), ("E", "SELIC", "2024-03-01", 9.0)]
+    got = series.price_index_inflation(star.latest_observations(obs(spark, rows))).collect()
+    by = {(r["code"], r["month_start"].month): r for r in got}
+    assert len(got) == 6
+    assert by["IPCA", 1]["rate_ytd"] == pytest.approx(2.0) and by["IPCA", 1]["rate_12m"] == pytest.approx(3.02)
+    assert by["IGPM", 1]["rate"] is None and by["IGPM", 1]["rate_12m"] == pytest.approx(-1.0)
+    assert by["IGPM", 2]["rate_ytd"] == pytest.approx(10.0) and by["IGPM", 2]["rate_12m"] == pytest.approx(8.9)
