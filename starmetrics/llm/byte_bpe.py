@@ -32,7 +32,7 @@ SPLIT_PATTERN = (
 #: Bytes up to which a piece is merged directly; runs this short recur, so their ids are remembered.
 LEAF_BYTES = 10
 #: Chunks and token pairs a task remembers before it starts afresh.
-CACHE_CHUNKS = 300_000
+CACHE_CHUNKS = 600_000
 #: Tokens that decoding looks up at once before results are joined up the tree.
 LEAF_TOKENS = 4096
 
@@ -63,7 +63,7 @@ class TreeCodec:
         rank_of = self.ranks.get
         parts = [data[i : i + 1] for i in range(len(data))]
         none = len(self.tokens)
-        pairs = [rank_of(a + b, none) for a, b in zip(parts, parts[1:])]
+        pairs = [rank_of(data[i : i + 2], none) for i in range(len(data) - 1)]
         while pairs:
             lowest = min(pairs)
             if lowest == none:
@@ -125,13 +125,25 @@ class TreeCodec:
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
 
+class _Chunks(dict):
+    """Ids of chunks that follow a space, encoded when first asked for."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, chunk: str) -> list[int]:
+        ids = self[chunk] = self.encode(" " + chunk)
+        return ids
+
+
 class TextEncoder:
     """Encodes texts piece by piece and remembers the ids of recurring chunks."""
 
     def __init__(self, codec: TreeCodec, pattern: str = SPLIT_PATTERN):
         self.codec = codec
         self.pieces = regex.compile(pattern).findall
-        self.known: dict[str, list[int]] = {}
+        self.known = _Chunks(self._encode_chunk)
 
     def _encode_chunk(self, chunk: str) -> list[int]:
         ids: list[int] = []
@@ -145,13 +157,9 @@ class TextEncoder:
         if len(known) > CACHE_CHUNKS:
             known.clear()
         first, *others = spaced_chunks(text)
-        out = [self._encode_chunk(first)]
-        for chunk in others:
-            ids = known.get(chunk)
-            if ids is None:
-                ids = known[chunk] = self._encode_chunk(" " + chunk)
-            out.append(ids)
-        return list(chain.from_iterable(out))
+        ids = self._encode_chunk(first)
+        ids.extend(chain.from_iterable(map(known.__getitem__, others)))
+        return ids
 
 
 def encode_texts(
