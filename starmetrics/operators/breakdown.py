@@ -6,7 +6,7 @@ level. Callers therefore pass sums at the finest level, not the fact itself.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,3 +42,13 @@ def grouping_sets_breakdown(
         cond = F.col("__gid") == F.lit(mask)
         level = F.when(cond, F.lit(name)) if level is None else level.when(cond, F.lit(name))
     return out.withColumn(level_col, level).drop("__gid")
+
+
+def long_levels(sums: DataFrame, levels: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
+    """Each row of ``sums`` once per level: its name, the row's group there, and the columns ``keep``.
+
+    ``levels`` maps level names to string columns. As every level copies all
+    rows, ``sums`` holds sums at the finest level, not the fact itself.
+    """
+    pairs = F.array(*[F.struct(F.lit(name).alias("level"), F.col(c).alias("group_name")) for name, c in levels.items()])
+    return sums.select(F.inline(pairs), *keep)

@@ -8,7 +8,9 @@ stays in the denominators.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmetrics.functions.dates import month_index, month_start_of_index, whole_days_floor
@@ -26,29 +28,46 @@ def _on_time(missing_on_time: bool):
     return (on_time | delivered.isNull()) if missing_on_time else on_time
 
 
-def delivery_aggs(missing_on_time: bool = False):
-    """Aggregates of any grouping of orders: mean delivery, promise, on-time rate, delay."""
+def order_times(missing_on_time: bool = False) -> dict[str, Column]:
+    """Per order, what the delivery figures add up: flags and day counts, NULL where they do not apply."""
     purchased, delivered, estimated = _times()
     dl = is_delivered()
-    on_time = F.count_if(dl & _on_time(missing_on_time)).cast("double")
+    return {
+        "delivered": F.when(dl, F.lit(1)),
+        "on_time": F.when(dl & _on_time(missing_on_time), F.lit(1)),
+        "delivery_days": F.when(dl, whole_days_floor(purchased, delivered)),
+        "promised_days": whole_days_floor(purchased, estimated),
+        "delay_days": F.when(dl & (delivered > estimated), whole_days_floor(estimated, delivered)),
+    }
+
+
+def delivery_measures() -> list[Column]:
+    """Aggregates over the columns of ``order_times``, for any grouping of orders.
+
+    The on-time rate is NULL, not 0, when no delivered order is on time.
+    """
     return [
-        F.avg(F.when(dl, whole_days_floor(purchased, delivered))).alias("mean_delivery_days"),
-        F.avg(whole_days_floor(purchased, estimated)).alias("mean_promised_days"),
-        F.try_divide(on_time, F.nullif(F.count_if(dl), F.lit(0)).cast("double")).alias("on_time_rate"),
-        F.avg(F.when(dl & (delivered > estimated), whole_days_floor(estimated, delivered))).alias("mean_delay_days"),
+        F.avg("delivery_days").alias("mean_delivery_days"),
+        F.avg("promised_days").alias("mean_promised_days"),
+        F.try_divide(F.sum("on_time").cast("double"), F.sum("delivered").cast("double")).alias("on_time_rate"),
+        F.avg("delay_days").alias("mean_delay_days"),
     ]
 
 
-def delivery_metrics(orders: DataFrame, missing_on_time: bool = False) -> DataFrame:
+def delivery_metrics(orders: DataFrame, missing_on_time: bool = False, keys: Sequence[str] = ()) -> DataFrame:
     """Per purchase month: mean delivery, mean promise, on-time rate, mean delay.
 
+    ``keys`` names columns of ``orders`` to give each of their values figures of its own.
+
     By default a delivered order without a delivery time is not on time (it
     stays in the denominator only); ``missing_on_time=True`` counts it as on
     time, as a dashboard comparing a blank time with the estimate does.
     """
-    o = orders.select("status", "purchased_at", "delivered_at", "estimated_at", month_index("purchased_at").alias("m"))
-    agg = o.groupBy("m").agg(*delivery_aggs(missing_on_time))
+    times = [c.alias(name) for name, c in order_times(missing_on_time).items()]
+    o = orders.select(*keys, month_index("purchased_at").alias("m"), *times)
+    agg = o.groupBy(*keys, "m").agg(*delivery_measures())
     return agg.select(
+        *keys,
         month_start_of_index("m").alias("month_start"),
         "mean_delivery_days",
         "mean_promised_days",

@@ -93,7 +93,11 @@ def monthly_sales(orders: DataFrame, lines: DataFrame, keys: Sequence[str] = ())
         F.sum(F.when(d, F.col("revenue"))).cast(MONEY).alias("revenue"),
         F.nullif(F.count_distinct(F.when(d, F.col("order_id"))), F.lit(0)).alias("orders"),
     )
-    s = on_spine(monthly, keys)
+    return compare_months(on_spine(monthly, keys), keys)
+
+
+def compare_months(s: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ticket, growth and year to date of ``revenue`` and ``orders`` on a month spine."""
     s = s.withColumn("year", F.floor(F.col("m") / 12))
     return s.select(
         *keys,

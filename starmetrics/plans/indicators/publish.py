@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +13,7 @@ from starmetrics.plans.indicators.star import (
     fact_rows,
     latest_observations,
 )
+from starmetrics.sources.catalog import publish_table
 from starmetrics.sources.sinks import merge_latest, write_table
 from starmetrics.sources.tables import read_table
 from starmetrics.sources.workspace import shared_dir, shared_root
@@ -57,27 +55,6 @@ def indicator_view_sql(schema: str) -> str:
     """
 
 
-def publish_table(
-    spark: SparkSession, df: DataFrame, table: str, location: str, partition_by: Sequence[str] = ()
-) -> None:
-    """(Re)register ``table`` as an external Parquet table holding ``df``.
-
-    The data goes to a new folder below ``location``; the catalog entry is
-    then pointed at it. Dropping an external table removes only its catalog
-    entry, so earlier data stays on disk; a managed table of the same name
-    is refused instead of dropped.
-    """
-    folder = f"{location.rstrip('/')}/{table.split('.')[-1]}/{uuid.uuid4().hex}"
-    write_table(df, folder, partition_by)
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} is a managed table; refusing to replace it")
-        spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(table, path=folder, source="parquet")
-    if partition_by:
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-
-
 def publish_star(
     spark: SparkSession,
     obs: DataFrame,

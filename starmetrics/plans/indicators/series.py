@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starmetrics.functions.captions import format_decimal, month_year_label
 from starmetrics.functions.dates import month_index, month_start_of_index
 from starmetrics.functions.nulls import blank_sub, single_value
+from starmetrics.operators.materialize import materialize
 from starmetrics.operators.stats import pearson
 from starmetrics.operators.timeseries import (
     factor_to_pct,
@@ -120,6 +121,31 @@ def price_index_inflation(merged: DataFrame, codes: Sequence[str] = PRICE_INDEXE
     )
 
 
+def price_index_measures(merged: DataFrame, codes: Sequence[str] = PRICE_INDEXES) -> DataFrame:
+    """Value, changes, compounded rates and moving averages of each price index.
+
+    Every index covers the months from its own first to its own last
+    observation, for each entity that has any.
+    """
+    keys = ["entity", "code"]
+    s = materialize(merged.filter(F.col("code").isin(*codes)).select(*keys, month_index("obs_date").alias("m"), "value"))
+    bounds = s.groupBy("code").agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
+    months = s.select(*keys).distinct().join(bounds, "code").select(*keys, F.explode(F.sequence("lo", "hi")).alias("m"))
+    s = months.join(s, [*keys, "m"], "left").withColumn("year", F.floor(F.col("m") / 12))
+    value, factor = F.col("value"), growth_factor(F.col("value"))
+    return s.select(
+        *keys,
+        month_start_of_index("m").alias("month_start"),
+        "value",
+        (value - prev("value", keys, 1)).alias("mom_pp"),
+        (value - prev("value", keys, 12)).alias("yoy_pp"),
+        factor_to_pct(year_to_date(factor, keys, "year")).alias("rate_ytd"),
+        factor_to_pct(trailing(factor, keys, 12)).alias("rate_12m"),
+        trailing(F.avg(value.cast("double")), keys, 3).alias("ma3"),
+        trailing(F.avg(value.cast("double")), keys, 12).alias("ma12"),
+    )
+
+
 def inflation_moving_averages(merged: DataFrame) -> DataFrame:
     """Three- and twelve-month means of the monthly inflation values present."""
     s = inflation_on_spine(merged)
@@ -217,7 +243,7 @@ def quarterly_series(merged: DataFrame) -> DataFrame:
 
 def quarterly_changes(merged: DataFrame) -> DataFrame:
     """Unemployment and GDP growth per quarter with year-on-year changes."""
-    q = quarterly_series(merged)
+    q = materialize(quarterly_series(merged))
     b = month_bounds(q).select(
         (F.col("lo") - F.pmod(F.col("lo"), F.lit(3))).alias("lo"),
         (F.col("hi") - F.pmod(F.col("hi"), F.lit(3))).alias("hi"),
@@ -295,6 +321,7 @@ def _job(fn, post=None):
 inflation_changes_job = _job(inflation_changes)
 inflation_ytd_job = _job(inflation_ytd)
 price_index_inflation_job = _job(price_index_inflation)
+price_index_measures_job = _job(price_index_measures)
 inflation_12m_job = _job(inflation_12m, drop_m)
 inflation_moving_averages_job = _job(
     inflation_moving_averages, lambda d: d.select("entity", "month_start", "ipca_ma3", "ipca_ma12")

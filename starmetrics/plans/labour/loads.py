@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmetrics.plans.labour.prepare import CLEAN_COLUMNS, clean_movements
-from starmetrics.sources.files import read_legacy_csv_columns
+from starmetrics.sources.files import parse_legacy_files, read_legacy_csv_columns
 from starmetrics.sources.schemas import MOVEMENTS
 from starmetrics.sources.sinks import write_table
 from starmetrics.sources.snapshots import read_current, replace_groups
@@ -66,6 +66,19 @@ def write_clean_movements(clean: DataFrame, path: str) -> DataFrame:
     return write_table(clean, path, partition_by=["year", "month"]).select(*CLEAN_COLUMNS)
 
 
+def load_movement_files(files: DataFrame, path: str) -> DataFrame:
+    """Clean the movements of landing files (``file_name``, ``content``) and store them by year and month.
+
+    A movement type that is not a whole number counts as missing, so its
+    record is dropped. Repeated records stay.
+    """
+    raw = parse_legacy_files(files.select("file_name", "content"), LANDING_HEADERS)
+    kind = F.col("movement_type")
+    raw = raw.withColumn("movement_type", F.when(kind.rlike(r"^[+-]?[0-9]+\z"), kind.try_cast("long")))
+    clean = clean_movements(raw, keep=("file_name",))
+    return write_table(clean, path, partition_by=["year", "month"])
+
+
 def load_deliveries(raw: DataFrame, target: str, deliveries: Sequence[str] | None = None) -> None:
     """Clean and load the given deliveries (all in ``raw`` when None).
 
@@ -94,6 +107,11 @@ def clean_movements_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_clean_movements(clean, shared_dir(spark, "clean_movements"))
 
 
+def movement_files_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landing files held in ``movement_files`` into a new clean fact."""
+    return load_movement_files(read_table(spark, data_dir, "movement_files"), shared_dir(spark, "movement_files"))
+
+
 def movements_incremental_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivery of the raw movements into a fresh incremental target."""
     target = shared_dir(spark, "movements_by_delivery")

@@ -84,6 +84,16 @@ def movement_kind(movement_type: Column) -> Column:
     )
 
 
+def period_parts(period: Column) -> tuple[Column, Column]:
+    """Year and month of a ``yyyyMM`` text, NULL where they are not digits."""
+    return _digits_to_int(F.substring(period, 1, 4)), _digits_to_int(F.substring(period, -2, 2))
+
+
+def first_of_month(year: Column, month: Column) -> Column:
+    """First day of a month; NULL if there is no such month."""
+    return F.when(year.isNotNull() & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+
+
 def clean_movements(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The clean labour fact: typed salary, period parts and derived groups.
 
@@ -91,10 +101,8 @@ def clean_movements(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     text is never trimmed or case-folded. ``keep`` passes extra raw columns
     through (first), such as the delivery month of an incremental load.
     """
-    period = F.col("period")
     r = drop_missing_keys(raw, ["period", "movement_type"])
-    year = _digits_to_int(F.substring(period, 1, 4))
-    month = _digits_to_int(F.substring(period, -2, 2))
+    year, month = period_parts(F.col("period"))
     r = r.select(
         *keep,
         "region",
@@ -108,11 +116,10 @@ def clean_movements(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         year.alias("year"),
         month.alias("month"),
     )
-    valid_month = F.col("year").isNotNull() & F.col("month").between(1, 12)
     return r.select(
         *keep,
         *CLEAN_COLUMNS[:10],
-        F.when(valid_month, F.make_date(F.col("year"), F.col("month"), F.lit(1))).alias("period_date"),
+        first_of_month(F.col("year"), F.col("month")).alias("period_date"),
         movement_kind(F.col("movement_type")).alias("movement_kind"),
         education_group(F.col("education")).alias("education_group"),
         salary_band(F.col("salary")).alias("salary_band"),

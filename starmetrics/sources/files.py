@@ -8,6 +8,7 @@ for free-text tables (reviews), not for the large facts.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Mapping
 
@@ -105,6 +106,28 @@ def read_legacy_csv_columns(
     return raw.select(*[_cp1252_fix(F.col(f"`{h}`")).alias(name) for h, name in columns.items()])
 
 
+def parse_legacy_files(
+    files: DataFrame, columns: Mapping[str, str], content: str = "content", sep: str = ";"
+) -> DataFrame:
+    """Records of ``sep``-separated Windows-1252 text files that a table holds as bytes, one file a row.
+
+    The first line of a file names its columns, in any order. ``columns`` maps
+    these names to output names; empty and missing fields are NULL. CRLF and LF
+    end a record and quotes have no special meaning. The other columns of
+    ``files`` are kept beside each record.
+    """
+    kept = [c for c in files.columns if c != content]
+    lines = F.split(_cp1252_fix(F.decode(F.col(content), "ISO-8859-1")), "\r?\n")
+    header = F.split(F.get(F.col("lines"), F.lit(0)), re.escape(sep))
+    places = [F.array_position("header", name).cast("int").alias(f"at_{out}") for name, out in columns.items()]
+    split = files.select(*kept, lines.alias("lines")).withColumn("header", header)
+    records = split.select(*kept, *places, F.explode(F.slice("lines", 2, F.size("lines"))).alias("line"))
+    fields = records.filter("line <> ''").withColumn("fields", F.split("line", re.escape(sep)))
+    # A column that the header lacks has place 0, and a place outside of the record gives NULL.
+    value = lambda out: F.nullif(F.get("fields", F.col(f"at_{out}") - 1), F.lit("")).alias(out)
+    return fields.select(*kept, *[value(out) for out in columns.values()])
+
+
 def read_legacy_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";") -> DataFrame:
     """Read ``sep``-separated Windows-1252 text with a header and ``schema``.
 

@@ -31,6 +31,8 @@ MOVEMENTS = _schema(
     ("declared_period", S),
 )
 
+MOVEMENT_FILES = _schema(("file_name", S), ("content", T.BinaryType()))
+
 INDICATOR_OBS = _schema(
     ("entity", S),
     ("code", S),
@@ -101,6 +103,7 @@ SHOP_REVIEWS = _schema(
 
 RAW_TABLES: dict[str, T.StructType] = {
     "movements": MOVEMENTS,
+    "movement_files": MOVEMENT_FILES,
     "indicator_obs": INDICATOR_OBS,
     "indicator_catalog": INDICATOR_CATALOG,
     "sectors": SECTORS,

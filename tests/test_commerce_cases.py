@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from starmetrics.plans.commerce import delivery, prepare, reviews as rv, rfm, sales
+from starmetrics.plans.commerce import comparisons, customers, delivery, prepare, reviews as rv, rfm, sales
 from starmetrics.sources import schemas
 from tests.builders import line, lines, order, orders, review, reviews, rows_of
 
@@ -219,3 +219,33 @@ def test_revenue_breakdown_levels_add_up(spark):
         ("state", "SP", None): 30, ("state", None, None): 5,
         ("category", None, "books"): 15, ("category", None, None): 20, ("total", None, None): 35,
     }
+
+
+def test_on_time_rate_is_null_when_no_order_is_on_time(spark):
+    late = orders(spark, [order("a", T(2024, 1, 1), delivered=T(2024, 1, 9), estimated=T(2024, 1, 5))])
+    assert delivery.delivery_metrics(late).first()["on_time_rate"] is None
+
+
+def test_campaigns_tell_lost_champions_from_customers_at_risk(spark):
+    scores = [(1, 5, 5), (2, 3, 5), (3, 5, 5), (None, None, None), (5, 5, 5), (1, 1, 1)]
+    df = spark.createDataFrame(scores, "score_r int, score_f int, score_m int")
+    got = [r[0] for r in df.select(rfm.rfm_segment(rfm.CAMPAIGN_RULES)).collect()]
+    assert got == ["lost_champions", "at_risk", "potential_loyal", "no_data", "champions", "lost"]
+    assert [rfm.CAMPAIGN_ACTIONS.get(s) for s in got] == ["return_offer", "reactivation", None, None, "loyalty_programme", "clean_list"]
+
+
+def test_order_counts_once_per_seller_and_category(spark):
+    o = orders(spark, [order("a", T(2024, 1, 1), delivered=T(2024, 1, 3), estimated=T(2024, 1, 5)), order("b", T(2024, 2, 1))])
+    li = lines(spark, [line("a", 10, 0, 1, seller="s1"), line("a", 5, 0, 2, seller="s1"), line("a", 1, 0, 3, seller="s2")])
+    shop = [rows_of(spark, schema, []) for schema in (schemas.SHOPPERS, schemas.SHOP_PRODUCTS, schemas.CATEGORY_NAMES)]
+    sold = {(r.level, r.group_name, r.month_start.month): (r.revenue, r.orders) for r in comparisons.sales_comparisons(o, li, *shop).collect()}
+    assert sold["seller", "s1", 1] == (15, 1) and sold["seller", "s2", 1] == (1, 1) and sold["macro_category", "other", 1] == (16, 1)
+    assert sold["state", None, 2] == (None, 1) and sold["seller", "s1", 2] == (None, None)
+    sent = {(r.level, r.group_name, r.month_start.month): (r.delivered_orders, r.on_time_rate) for r in comparisons.delivery_comparisons(o, li, *shop).collect()}
+    assert sent["seller", "s1", 1] == (1, 1.0) and sent["region", None, 2] == (1, None) and ("seller", "s1", 2) not in sent
+
+
+def test_city_names_in_one_spelling(spark):
+    names = ["São  Lavi ", "SAO LAVI", "são\u00a0lavi", "sa\u0303o lavi", None, "Çã"]
+    df = spark.createDataFrame([(n,) for n in names], "city string")
+    assert [r[0] for r in df.select(customers.plain_name(F.col("city"))).collect()] == ["sao lavi"] * 4 + [None, "ca"]

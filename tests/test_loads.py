@@ -244,7 +244,7 @@ def test_partitioned_write_bounds_files_of_unclustered_input(spark, sf001):
 
 
 def test_writers_never_replace_existing_data(spark):
-    from starmetrics.plans.indicators.publish import publish_table
+    from starmetrics.sources.catalog import publish_table
     from starmetrics.sources.sinks import write_table
 
     path = shared_dir(spark, "t_no_overwrite")
