@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -51,31 +51,39 @@ class TreeCodec:
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
+        self.single = [ranks[bytes([byte])] for byte in range(256)]
+        # What two neighbouring tokens merge into.
+        self.pairs: dict[int, int] = {}
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    self.pairs[left << 32 | right] = rank
         self.leaf_bytes = leaf_bytes
-        self.merged: dict[bytes, list[int]] = {}
+        # Tuples of numbers, unlike lists, cost the garbage collector nothing.
+        self.merged: dict[bytes, tuple[int, ...]] = {}
         self.stable: dict[tuple[int, int], bool] = {}
 
-    def _merge(self, data: bytes) -> list[int]:
+    def _merge(self, data: bytes) -> tuple[int, ...]:
         """Encoding of a short run of bytes: the lowest-ranked pair is merged until none is left."""
         known = self.merged.get(data)
         if known is not None:
             return known
-        rank_of = self.ranks.get
-        parts = [data[i : i + 1] for i in range(len(data))]
-        none = len(self.tokens)
-        pairs = [rank_of(data[i : i + 2], none) for i in range(len(data) - 1)]
+        rank_of, none = self.pairs.get, len(self.tokens)
+        parts = [self.single[byte] for byte in data]
+        pairs = [rank_of(left << 32 | right, none) for left, right in pairwise(parts)]
         while pairs:
             lowest = min(pairs)
             if lowest == none:
                 break
             i = pairs.index(lowest)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-            del pairs[i]
+            parts[i] = lowest
+            del parts[i + 1], pairs[i]
             if i:
-                pairs[i - 1] = rank_of(parts[i - 1] + parts[i], none)
+                pairs[i - 1] = rank_of(parts[i - 1] << 32 | lowest, none)
             if i < len(pairs):
-                pairs[i] = rank_of(parts[i] + parts[i + 1], none)
-        ids = [self.ranks[part] for part in parts]
+                pairs[i] = rank_of(lowest << 32 | parts[i + 1], none)
+        ids = tuple(parts)
         if len(data) <= self.leaf_bytes:
             if len(self.merged) > CACHE_CHUNKS:
                 self.merged.clear()
@@ -88,11 +96,11 @@ class TreeCodec:
         if known is None:
             if len(self.stable) > CACHE_CHUNKS:
                 self.stable.clear()
-            known = self._merge(self.tokens[left] + self.tokens[right]) == [left, right]
+            known = self._merge(self.tokens[left] + self.tokens[right]) == (left, right)
             self.stable[left, right] = known
         return known
 
-    def join(self, left: list[int], right: list[int]) -> list[int]:
+    def join(self, left: tuple[int, ...], right: tuple[int, ...]) -> tuple[int, ...]:
         """Encoding of the bytes of two encodings, one after the other."""
         if not left or not right or self._is_stable(left[-1], right[0]):
             return left + right
@@ -106,16 +114,16 @@ class TreeCodec:
                 return left[:a] + window + right[b:]
             width *= 2
 
-    def _reduce(self, data: bytes) -> list[int]:
+    def _reduce(self, data: bytes) -> tuple[int, ...]:
         if len(data) <= self.leaf_bytes:
             return self._merge(data)
         middle = len(data) // 2
         return self.join(self._reduce(data[:middle]), self._reduce(data[middle:]))
 
-    def encode(self, piece: bytes) -> list[int]:
+    def encode(self, piece: bytes) -> tuple[int, ...]:
         """Token ids of one match of the split pattern."""
         whole = self.ranks.get(piece)
-        return self._reduce(piece) if whole is None else [whole]
+        return self._reduce(piece) if whole is None else (whole,)
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that ``ids`` stand for."""
@@ -128,12 +136,14 @@ class TreeCodec:
 class _Chunks(dict):
     """Ids of chunks that follow a space, encoded when first asked for."""
 
-    def __init__(self, encode):
+    def __init__(self, encode, encode_piece):
         super().__init__()
-        self.encode = encode
+        self.encode, self.encode_piece = encode, encode_piece
 
-    def __missing__(self, chunk: str) -> list[int]:
-        ids = self[chunk] = self.encode(" " + chunk)
+    def __missing__(self, chunk: str) -> tuple[int, ...]:
+        # Plain letters after a space are one piece, whatever else a split pattern does.
+        plain = chunk.isascii() and chunk.isalpha()
+        ids = self[chunk] = self.encode_piece(b" " + chunk.encode()) if plain else tuple(self.encode(" " + chunk))
         return ids
 
 
@@ -143,7 +153,7 @@ class TextEncoder:
     def __init__(self, codec: TreeCodec, pattern: str = SPLIT_PATTERN):
         self.codec = codec
         self.pieces = regex.compile(pattern).findall
-        self.known = _Chunks(self._encode_chunk)
+        self.known = _Chunks(self._encode_chunk, codec.encode)
 
     def _encode_chunk(self, chunk: str) -> list[int]:
         ids: list[int] = []
