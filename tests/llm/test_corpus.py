@@ -103,6 +103,16 @@ def test_personal_data(spark):
     assert masked[1].startswith("😀 <EMAIL><EMAIL> 300.1.1.1 <IP> card <CARD> or <PHONE>; IBAN <IBAN>.") and masked[2] is None
 
 
+def test_accounts_end_by_country(spark):
+    """The account numbers are public examples; the texts around them are made up."""
+    accounts = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "NO93 8601 1117 947", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    rows = [(i, f"IBAN {account}{after}", account) for i, (account, after) in enumerate((a, b) for a in accounts for b in (" Call me", " THEN PAY", " 2024", " GB82 WEST 1234 5698 7654 32", ""))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, account string")
+    first = {r.doc_id: r.spans[0] for r in personal_data.find_personal_data(docs).collect()}
+    assert all(first[i]["kind"] == "iban" and text[first[i]["start"] : first[i]["end"]] == account for i, text, account in rows)
+    assert all(r.text.startswith("IBAN <IBAN>") and r.account not in r.text for r in personal_data.mask_personal_data(docs).collect())
+
+
 def test_language_model(docs):
     held = lambda i: i is not None and zlib.crc32(str(i).encode()) % 5 == 1
     rows = [(r.doc_id, suffix_model.tokens_of(r.text or "")) for r in docs.collect()]
