@@ -104,11 +104,21 @@ def _accepted(kind: Kind, value: Column, before: Column) -> tuple[Column, Column
     return kind.confirm(value) & (score >= ACCEPT_SCORE), F.least(score, F.lit(1.0))
 
 
+def _before(hits: Column, gaps: Column, i: Column) -> Column:
+    """The text just before match ``i``, earlier matches included."""
+    gap = F.get(gaps, i)
+    # Every match has two characters or more, so no more of them than this reach into the context.
+    count = F.least(i, F.lit(CONTEXT_CHARS // 2))
+    pieces = F.zip_with(F.slice(gaps, i - count + 1, count), F.slice(hits, i - count + 1, count), lambda g, h: F.concat(F.right(g, F.lit(CONTEXT_CHARS)), h))
+    near = F.when(F.length(gap) < CONTEXT_CHARS, F.concat(F.array_join(pieces, ""), gap)).otherwise(gap)
+    return F.right(near, F.lit(CONTEXT_CHARS))
+
+
 def _spans(kind: Kind, order: int, hits: Column, gaps: Column) -> Column:
     """Accepted spans from the matches and the text between them."""
-    steps = F.zip_with(
-        F.slice(gaps, 1, F.size(hits)), hits,
-        lambda gap, hit: F.struct(F.length(gap).alias("gap"), F.length(hit).alias("size"), hit.alias("value"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("before")),
+    steps = F.transform(
+        hits,
+        lambda hit, i: F.struct(F.length(F.get(gaps, i)).alias("gap"), F.length(hit).alias("size"), hit.alias("value"), _before(hits, gaps, i).alias("before")),
     )
     placed = F.aggregate(
         steps,
@@ -186,11 +196,13 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     for kind in KINDS:
         hits = masked.withColumn("_hits", F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)))
         split = hits.withColumn("_gaps", F.when(F.size("_hits") > 0, F.split(text, kind.pattern, -1)))
-        pairs = F.zip_with(
-            "_gaps", "_hits",
-            lambda gap, hit: F.concat(
+        pairs = F.transform(
+            "_gaps",
+            lambda gap, i: F.concat(
                 gap,
-                F.when(hit.isNull(), "").when(_accepted(kind, hit, F.right(gap, F.lit(CONTEXT_CHARS)))[0], f"<{kind.name.upper()}>").otherwise(hit),
+                F.when(i == F.size("_hits"), "")
+                .when(_accepted(kind, F.get("_hits", i), _before(F.col("_hits"), F.col("_gaps"), i))[0], f"<{kind.name.upper()}>")
+                .otherwise(F.get("_hits", i)),
             ),
         )
         masked = split.withColumn(text, F.when(F.size("_hits") > 0, F.array_join(pairs, "")).otherwise(F.col(text))).drop("_hits", "_gaps")

@@ -113,6 +113,16 @@ def test_accounts_end_by_country(spark):
     assert all(r.text.startswith("IBAN <IBAN>") and r.account not in r.text for r in personal_data.mask_personal_data(docs).collect())
 
 
+def test_context_reaches_over_earlier_matches(spark):
+    """The phone numbers are made up."""
+    text = "call 389-555-5010, 389-555-5011 or 389-555-5012, not 389-555-5013"
+    docs = spark.createDataFrame([(1, text), (2, text.replace("call", "part"))], "doc_id long, text string")
+    found = {r.doc_id: [text[s["start"] : s["end"]] for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
+    assert found == {1: ["389-555-5010", "389-555-5011", "389-555-5012"], 2: []}
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
+    assert masked == {1: "call <LOCAL_PHONE>, <LOCAL_PHONE> or <LOCAL_PHONE>, not 389-555-5013", 2: text.replace("call", "part")}
+
+
 def test_language_model(docs):
     held = lambda i: i is not None and zlib.crc32(str(i).encode()) % 5 == 1
     rows = [(r.doc_id, suffix_model.tokens_of(r.text or "")) for r in docs.collect()]
