@@ -2,21 +2,24 @@
 
 A text is the set of its five-word shingles, sketched by min-hash values.
 In each of several runs the sets are split on sampled sketch values, shared by
-all sets that take the same path, so similar sets tend to stay together;
-buckets that are still large are split again. Sets that share a small bucket
-and look similar by sketch form candidate groups, and inside these the exact
-Jaccard similarity of the whole shingle sets decides. The number of runs
-follows from the recall wanted.
+all sets that take the same path, so similar sets tend to stay together. A very
+large bucket is split again in several ways at once, which makes up for the
+pairs that a single split would part. Sets that share a bucket and look similar
+by sketch form candidate groups, and inside these the exact Jaccard similarity
+of the whole shingle sets decides. The number of runs follows from the recall
+wanted and the splits that a pair can meet.
 
 Texts with equal shingle sets are one class from the start. Candidate groups
-are passed on as star-shaped links, never as all pairs. Where a group is too
-large for a task, its members are compared inside their buckets instead, each
-pair in the first run that brings it together.
+are passed on as star-shaped links, never as all pairs. Buckets and groups too
+large for a task are cut into blocks, and every pair of blocks is compared.
 """
 
 from __future__ import annotations
 
+import functools
+import itertools
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -37,9 +40,13 @@ RECALL = 0.999
 #: Min-hash values in a sketch.
 SKETCH = 64
 #: Sketch values that a path is split on at first, and at most.
-FIRST_SPLITS, MOST_SPLITS = 2, 12
-#: Sets compared with each other in one task.
-BUCKET_SETS = 2000
+FIRST_SPLITS, MOST_SPLITS = 2, 5
+#: Ways in which a bucket of more than ``BUCKET_BLOCKS`` blocks is split again.
+SPLIT_WAYS, BUCKET_BLOCKS = 3, 25
+#: Sets of one block.
+BLOCK_SETS = 2000
+#: Pairs of sets held in memory at once.
+HELD_PAIRS = 1_000_000
 #: Sets, and bytes of shingles, that a task holds on average.
 TASK_SETS, TASK_BYTES = 40_000, 24 << 20
 #: Words whose hashes a task remembers before it starts afresh.
@@ -116,39 +123,69 @@ def _value(position) -> F.Column:
     return F.substring("sketch", 4 * position + 1, 4) if isinstance(position, int) else F.substr("sketch", position * 4 + 1, F.lit(4))
 
 
-def _place(classes: DataFrame, runs: int, bucket_sets: int) -> DataFrame:
-    """``node``, ``run``, ``bucket`` for all sets that share a bucket with another one."""
-    rows = classes.select("node", "sketch", F.explode(F.array(*map(F.lit, range(runs)))).alias("run"))
+def _runs(similarity: float, recall: float) -> int:
+    """Runs that find a pair at ``similarity`` with the given recall, however often its buckets are split."""
+    together = 1.0
+    for _ in range(MOST_SPLITS - FIRST_SPLITS):
+        together = 1 - (1 - similarity * together) ** SPLIT_WAYS
+    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - similarity**FIRST_SPLITS * together)))
 
-    def split(frame: DataFrame, depth: int) -> DataFrame:
+
+def _place(classes: DataFrame, runs: int, block_sets: int) -> DataFrame:
+    """``node``, ``bucket`` and its number of sets ``n`` for all sets that share a bucket with another one."""
+
+    def split(frame: DataFrame, depth: int, way: F.Column) -> DataFrame:
         # Which value is sampled depends on the path so far, so all sets on a path are split alike.
-        position = F.pmod(F.xxhash64("bucket", F.lit(depth)), F.lit(SKETCH)).cast("int")
-        return frame.withColumn("bucket", F.xxhash64("bucket", _value(position)))
+        position = (F.pmod(F.xxhash64("bucket", F.lit(depth)), F.lit(SKETCH)) + way * (SKETCH // SPLIT_WAYS)) % SKETCH
+        return frame.withColumn("bucket", F.xxhash64("bucket", way, _value(position.cast("int"))))
 
-    rows = rows.withColumn("bucket", F.xxhash64("run"))
+    rows = classes.select("node", "sketch", F.explode(F.array(*map(F.lit, range(runs)))).alias("run")).withColumn("bucket", F.xxhash64("run"))
     for depth in range(FIRST_SPLITS):
-        rows = split(rows, depth)
-    done, depth = [], FIRST_SPLITS
-    while True:
-        rows = materialize(rows.select("node", "run", "bucket"))
-        counts = rows.groupBy("run", "bucket").agg(F.count("*").alias("n"), F.min("node").alias("first")).filter("n > 1")
-        rows = materialize(rows.join(counts, ["run", "bucket"]))
-        done.append(rows.filter(F.col("n") <= bucket_sets).select("node", "run", "bucket"))
-        rows = rows.filter(F.col("n") > bucket_sets)
-        if depth == MOST_SPLITS or rows.isEmpty():
+        rows = split(rows, depth, F.lit(0))
+    done = []
+    for depth in range(FIRST_SPLITS, MOST_SPLITS + 1):
+        rows = materialize(rows.select("node", "bucket"))
+        rows = materialize(rows.join(rows.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1"), "bucket"))
+        large = F.lit(depth < MOST_SPLITS) & (F.col("n") > block_sets * BUCKET_BLOCKS)
+        done.append(rows.filter(~large))
+        rows = rows.filter(large)
+        if rows.isEmpty():
             break
-        rows = split(rows.select("node", "run", "bucket").join(classes.select("node", "sketch"), "node"), depth)
-        depth += 1
-    # Sets still together agree on all sampled values, so nearly all are similar to
-    # any one of them: they are dealt into parts that all hold the first set as well.
-    parts = F.ceil(F.col("n") / bucket_sets).cast("int")
-    dealt = rows.select("node", "run", F.xxhash64("bucket", F.pmod(F.xxhash64("node", "run"), parts)).alias("bucket"))
-    shared = rows.filter("node = first").select("node", "run", F.explode(F.transform(F.sequence(F.lit(0), parts - 1), lambda k: F.xxhash64("bucket", k.cast("long")))).alias("bucket"))
-    done.append(dealt.unionByName(shared).distinct())
-    out = done[0]
-    for more in done[1:]:
-        out = out.unionByName(more)
-    return materialize(out)
+        ways = rows.select("node", "bucket", F.explode(F.array(*map(F.lit, range(SPLIT_WAYS)))).alias("way"))
+        rows = split(ways.join(classes.select("node", "sketch"), "node"), depth, F.col("way"))
+    return functools.reduce(DataFrame.unionByName, done)
+
+
+def _cells(rows: DataFrame, group: str, n: str, block_sets: int) -> DataFrame:
+    """``rows`` dealt into cells, one for each pair of blocks of a ``group`` of ``n`` sets: ``block``, ``other`` block and ``cell``."""
+    rows = rows.withColumn("blocks", F.ceil(F.col(n) / block_sets).cast("long")).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    cell = F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other"))
+    return rows.withColumn("cell", cell).drop("blocks")
+
+
+def _candidate_pairs(rows: pd.DataFrame, near: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of ``rows``, sorted by cell, that belong to their cell and are ``near``, a bounded number at a time."""
+    block, other, cell = (rows[c].to_numpy() for c in ("block", "other", "cell"))
+    left, right, held = [np.zeros(0, int)], [np.zeros(0, int)], 0
+    for i, j in pairs_within(cell):
+        # In a cell of two blocks, pairs inside one block belong to that block's own cell.
+        own = (block[i] != block[j]) | (block[i] == other[i])
+        i, j = i[own], j[own]
+        chosen = near(i, j)
+        left.append(i[chosen])
+        right.append(j[chosen])
+        held += len(left[-1])
+        if held >= HELD_PAIRS:
+            yield np.concatenate(left), np.concatenate(right)
+            left, right, held = [], [], 0
+    if left:
+        yield np.concatenate(left), np.concatenate(right)
+
+
+def _joined(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``labels`` after adding more links."""
+    return lowest_labels(len(labels), np.append(left, np.arange(len(labels))), np.append(right, labels))
 
 
 def _sketch_matrix(column: pd.Series) -> np.ndarray:
@@ -164,69 +201,63 @@ def _look_similar(sketches: np.ndarray, i: np.ndarray, j: np.ndarray, least: int
     return out
 
 
-def _sketch_links(placed: DataFrame, classes: DataFrame, least: int) -> DataFrame:
+def _sketch_links(placed: DataFrame, classes: DataFrame, least: int, block_sets: int) -> DataFrame:
     """Star-shaped links ``a``, ``b`` between sets of a bucket that look similar."""
-    tasks = 1 + placed.count() // TASK_SETS
+    rows = _cells(placed, "bucket", "n", block_sets).select("node", "block", "other", "cell")
+    tasks = 1 + rows.count() // TASK_SETS
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["run", "bucket", "node"], kind="stable")
-        bucket, run, node = (rows[c].to_numpy() for c in ("bucket", "run", "node"))
-        group = np.cumsum(np.append(0, (bucket[1:] != bucket[:-1]) | (run[1:] != run[:-1])))
-        sketches, left, right = _sketch_matrix(rows["sketch"]), [np.zeros(0, int)], [np.zeros(0, int)]
-        for i, j in pairs_within(group):
-            near = _look_similar(sketches, i, j, least)
-            left.append(i[near])
-            right.append(j[near])
-        labels = lowest_labels(len(rows), np.concatenate(left), np.concatenate(right))
+        rows = rows.sort_values(["cell", "node"], kind="stable")
+        node, sketches, labels = rows["node"].to_numpy(), _sketch_matrix(rows["sketch"]), np.arange(len(rows))
+        for i, j in _candidate_pairs(rows, lambda i, j: _look_similar(sketches, i, j, least)):
+            labels = _joined(labels, i, j)
         linked = labels != np.arange(len(rows))
         return pd.DataFrame({"a": node[linked], "b": node[labels[linked]]})
 
-    rows = placed.join(classes.select("node", "sketch"), "node").withColumn("task", F.pmod(F.xxhash64("run", "bucket"), F.lit(tasks)))
+    rows = rows.join(classes.select("node", "sketch"), "node").withColumn("task", F.pmod(F.xxhash64("cell"), F.lit(tasks)))
     return rows.groupBy("task").applyInPandas(compare, "a long, b long")
 
 
-def _exact_links(units: DataFrame, total_bytes: int, least: int, similarity: float) -> DataFrame:
-    """Links inside ``units`` (``unit``, ``run``, ``node``, ``buckets``, ``sketch``, ``shingles``, ``copies``).
+def _exact_links(units: DataFrame, tasks: int, least: int, similarity: float) -> DataFrame:
+    """Links inside the cells of ``units`` (``node``, ``block``, ``other``, ``cell``, ``sketch``, ``shingles``, ``copies``).
 
-    One row per set and unit: ``a``, the smallest set ``b`` that it reaches over
-    links of this unit, and ``others``, the texts it is linked with directly.
+    One row per set and cell: ``a``, the smallest set ``b`` that it reaches over
+    links of this cell, and ``others``, the texts it is linked with directly.
     """
-    tasks = 1 + total_bytes // TASK_BYTES
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["unit", "run", "node"], kind="stable").reset_index(drop=True)
-        unit, run, node, copies = (rows[c].to_numpy() for c in ("unit", "run", "node", "copies"))
-        group = np.cumsum(np.append(0, (unit[1:] != unit[:-1]) | (run[1:] != run[:-1])))
-        sketches, sets = _sketch_matrix(rows["sketch"]), [np.frombuffer(s, np.uint32) for s in rows["shingles"]]
-        sizes = np.array([len(s) for s in sets])
-        ways = np.stack(rows["buckets"].to_numpy()) if (run >= 0).any() else None
-        left, right = [np.zeros(0, int)], [np.zeros(0, int)]
-        for i, j in pairs_within(group):
-            near = np.minimum(sizes[i], sizes[j]) >= similarity * np.maximum(sizes[i], sizes[j])
-            i, j = i[near], j[near]
-            if ways is not None:  # a pair belongs to the first run that brings it together
-                met = (ways[i] == ways[j]) & (ways[i] != 0) & (np.arange(ways.shape[1]) < run[i][:, None])
-                i, j = (x[~met.any(1)] for x in (i, j))
-            near = _look_similar(sketches, i, j, least)
-            left.append(i[near])
-            right.append(j[near])
-        left, right = np.concatenate(left), np.concatenate(right)
-        order = np.argsort(left, kind="stable")
-        left, right = left[order], right[order]
-        linked = np.zeros(len(left), bool)
-        for start, end in zip(at := np.flatnonzero(np.append(True, left[1:] != left[:-1])) if len(left) else [], [*at[1:], len(left)]):
-            own, others = sets[left[start]], right[start:end]
-            flat = np.concatenate([sets[k] for k in others])
-            found = own[np.minimum(np.searchsorted(own, flat), len(own) - 1)] == flat
-            shared = np.add.reduceat(found.astype(np.int64), np.append(0, np.cumsum(sizes[others])[:-1]))
-            linked[start:end] = shared >= similarity * (len(own) + sizes[others] - shared) - 1e-9
-        left, right = left[linked], right[linked]
-        others = np.bincount(left, copies[right], len(rows)) + np.bincount(right, copies[left], len(rows))
-        labels = lowest_labels(len(rows), left, right)
+        rows = rows.sort_values(["cell", "node"], kind="stable").reset_index(drop=True)
+        node, copies, sketches = rows["node"].to_numpy(), rows["copies"].to_numpy(), _sketch_matrix(rows["sketch"])
+        sizes = rows["shingles"].map(len).to_numpy() // 4
+        # Shingles are numbered, so that a set can be looked up in a plain table.
+        known, numbers = np.unique(np.frombuffer(b"".join(rows["shingles"]), np.uint32), return_inverse=True)
+        sets, own = np.split(numbers.astype(np.int32), np.cumsum(sizes)[:-1]), np.zeros(len(known), bool)
+
+        def near(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+            close = np.minimum(sizes[i], sizes[j]) >= similarity * np.maximum(sizes[i], sizes[j])
+            close[close] = _look_similar(sketches, i[close], j[close], least)
+            return close
+
+        labels, others = np.arange(len(rows)), np.zeros(len(rows), np.int64)
+        for left, right in _candidate_pairs(rows, near):
+            order = np.argsort(left, kind="stable")
+            left, right = left[order], right[order]
+            linked = np.zeros(len(left), bool)
+            for start, end in itertools.pairwise([*np.flatnonzero(np.diff(left, prepend=-1)), len(left)]):
+                first, rest = left[start], right[start:end]
+                own[sets[first]] = True
+                found = own[np.concatenate([sets[k] for k in rest])]
+                own[sets[first]] = False
+                shared = np.add.reduceat(found, np.append(0, np.cumsum(sizes[rest])[:-1]), dtype=np.int64)
+                linked[start:end] = shared >= similarity * (sizes[first] + sizes[rest] - shared) - 1e-9
+            left, right = left[linked], right[linked]
+            np.add.at(others, left, copies[right])
+            np.add.at(others, right, copies[left])
+            labels = _joined(labels, left, right)
         some = others > 0
-        return pd.DataFrame({"a": node[some], "b": node[labels[some]], "others": others[some].astype(np.int64)})
+        return pd.DataFrame({"a": node[some], "b": node[labels[some]], "others": others[some]})
 
-    spread = units.withColumn("task", F.pmod(F.xxhash64("unit", "run"), F.lit(tasks)))
+    spread = units.withColumn("task", F.pmod(F.xxhash64("cell"), F.lit(tasks)))
     return spread.groupBy("task").applyInPandas(compare, "a long, b long, others long")
 
 
@@ -235,7 +266,7 @@ def near_duplicate_texts(
     similarity: float = MIN_SIMILARITY,
     width: int = SHINGLE_WORDS,
     recall: float = RECALL,
-    bucket_sets: int = BUCKET_SETS,
+    block_sets: int = BLOCK_SETS,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -248,10 +279,8 @@ def near_duplicate_texts(
     blank texts have no shingles: they link with nothing and are kept. A null
     id never names a class unless all ids of the class are null.
 
-    In a candidate group of more than ``bucket_sets`` different texts, pairs are
-    compared only where a path brings them together. Longer paths part more
-    pairs, so there links, and rarely the only link between two parts of a
-    class, can be missed more often than ``recall`` says.
+    A pair at ``similarity`` is found with the given ``recall`` or better,
+    closer pairs more surely. Groups of any size are compared in full.
     """
     texts = texts_of(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
     rows = materialize(_sketches(texts, width).withColumn("row", F.monotonically_increasing_id()))
@@ -260,11 +289,10 @@ def near_duplicate_texts(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("lowest"),
     )
     classes = materialize(grouped)
-    runs = max(1, math.ceil(math.log(1 - recall) / math.log(1 - similarity**FIRST_SPLITS)))
     # A sketch of a pair at the threshold agrees on fewer values only once in about 10,000 pairs.
     least = max(1, math.floor(SKETCH * similarity - 3.8 * math.sqrt(SKETCH * similarity * (1 - similarity))))
-    placed = _place(classes, runs, bucket_sets)
-    found = connected_components(_sketch_links(placed, classes, least))
+    placed = _place(classes, _runs(similarity, recall), block_sets)
+    found = connected_components(_sketch_links(placed, classes, least, block_sets))
     roots = found.select(F.col("component").alias("node"), "component").distinct()
     members = materialize(found.unionByName(roots).join(classes, "node"))
 
@@ -284,19 +312,10 @@ def near_duplicate_texts(
 
     sets = map_texts(again.select("text"), make, "high long, low long, shingles binary").dropDuplicates(["high", "low"])
     sizes = members.groupBy("component").agg(F.count("*").alias("members"))
-    members = members.join(sizes, "component")
-    none = F.array(*(F.lit(0).cast("long") for _ in range(runs)))
-    small = members.filter(F.col("members") <= bucket_sets).select("node", F.col("component").alias("unit"), F.lit(-1).alias("run"), none.alias("buckets"))
-    units = small
-    large = members.filter(F.col("members") > bucket_sets).select("node")
-    if not large.isEmpty():
-        ways = placed.join(large, "node", "left_semi")
-        listed = ways.groupBy("node").agg(*(F.coalesce(F.max(F.when(F.col("run") == r, F.col("bucket"))), F.lit(0)).alias(f"b{r}") for r in range(runs)))
-        listed = listed.select("node", F.array(*(f"b{r}" for r in range(runs))).alias("buckets"))
-        units = small.unionByName(ways.join(listed, "node").select("node", F.col("bucket").alias("unit"), "run", "buckets"))
-    total = members.agg(F.sum(F.col("size") * 4 + 400)).first()[0] or 0
-    units = units.join(members.select("node", "high", "low", "sketch", "copies"), "node").join(sets, ["high", "low"]).drop("high", "low")
-    links = materialize(_exact_links(units, total, least, similarity))
+    units = _cells(members.join(sizes, "component"), "component", "members", block_sets)
+    total = units.agg(F.sum(F.col("size") * 4 + 400)).first()[0] or 0
+    units = units.select("node", "block", "other", "cell", "high", "low", "sketch", "copies").join(sets, ["high", "low"]).drop("high", "low")
+    links = materialize(_exact_links(units, 1 + total // TASK_BYTES, least, similarity))
 
     degrees = links.groupBy(F.col("a").alias("node")).agg(F.sum("others").alias("others"))
     summary = classes.select("high", "low", "node", "copies", "lowest").join(degrees, "node", "left").join(connected_components(links.select("a", "b")), "node", "left")

@@ -33,8 +33,10 @@ def docs(spark):
     return spark.createDataFrame(table, "text string, doc_id long, class_id int")
 
 
-@pytest.mark.parametrize("bucket_sets", [8, 2000])
-def test_near_copies_equal_brute_force(docs, bucket_sets):
+@pytest.mark.parametrize(("block_sets", "bucket_blocks"), [(2000, 25), (4, 25), (4, 1)])
+def test_near_copies_equal_brute_force(docs, monkeypatch, block_sets, bucket_blocks):
+    """Groups smaller than a block, of several blocks, and in buckets that are split again."""
+    monkeypatch.setattr(jaccard_join, "BUCKET_BLOCKS", bucket_blocks)
     rows = [(r.doc_id, r.text or "") for r in docs.collect()]
     sets = []
     for _, text in rows:
@@ -50,16 +52,9 @@ def test_near_copies_equal_brute_force(docs, bucket_sets):
                 root = [new if r == old else r for r in root]
     lowest = {r: min((rows[k][0] for k in range(len(rows)) if root[k] == r and rows[k][0] is not None), default=None) for r in set(root)}
     want = sorted((str(i), str(lowest[root[k]]), links[k]) for k, (i, _) in enumerate(rows))
-    got = jaccard_join.near_duplicate_texts(docs, bucket_sets=bucket_sets).collect()
-    found = sorted((str(r.doc_id), str(r.class_id), r.n_links) for r in got)
-    if bucket_sets > len(rows):
-        assert found == want
-        assert sum(r.kept for r in got) == len(set(root))
-    else:  # groups larger than a bucket: no false link, few missed ones
-        true_class = {r[0]: r[1] for r in want}
-        assert all(true_class[str(r.class_id)] == true_class[str(r.doc_id)] for r in got if r.doc_id is not None)
-        assert sum(r[2] for r in found) >= 0.9 * sum(r[2] for r in want)
-        assert len(set(root)) <= sum(r.kept for r in got) <= len(set(root)) + 3
+    got = jaccard_join.near_duplicate_texts(docs, block_sets=block_sets).collect()
+    assert sorted((str(r.doc_id), str(r.class_id), r.n_links) for r in got) == want
+    assert sum(r.kept for r in got) == len(set(root))
 
 
 def test_equal_texts(docs):
