@@ -57,6 +57,20 @@ def test_near_copies_equal_brute_force(docs, monkeypatch, block_sets, bucket_blo
     assert sum(r.kept for r in got) == len(set(root))
 
 
+def test_split_buckets_keep_similar_pairs(spark, monkeypatch):
+    """Made-up sketches of pairs that agree on 51 of 64 values; every bucket is split as often as possible."""
+    monkeypatch.setattr(jaccard_join, "BUCKET_BLOCKS", 0)
+    rng = np.random.default_rng(3)
+    first = rng.integers(0, 1 << 32, (1000, jaccard_join.SKETCH), dtype=np.uint32)
+    second = first.copy()
+    for row in second:
+        row[rng.choice(jaccard_join.SKETCH, 13, replace=False)] += 1
+    classes = spark.createDataFrame([(2 * i + k, bytearray(side[i].tobytes())) for i in range(1000) for k, side in enumerate((first, second))], "node long, sketch binary")
+    placed = jaccard_join._place(classes, jaccard_join._runs(0.8, 0.999), 2000)
+    pairs = placed.groupBy("bucket", F.floor(F.col("node") / 2).alias("pair")).count().filter("count = 2")
+    assert pairs.select("pair").distinct().count() >= 990
+
+
 def test_equal_texts(docs):
     got = exact_dedup.exact_duplicates(docs, F.col("doc_id") % 2 == 0).collect()
     groups = Counter(r.text or "" for r in docs.collect())
