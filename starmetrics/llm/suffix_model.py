@@ -1,36 +1,32 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
-The tree grows one level at a time. A context (one or more preceding words)
-becomes a candidate when it makes up at least ``MIN_SHARE`` of the training
-tokens, so a level never has more than ``1 / MIN_SHARE`` entries, whatever the
-corpus; it is retained when the words after it are distributed differently
-enough from those after its own suffix. A word is scored in the state of the
-longest retained suffix of what precedes it; each state's distribution is
-smoothed with that of its suffix, down to the root, which knows the exact
-count of every word of the corpus.
-
-The counts of all words grow with the corpus, so they are never broadcast.
-Documents are dealt into blocks of bounded size, and every block gets the
-counts of its own words.
+A context (one or more preceding words) is retained when the words after it are
+distributed differently enough from those after its own suffix. A word is
+scored in the state of the longest retained suffix of what precedes it; each
+state's distribution is smoothed with that of its suffix, down to the root,
+which knows the count of every word of the corpus.
+
+Contexts and next words count from a fixed number of occurrences, so the tree
+grows with the corpus. It is a Spark table and never broadcast: documents are
+dealt into blocks of bounded size, and every block gets the entries of its own
+word sequences. Words and sequences are known by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from dataclasses import dataclass, field
-from itertools import repeat
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmetrics.llm.batches import map_texts, read_table, texts_of
+from starmetrics.llm.exact_dedup import mix64
 from starmetrics.operators.materialize import materialize
 
-#: Share of the training tokens from which a word or context is a candidate.
-MIN_SHARE = 2.0**-18
+#: Occurrences from which a sequence of words is an entry of the tree.
+MIN_COUNT = 2
 #: Preceding words in the longest context.
 DEPTH = 2
 #: Log-likelihood (in nats) that a context must gain over its suffix.
@@ -39,8 +35,12 @@ MIN_GAIN = 10.0
 PRIOR_TOKENS = 4.0
 #: Bytes of text scored together.
 BLOCK_BYTES = 24 << 20
+#: Words whose hashes a task remembers before it starts afresh.
+CACHE_WORDS = 500_000
 #: The token that ends a text; words are never empty.
 END = b""
+#: What a row of the tree's table holds: a word's count, an entry's own probability or a context's weight of its suffix.
+COUNT, OWN, REST = range(3)
 
 
 def tokens_of(text: str) -> list[bytes]:
@@ -48,125 +48,86 @@ def tokens_of(text: str) -> list[bytes]:
     return [*text.encode().lower().split(), END]
 
 
-@dataclass
-class SuffixTree:
-    """Levels of word sequences; an entry of a level is a context of the level before and the next word."""
-
-    words: dict[bytes, int]
-    word_counts: np.ndarray
-    codes: list[np.ndarray] = field(default_factory=list)
-    counts: list[np.ndarray] = field(default_factory=list)
-    gains: list[np.ndarray] = field(default_factory=list)
-    rests: list[np.ndarray] = field(default_factory=list)
-    suffixes: list[np.ndarray] = field(default_factory=list)
-
-    def word_ids(self, tokens: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.words.get, tokens, repeat(-1)), np.int64, len(tokens))
-
-    def _find(self, level: int, contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """Entry of ``level`` for each context and next word, or -1."""
-        codes = self.codes[level]
-        if not len(codes):
-            return np.full(len(ids), -1)
-        wanted = contexts * len(self.words) + ids
-        at = np.minimum(np.searchsorted(codes, wanted), len(codes) - 1)
-        return np.where((contexts >= 0) & (ids >= 0) & (codes[at] == wanted), at, -1)
-
-    def next_codes(self, ids: np.ndarray) -> np.ndarray:
-        """Codes of the sequences one word longer than the deepest level that occur in a text."""
-        entry = ids
-        for level in range(len(self.codes)):
-            entry = self._find(level, np.append(-1, entry[:-1]), ids)
-        contexts = np.append(-1, entry[:-1])
-        return (contexts * len(self.words) + ids)[(contexts >= 0) & (ids >= 0)]
-
-    def add_level(self, codes: np.ndarray, counts: np.ndarray, min_gain: float, prior: float) -> None:
-        """Add counted sequences; contexts that fail the divergence test fall back to their suffix."""
-        order = np.argsort(codes)
-        codes, counts = codes[order], counts[order].astype(float)
-        contexts, nexts = codes // len(self.words), codes % len(self.words)
-        level = len(self.codes)
-        context_counts = self.counts[-1] if level else self.word_counts
-        if level:
-            # The suffix of (context, word) is (suffix of the context, word), an entry of the level before.
-            suffix = self._find(level - 1, self.suffixes[-1][contexts] if level > 1 else self.codes[0][contexts] % len(self.words), nexts)
-            below = self.codes[level - 1][suffix] // len(self.words)
-            below_counts = self.counts[level - 2] if level > 1 else self.word_counts
-            expected = np.where(suffix >= 0, self.counts[level - 1][suffix] / below_counts[below], 1.0)
-        else:
-            suffix = nexts
-            expected = self.word_counts[nexts] / self.word_counts.sum()
-        gain = np.bincount(contexts, counts * np.log(counts / context_counts[contexts] / expected), len(context_counts))
-        retained = gain >= min_gain
-        listed = np.bincount(contexts, counts, len(context_counts))
-        self.codes.append(codes)
-        self.counts.append(counts)
-        self.suffixes.append(suffix)
-        self.gains.append(np.where(retained[contexts], counts / (context_counts[contexts] + prior), 0.0))
-        self.rests.append(np.where(retained, (context_counts - listed + prior) / (context_counts + prior), 1.0))
-
-    def probabilities(self, ids: np.ndarray, root: np.ndarray) -> np.ndarray:
-        """Probability of each word after what precedes it, given its probability at the root."""
-        p, entry = root.copy(), ids
-        for level in range(len(self.codes)):
-            contexts = np.append(-1, entry[:-1])
-            has = contexts >= 0
-            p[has] *= self.rests[level][contexts[has]]
-            entry = self._find(level, contexts, ids)
-            found = entry >= 0
-            p[found] += self.gains[level][entry[found]]
-        return p
-
-
-def _summed(texts: DataFrame, make, key: str) -> DataFrame:
-    """Counts that the tasks have made for ``key``, added up."""
-    return map_texts(texts, make, f"key {key}, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def count_words(texts: DataFrame) -> DataFrame:
-    """``key`` (the word's bytes) and ``n`` for all tokens."""
+def _joined(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """Hash of a sequence from those of its parts without the last and without the first word."""
+    return mix64(mix64(contexts.view(np.uint64), 1) + suffixes.view(np.uint64), 2).view(np.int64)
 
-    def make():
-        def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
-            counts: Counter[bytes] = Counter()
-            for text in batch["text"].to_pylist():
-                counts.update(tokens_of(text))
-            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["key", "n"])
 
-        return apply
+class Sequences(dict):
+    """Hashes of words, remembered, and of the word sequences that end at each token."""
 
-    return _summed(texts, make, "binary")
+    def __missing__(self, word: bytes) -> int:
+        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        return value
 
+    def levels(self, tokens: list[bytes], depth: int) -> list[np.ndarray]:
+        """For 1 to ``depth + 1`` words, the hash of the sequence ending at each token; 0 where a text is too short."""
+        if len(self) > CACHE_WORDS:
+            self.clear()
+        words = np.fromiter(map(self.__getitem__, tokens), np.uint64, len(tokens)).view(np.int64)
+        inside, levels = words[:-1] != np.uint64(self[END]).view(np.int64), [words]
+        for _ in range(depth):
+            last = levels[-1]
+            whole = inside & (last[:-1] != 0) & (last[1:] != 0)
+            levels.append(np.append(0, np.where(whole, _joined(last[:-1], last[1:]), 0)))
+        return levels
 
-def _count_sequences(texts: DataFrame, tree: SuffixTree) -> DataFrame:
-    def make():
-        def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
-            found = [tree.next_codes(tree.word_ids(tokens_of(text))) for text in batch["text"].to_pylist()]
-            codes, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], ["key", "n"])
 
-        return apply
+def count_sequences(texts: DataFrame, min_count: int, depth: int) -> DataFrame:
+    """``id``, ``context``, ``suffix`` and ``n`` of all words (``context`` 0) and of the sequences that occur ``min_count`` times."""
 
-    return _summed(texts, make, "long")
+    def make():
+        sequences = Sequences()
 
+        def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
+            levels = sequences.levels([t for text in batch["text"].to_pylist() for t in tokens_of(text)], depth)
+            found = []
+            for k, ids in enumerate(levels):
+                _, at, n = np.unique(ids, return_index=True, return_counts=True)
+                at, n = at[ids[at] != 0], n[ids[at] != 0]
+                found.append((levels[k - 1][at - 1] if k else np.zeros(len(at), np.int64), levels[k - 1][at] if k else ids[at], n))
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["context", "suffix", "n"])
 
-def learn_tree(
-    texts: DataFrame, words: DataFrame, total: int, min_share: float = MIN_SHARE, depth: int = DEPTH, min_gain: float = MIN_GAIN, prior: float = PRIOR_TOKENS
-) -> SuffixTree:
-    """Suffix tree of the training ``texts``, given their counted ``words``.
+        return apply
 
-    What reaches the driver is bounded: at most ``1 / min_share`` entries a level.
-    """
-    least = max(2, int(np.ceil(total * min_share)))
-    common = words.filter(F.col("n") >= least).toPandas()
-    tree = SuffixTree({bytes(w): i for i, w in enumerate(common["key"])}, common["n"].to_numpy(float))
-    for _ in range(depth):
-        level = _count_sequences(texts, tree).filter(F.col("n") >= least).toPandas()
-        tree.add_level(level["key"].to_numpy(np.int64), level["n"].to_numpy(), min_gain, prior)
-    return tree
+    def name():
+        def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
+            context, suffix = batch["context"].to_numpy(), batch["suffix"].to_numpy()
+            return pa.RecordBatch.from_arrays([pa.array(np.where(context == 0, suffix, _joined(context, suffix))), *batch.columns], ["id", *batch.schema.names])
 
+        return apply
 
-def score_texts(docs: DataFrame, buckets: int = 5, held_bucket: int = 1, id_col: str = "doc_id", text_col: str = "text", **tree_options) -> DataFrame:
+    counted = map_texts(texts, make, "context long, suffix long, n long").groupBy("context", "suffix").agg(F.sum("n").alias("n"))
+    return map_texts(counted.filter((F.col("context") == 0) | (F.col("n") >= min_count)), name, "id long, context long, suffix long, n long")
+
+
+def learn_tree(counted: DataFrame, total: int, min_gain: float = MIN_GAIN, prior: float = PRIOR_TOKENS) -> DataFrame:
+    """The suffix tree of ``counted`` sequences as a table: ``id``, ``kind`` (``COUNT``, ``OWN`` or ``REST``) and ``value``."""
+    words, longer = counted.filter("context = 0"), counted.filter("context != 0")
+    rated = longer.join(counted.select(F.col("id").alias("context"), F.col("n").alias("context_n")), "context")
+    rated = materialize(rated.withColumn("share", F.col("n") / F.col("context_n")))
+    shares = words.select("id", (F.col("n") / F.lit(max(total, 1))).alias("share")).unionByName(rated.select("id", "share"))
+    gained = rated.join(shares.select(F.col("id").alias("suffix"), F.col("share").alias("expected")), "suffix").groupBy("context", "context_n")
+    retained = gained.agg(F.sum(F.col("n") * F.log(F.col("share") / F.col("expected"))).alias("gain"), F.sum("n").alias("listed"))
+    retained = materialize(retained.filter(F.col("gain") >= min_gain))
+    row = lambda frame, key, kind, value: frame.select(F.col(key).alias("id"), F.lit(kind).alias("kind"), value.cast("double").alias("value"))
+    own = row(rated.join(retained.select("context"), "context", "left_semi"), "id", OWN, F.col("n") / (F.col("context_n") + prior))
+    rest = row(retained, "context", REST, (F.col("context_n") - F.col("listed") + prior) / (F.col("context_n") + prior))
+    return row(words, "id", COUNT, F.col("n")).unionByName(own).unionByName(rest)
+
+
+def _looked_up(ids: np.ndarray, keys: np.ndarray, values: np.ndarray, default: float) -> np.ndarray:
+    """The value of each id among sorted ``keys``."""
+    if not len(keys):
+        return np.full(len(ids), default)
+    at = np.minimum(np.searchsorted(keys, ids), len(keys) - 1)
+    return np.where(keys[at] == ids, values[at], default)
+
+
+def score_texts(
+    docs: DataFrame, buckets: int = 5, held_bucket: int = 1, id_col: str = "doc_id", text_col: str = "text",
+    min_count: int = MIN_COUNT, depth: int = DEPTH, **tree_options,
+) -> DataFrame:
     """Log10 probabilities of all texts, learned from those not held out.
 
     A document is held out when the CRC-32 of its id (as text) falls into
@@ -178,44 +139,46 @@ def score_texts(docs: DataFrame, buckets: int = 5, held_bucket: int = 1, id_col:
     """
     held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % buckets == held_bucket, F.lit(False))
     texts = texts_of(docs, id_col, text_col).withColumn("held_out", held)
-    training = texts.filter(~F.col("held_out")).select("doc_id", "text")
-    words = materialize(count_words(training))
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tree = learn_tree(training, words, total, **tree_options)
+    counted = materialize(count_sequences(texts.filter(~F.col("held_out")).select("text"), min_count, depth))
+    total, distinct = counted.filter("context = 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    tree = learn_tree(counted, total, **tree_options)
     mass = total + 0.5 * (distinct + 1)
 
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
     blocked = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)))
 
-    def list_words(rows: pa.Table) -> pa.Table:
-        known: set[bytes] = set()
-        for text in rows["text"]:
-            known.update(tokens_of(text.as_py()))
-        block = pa.array(np.full(len(known), rows["block"][0].as_py(), np.int64))
-        return pa.table({"block": block, "key": pa.array(known, pa.binary())})
+    def list_sequences(rows: pa.Table) -> pa.Table:
+        sequences, found = Sequences(), []
+        for batch in rows.to_batches(max_chunksize=2000):
+            levels = sequences.levels([t for text in batch["text"].to_pylist() for t in tokens_of(text)], depth)
+            found.append(np.unique(np.concatenate(levels)))
+        ids = np.unique(np.concatenate(found))
+        return pa.table({"block": np.full(len(ids), rows["block"][0].as_py(), np.int64), "id": ids})
 
-    wanted = blocked.groupBy("block").applyInArrow(list_words, "block long, key binary")
-    counts = wanted.join(words, "key", "left").select("block", "key", F.coalesce("n", F.lit(0)).alias("n"))
+    wanted = blocked.groupBy("block").applyInArrow(list_sequences, "block long, id long")
+    entries = wanted.join(tree, "id")
 
     def score(rows: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
-        keys = [bytes(k) for k in own["key"]]
-        place = dict(zip(keys, range(len(keys))))
-        seen, common = own["n"].to_numpy(), tree.word_ids(keys)
-        out = []
+        own = own.sort_values("id")
+        kinds = [own[own["kind"] == kind] for kind in (COUNT, OWN, REST)]
+        counts, owns, rests = ((k["id"].to_numpy(), k["value"].to_numpy()) for k in kinds)
+        sequences, out = Sequences(), []
         for text in rows["text"]:
-            tokens = tokens_of(text)
-            at = np.fromiter(map(place.__getitem__, tokens), np.int64, len(tokens))
-            root = (seen[at] + 0.5) / mass
-            p = tree.probabilities(common[at], root)
-            out.append((len(tokens), int((seen[at] > 0).sum()), float(np.log10(root).sum()), float(np.log10(p).sum())))
+            levels = sequences.levels(tokens_of(text), depth)
+            seen = _looked_up(levels[0], *counts, 0.0)
+            root = (seen + 0.5) / mass
+            p = root.copy()
+            for contexts, ids in zip(levels, levels[1:]):
+                p[1:] = p[1:] * _looked_up(contexts[:-1], *rests, 1.0) + _looked_up(ids[1:], *owns, 0.0)
+            out.append((len(seen), int((seen > 0).sum()), float(np.log10(root).sum()), float(np.log10(p).sum())))
         scored = pd.DataFrame(out, columns=["n_tokens", "n_known", "base_score", "score"])
         return pd.concat([rows[["doc_id", "held_out"]].reset_index(drop=True), scored], axis=1).assign(train_tokens=total)
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     return (
         blocked.groupBy("block")
-        .cogroup(counts.groupBy("block"))
+        .cogroup(entries.groupBy("block"))
         .applyInPandas(score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     )
 

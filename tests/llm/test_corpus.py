@@ -144,6 +144,15 @@ def test_language_model(docs):
     assert sum(r.score for r in seen) > sum(r.base_score for r in seen)
 
 
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    """Made-up texts: a phrase seen 20 times among 6 million other tokens still predicts its last word."""
+    filler = " ".join(f"w{i % 997}" for i in range(20_000))
+    rows = [(i, filler) for i in range(300)] + [(1000 + i, "amber lanterns drift") for i in range(20)]
+    got = suffix_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), held_bucket=-1).filter("doc_id >= 1000").first()
+    # Word frequencies alone give each of these words about 5 digits.
+    assert got.n_tokens == 4 and got.base_score < -15 and got.score > got.base_score + 9
+
+
 def test_filter_on_held_out_documents(spark):
     """Made-up documents; the bad ones hold one of three marker words."""
     pick, rows, labels = random.Random(2), [], []
