@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 
 import numpy as np
@@ -34,20 +35,40 @@ CAPACITY = 1024
 END_ID = 2
 #: Pieces packed together, on average.
 GROUP_PIECES = 50_000
-
-
-def load_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary of a ``tokenizers`` file; its ids are also its merge ranks."""
-    with open(path, encoding="utf-8") as file:
-        spec = json.load(file)
-    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    byte_of = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
-    ranks = {
-        bytes(map(byte_of.__getitem__, token)): rank
-        for token, rank in spec["model"]["vocab"].items()
-        if token not in special
-    }
-    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+#: Runs of blanks that are encoded as one piece without searching for matches, which fails on runs of a million.
+LONG_BLANKS = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
+
+class TextEncoder:
+    """Ids under the byte-level vocabulary of a ``tokenizers`` file, whose ids are also its merge ranks."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        byte_of = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
+        self.tokens = {
+            rank: bytes(map(byte_of.__getitem__, token))
+            for token, rank in spec["model"]["vocab"].items()
+            if token not in special
+        }
+        ranks = {token: rank for rank, token in self.tokens.items()}
+        self.specials = tuple(special)
+        self.split = tiktoken.Encoding("split", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.whole = tiktoken.Encoding("whole", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str, with_specials: bool = True) -> np.ndarray:
+        """Ids of ``text``; special tokens written out in it count as such or as plain text."""
+        allowed, parts, done = "all" if with_specials else set(), [], 0
+        for run in LONG_BLANKS.finditer(text):
+            # The split pattern leaves the last blank before other text to what follows.
+            closed = run.end() == len(text) or with_specials and text.startswith(self.specials, run.end())
+            end = run.end() if closed else run.end() - 1
+            parts.append(self.split.encode_to_numpy(text[done : run.start()], allowed_special=allowed, disallowed_special=()))
+            parts.append(self.whole.encode_to_numpy(text[run.start() : end], disallowed_special=()))
+            done = end
+        parts.append(self.split.encode_to_numpy(text[done:], allowed_special=allowed, disallowed_special=()))
+        return np.concatenate(parts) if len(parts) > 1 else parts[0]
 
 
 def document_pieces(
@@ -66,13 +87,13 @@ def document_pieces(
     """
 
     def make():
-        encoding = load_encoding(tokenizer_path)
+        encoder = TextEncoder(tokenizer_path)
         end = np.array([end_id], "<u4")
 
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
             owner, piece, start, length, crc = [], [], [], [], []
             for row, text in enumerate(batch["text"].to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(text, allowed_special="all").astype("<u4"), end)
+                ids = np.append(encoder.encode(text).astype("<u4"), end)
                 cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     owner.append(row)
