@@ -92,7 +92,7 @@ def _meeting_key(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(one_bit, a & ~lowest, np.where(a & lowest, flipped, b ^ lowest))
 
 
-def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``vec_id``, ``vector`` (array of double, null if it cannot be compared)."""
     vector = own_column(vectors, vector_col).cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -190,7 +190,7 @@ def near_duplicate_vectors(
     link with nothing, nor do those with a null id or of another length than
     most. Further columns are not carried.
     """
-    rows = materialize(_usable(vectors, id_col, vector_col))
+    rows = materialize(usable_vectors(vectors, id_col, vector_col))
     length = rows.filter("vector is not null").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     comparable = rows.filter(F.size("vector") == (length["n"] if length else 0))
     unique = materialize(comparable.groupBy("vector").agg(F.min("vec_id").alias("lowest"), F.count("*").alias("copies")))
