@@ -31,6 +31,8 @@ from starmetrics.llm.packing import TextEncoder
 from starmetrics.sources.workspace import shared_dir
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
+#: Bytes of text aligned at once, as the arrays take many times as much, and how many such slices make a block.
+ALIGNED_BYTES, BLOCK_SLICES = 1 << 20, 8
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -156,9 +158,9 @@ def link_tokens(docs: DataFrame, byte_path: str, piece_path: str, id_col: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = PairAligner(byte_path, piece_path)
-        for number, part in enumerate(slices(batches)):
+        for number, part in enumerate(slices(batches, ALIGNED_BYTES)):
             found = aligner.align(part["text"].to_pylist())
-            block = (TaskContext.get().partitionId() << 32) + number
+            block = (TaskContext.get().partitionId() << 32) + number // BLOCK_SLICES
             lists = [pa.ListArray.from_arrays(pa.array(found["offsets"], pa.int32()), pa.array(found[name])) for name in ("pair", "times")]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(part.num_rows, block)), part["doc_id"], *(pa.array(found[n]) for n in ("n_a", "n_b", "n_groups", "n_links")), pa.array(found["digests"], pa.string()), *lists],

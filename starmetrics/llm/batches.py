@@ -40,10 +40,10 @@ def texts_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that a slice holds about ``SLICE_BYTES`` of data."""
+def slices(batches: Iterator[pa.RecordBatch], size: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that a slice holds about ``size`` bytes of data, ``SLICE_BYTES`` unless given."""
     for batch in batches:
-        rows = max(1, int(batch.num_rows * SLICE_BYTES / max(batch.nbytes, 1)))
+        rows = max(1, int(batch.num_rows * (size or SLICE_BYTES) / max(batch.nbytes, 1)))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
 

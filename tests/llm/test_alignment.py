@@ -12,7 +12,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from starmetrics.llm import alignment, batches, packing, token_counts
+from starmetrics.llm import alignment, packing, token_counts
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 PATHS = os.path.join(FOLDER, alignment.BYTE_FILE), os.path.join(FOLDER, alignment.PIECE_FILE)
@@ -64,9 +64,9 @@ def _expected(texts):
         )
 
 
-@pytest.mark.parametrize("slice_bytes", [batches.SLICE_BYTES, 2000])
-def test_alignment_equals_comparing_all_ends(spark, monkeypatch, slice_bytes):
-    monkeypatch.setattr(batches, "SLICE_BYTES", slice_bytes)
+@pytest.mark.parametrize("aligned_bytes", [alignment.ALIGNED_BYTES, 500])
+def test_alignment_equals_comparing_all_ends(spark, monkeypatch, aligned_bytes):
+    monkeypatch.setattr(alignment, "ALIGNED_BYTES", aligned_bytes)
     texts = _texts()
     docs = spark.createDataFrame([(t, i // 2, 5) for i, t in enumerate(texts)], "text string, doc_id long, N_A int")
     got = alignment.align_tokens(docs, *PATHS).collect()
