@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmetrics.functions.dates import month_index, month_start_of_index, whole_days_floor
+from starmetrics.operators.stats import survival_curve
 from starmetrics.plans.commerce.prepare import is_delivered
 from starmetrics.sources.tables import read_table
 
@@ -96,6 +97,27 @@ def on_time_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def delivery_waiting_times(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Share of a state's orders still not delivered after so many days, for every day on which some arrived.
+
+    Orders on their way count as waiting up to the latest purchase or delivery
+    of the whole table, so slow deliveries are not missed because they are not
+    over yet. Canceled and unavailable orders, delivered ones without a time and
+    negative times are left out. An unknown state is a group of its own.
+    """
+    purchased, delivered, _ = _times()
+    latest = F.broadcast(orders.agg(F.greatest(F.max(purchased), F.max(delivered)).alias("latest")))
+    arrived = is_delivered()
+    waiting = ~arrived & ~F.col("status").isin("canceled", "unavailable")
+    end = F.when(arrived, delivered).when(waiting, F.col("latest"))
+    o = orders.select("customer_id", "status", "purchased_at", "delivered_at").crossJoin(latest)
+    o = o.select("customer_id", arrived.alias("arrived"), whole_days_floor(purchased, end).alias("day")).filter("day >= 0")
+    placed = o.join(customers.select("customer_id", "state"), "customer_id", "left")
+    return survival_curve(placed, ["state"], "day", "arrived").select(
+        "state", "day", "at_risk", F.col("events").alias("arrived"), F.col("survival").alias("waiting_share")
+    )
+
+
 def delivery_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ``delivery_metrics`` over the raw tables of ``data_dir``."""
     return delivery_metrics(read_table(spark, data_dir, "shop_orders"))
@@ -109,3 +131,8 @@ def delivery_days_by_customer_job(spark: SparkSession, data_dir: str) -> DataFra
 def on_time_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ``on_time_by_state`` over the raw tables of ``data_dir``."""
     return on_time_by_state(read_table(spark, data_dir, "shop_orders"), read_table(spark, data_dir, "shoppers"))
+
+
+def delivery_waiting_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``delivery_waiting_times`` over the raw tables of ``data_dir``."""
+    return delivery_waiting_times(read_table(spark, data_dir, "shop_orders"), read_table(spark, data_dir, "shoppers"))

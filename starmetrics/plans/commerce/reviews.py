@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmetrics.functions.dates import month_index, month_start_of_index, whole_days_floor
 from starmetrics.functions.nulls import blank_sub, count_or_null
+from starmetrics.operators.materialize import materialize
 from starmetrics.operators.ranking import top_k
-from starmetrics.operators.stats import pearson
+from starmetrics.operators.stats import likelihood_ratio, pearson
 from starmetrics.plans.commerce.prepare import is_delivered, product_categories
 from starmetrics.sources.tables import read_table
 
@@ -85,6 +86,11 @@ def review_by_category_month(reviews, orders, lines, products, names) -> DataFra
     return agg.select("category_en", month_start_of_index("m").alias("month_start"), "reviews", "mean_score")
 
 
+def _words(comment: str) -> Column:
+    """Maximal runs of Unicode letters, lower-cased."""
+    return F.regexp_extract_all(F.lower(comment), F.lit(r"\p{L}+"), 0)
+
+
 def negative_review_terms(reviews: DataFrame, k: int = 20, stop_words=STOP_WORDS_PT) -> DataFrame:
     """Most frequent words in comments of reviews scored 1 or 2.
 
@@ -93,13 +99,33 @@ def negative_review_terms(reviews: DataFrame, k: int = 20, stop_words=STOP_WORDS
     per partition before the shuffle.
     """
     r = reviews.filter(F.col("score").isin(1, 2) & F.col("comment").isNotNull())
-    words = r.select(F.explode(F.regexp_extract_all(F.lower("comment"), F.lit(r"\p{L}+"), 0)).alias("word"))
+    words = r.select(F.explode(_words("comment")).alias("word"))
     words = words.filter(~F.col("word").isin(*stop_words))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
     t = top_k(counts, k, [F.col("occurrences").desc(), F.col("word").asc()])
     return t.select(F.col("position").cast("int"), "word", "occurrences")
 
 
+def bad_review_phrases(reviews: DataFrame) -> DataFrame:
+    """Two-word phrases of comments scored 1 or 2, with the evidence that they belong to bad reviews.
+
+    ``score`` is the log-likelihood ratio of the phrase's counts in bad and in
+    other comments against equal shares in both; it is negative for phrases that
+    bad reviews use less. Phrases are counted before anything is shuffled, so a
+    very common one costs one row per task.
+    """
+    scored = reviews.filter(F.col("score").isNotNull() & F.col("comment").isNotNull())
+    words = scored.select((F.col("score") <= 2).alias("low"), _words("comment").alias("words")).filter(F.size("words") >= 2)
+    rest = F.size("words") - 1
+    pairs = F.zip_with(F.slice("words", 1, rest), F.slice("words", 2, rest), lambda a, b: F.concat(a, F.lit(" "), b))
+    counts = words.select("low", F.explode(pairs).alias("phrase")).groupBy("phrase")
+    counts = materialize(counts.agg(F.count_if("low").alias("low_count"), F.count_if(~F.col("low")).alias("other_count")))
+    totals = F.broadcast(counts.agg(F.sum("low_count").alias("low_total"), F.sum("other_count").alias("other_total")))
+    return counts.filter("low_count > 0").crossJoin(totals).select(
+        "phrase", "low_count", "other_count", F.round(likelihood_ratio("low_count", "other_count", "low_total", "other_total"), 2).alias("score")
+    )
+
+
 def delivery_vs_review(orders: DataFrame, reviews: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer state: delivery days against mean review score of the order."""
     per_order = (
@@ -150,3 +176,8 @@ def delivery_vs_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "shop_reviews"),
         read_table(spark, data_dir, "shoppers"),
     )
+
+
+def bad_review_phrases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``bad_review_phrases`` over the raw reviews of ``data_dir``."""
+    return bad_review_phrases(read_table(spark, data_dir, "shop_reviews"))

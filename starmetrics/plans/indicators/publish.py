@@ -5,25 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmetrics.plans.indicators.history import current_series, refresh_history
 from starmetrics.plans.indicators.star import (
     FACT_COLUMNS,
-    KEY,
     TRAFFIC_LIGHT_BOUNDS,
     calendar_dim,
     fact_rows,
     latest_observations,
 )
 from starmetrics.sources.catalog import publish_table
-from starmetrics.sources.sinks import merge_latest, write_table
+from starmetrics.sources.sinks import write_table
 from starmetrics.sources.tables import read_table
 from starmetrics.sources.workspace import shared_dir, shared_root
 
 
 def merge_observations(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
-    """Upsert a batch of observations into the current series at ``target``."""
-    cols = ["entity", "code", "obs_date", "value", "loaded_at"]
-    dated = batch.select(*cols, F.year("obs_date").alias("year"))
-    return merge_latest(spark, dated, target, KEY, "loaded_at", group="year").select(*cols)
+    """Upsert a batch of observations into the series stored at ``target``; return the current series.
+
+    A value is replaced only by one that was loaded later, in whatever order the
+    batches arrive, and re-applying a batch changes nothing. Replaced values stay
+    in the history.
+    """
+    return current_series(refresh_history(spark, batch, target))
 
 
 def write_fact(fact_with_dates: DataFrame, path: str) -> DataFrame:

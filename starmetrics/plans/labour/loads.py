@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from starmetrics.plans.labour.prepare import CLEAN_COLUMNS, clean_movements
 from starmetrics.sources.files import parse_legacy_files, read_legacy_csv_columns
+from starmetrics.sources.loads import read_current, replace_groups
 from starmetrics.sources.schemas import MOVEMENTS
 from starmetrics.sources.sinks import write_table
-from starmetrics.sources.snapshots import read_current, replace_groups
 from starmetrics.sources.tables import read_table
 from starmetrics.sources.workspace import shared_dir
 

@@ -1,9 +1,7 @@
 """Writing tables without ever deleting data.
 
-A fresh table goes to a new folder (the write fails if the folder already
-holds data), and a keyed merge adds a load to a table with commit records
-(``snapshots``), so a failed write leaves the previous state readable.
-Writers return the table read back from storage with the declared schema, so
+A fresh table goes to a new folder; the write fails if the folder already
+holds data. Writers return the table read back from storage with the declared schema, so
 downstream steps start from the written files (a lineage cut) and a lost
 executor never recomputes the upstream plan.
 """
@@ -12,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from starmetrics.sources.snapshots import commit_load, latest_snapshot, read_snapshot, write_load
+from pyspark.sql.types import StructType
 
 
 def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -23,6 +21,16 @@ def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
+def read_if_any(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path`` with the given ``schema``; no rows if nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a new table at ``path`` (optionally partitioned).
 
@@ -36,41 +44,3 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
         w = df.hint("rebalance", *[F.col(c) for c in partition_by]).write.partitionBy(*partition_by)
     w.mode("errorifexists").parquet(path)
     return read_back(df.sparkSession, path, df)
-
-
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """One row per key: the row with the greatest ``order_col``.
-
-    Implemented as ``max(struct(order_col, *rest))``, an aggregation with a
-    partial step, so duplicates of a hot key collapse before the shuffle.
-    """
-    rest = [c for c in df.columns if c not in keys and c != order_col]
-    latest = df.groupBy(*keys).agg(F.max(F.struct(order_col, *rest)).alias("__l"))
-    return latest.select(*keys, *[F.col(f"__l.{c}").alias(c) for c in df.columns if c not in keys]).select(
-        *df.columns
-    )
-
-
-def merge_latest(
-    spark: SparkSession,
-    batch: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    order_col: str,
-    group: str,
-) -> DataFrame:
-    """Upsert ``batch`` into the keyed Parquet table at ``path``; return the table.
-
-    New keys are inserted; an existing key is replaced only by a row with a
-    greater ``order_col``, so an older load never overwrites a newer one and
-    re-applying a batch changes nothing. ``group`` is a column that the keys
-    determine and that takes few values (such as a year): only the groups in
-    the batch are read and written again. A merge that started from a state
-    which another one has replaced since fails with ``CommitConflict``.
-    """
-    base = latest_snapshot(spark, path)
-    touched = [r[0] for r in batch.select(group).distinct().collect()]
-    current = read_snapshot(spark, path, batch, group, base, only=touched)
-    load = write_load(latest_per_key(current.unionByName(batch), keys, order_col), path, group)
-    merged = commit_load(spark, path, batch, group, load, touched, base)
-    return read_snapshot(spark, path, batch, group, merged)

@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
+from itertools import chain, combinations
+
+import pytest
 
 from pyspark.sql import functions as F
 
-from starmetrics.plans.commerce import comparisons, customers, delivery, prepare, reviews as rv, rfm, sales
+from starmetrics.plans import city_names
+from starmetrics.plans.commerce import active, baskets, comparisons, customers, delivery, prepare, reviews as rv, rfm, sales
 from starmetrics.sources import schemas
+from starmetrics.sources.tables import read_table
+from starmetrics.sources.workspace import shared_dir
 from tests.builders import line, lines, order, orders, review, reviews, rows_of
 
 T = dt.datetime
@@ -249,3 +256,80 @@ def test_city_names_in_one_spelling(spark):
     names = ["São  Lavi ", "SAO LAVI", "são\u00a0lavi", "sa\u0303o lavi", None, "Çã"]
     df = spark.createDataFrame([(n,) for n in names], "city string")
     assert [r[0] for r in df.select(customers.plain_name(F.col("city"))).collect()] == ["sao lavi"] * 4 + [None, "ca"]
+
+
+def test_waiting_orders_count_until_now(spark):
+    """Arrivals after 3 and 5 days; one order has waited for 4, others never count."""
+    start = T(2024, 1, 1)
+    day = lambda n: start + dt.timedelta(days=n)
+    o = orders(spark, [
+        order("a", day(0), delivered=day(3)), order("b", day(0), delivered=day(5), customer="c2"), order("c", day(1), status="shipped"),
+        order("d", day(0), status="canceled"), order("e", day(0)), order("f", day(4), delivered=day(2))])
+    people = rows_of(spark, schemas.SHOPPERS, [{"customer_id": c, "zip_prefix": "1", "state": "SP"} for c in ("c1", "c2")])
+    got = [tuple(r) for r in delivery.delivery_waiting_times(o, people).orderBy("day").collect()]
+    assert [g[:4] for g in got] == [("SP", 3, 3, 1), ("SP", 5, 1, 1)]
+    assert [g[4] for g in got] == pytest.approx([2 / 3, 0.0])
+
+
+def test_active_customers_count_once_a_window(spark, sf001):
+    """Few customers exactly, also when orders are summarized again; many within the sketch's error."""
+    path = shared_dir(spark, "t_summaries")
+    o = orders(spark, [order("a", T(2021, 3, 5)), order("b", T(2021, 4, 1)), order("c", T(2022, 6, 1), status="created", customer="c2")])
+    for part in (o, o.filter("order_id = 'a'")):
+        active.add_customer_summaries(part, path)
+    rows = active.active_customers(spark.read.schema(active.SUMMARY_SCHEMA).parquet(path)).orderBy("month_start").collect()
+    assert rows[0]["month_start"] == dt.date(2021, 3, 1)
+    assert [r["active_customers"] for r in rows] == [1] * 13 + [0, 0, 1]
+
+    many = spark.range(400_000).select(F.concat(F.lit("c"), F.col("id") % 150_000).alias("customer_id"), F.expr("timestamp_ntz'2024-01-15' + make_interval(0, cast(id % 8 as int))").alias("purchased_at"))
+    path = shared_dir(spark, "t_summaries")
+    active.add_customer_summaries(many, path)
+    last = active.active_customers(spark.read.schema(active.SUMMARY_SCHEMA).parquet(path)).orderBy(F.desc("month_start")).first()
+    assert last["active_customers"] == pytest.approx(150_000, rel=0.05)
+
+
+def _rules(baskets, least):
+    """All rules of sets found in ``least`` baskets, by listing every subset of every basket."""
+    held = Counter(chain.from_iterable(combinations(sorted(b), n) for b in baskets for n in range(1, len(b) + 1)))
+    for items, n in held.items():
+        for last in items if len(items) > 1 and n >= least else ():
+            rest = tuple(i for i in items if i != last)
+            yield rest, last, n, n / len(baskets), n / held[rest], n / held[rest] / (held[(last,)] / len(baskets))
+
+
+def test_products_bought_together(spark, sf001):
+    o = orders(spark, [order(i, T(2024, 1, 1)) for i in "abcd"] + [order("x", T(2024, 1, 1), status="shipped"), order("none", T(2024, 1, 1))])
+    sold = [("a", "p"), ("a", "q"), ("a", "q"), ("b", "p"), ("b", "q"), ("c", "p"), ("d", "r"), ("x", "p"), ("x", "r")]
+    li = lines(spark, [line(i, 1, 0, n, product=p) for n, (i, p) in enumerate(sold)])
+    got = {r["consequent"]: tuple(r) for r in baskets.bought_together(o, li).collect()}
+    assert got["q"] == (["p"], "q", 2, 0.5, pytest.approx(2 / 3), pytest.approx(4 / 3)) and got["p"] == (["q"], "p", 2, 0.5, 1.0, pytest.approx(4 / 3))
+    assert baskets.bought_together(o.limit(0), li).count() == 0
+
+    # Real baskets with products folded into 6, so that larger sets recur.
+    o, li = read_table(spark, sf001, "shop_orders"), read_table(spark, sf001, "order_lines")
+    li = li.withColumn("product_id", (F.abs(F.hash("product_id")) % 6).cast("string"))
+    held = li.join(o.filter("status = 'delivered'"), "order_id").groupBy("order_id").agg(F.collect_set("product_id").alias("p")).collect()
+    want = {(a, c): r for a, c, *r in _rules([b["p"] for b in held], 2)}
+    got = {(tuple(r["antecedent"]), r["consequent"]): list(r)[2:] for r in baskets.bought_together(o, li).collect()}
+    assert got.keys() == want.keys() and max(len(a) for a, _ in got) > 1
+    assert all(got[k] == pytest.approx(want[k]) for k in want)
+
+
+def test_phrases_of_bad_reviews(spark):
+    """Counts 10 of 100 and 5 of 400, in made-up comments."""
+    texts = [(1, "Não, recebi")] * 10 + [(5, "não recebi")] * 5 + [(2, "a b")] * 90 + [(4, "a b")] * 395 + [(None, "não recebi"), (1, "só"), (1, None)]
+    r = reviews(spark, [review(str(i), "o", score, comment=text) for i, (score, text) in enumerate(texts)])
+    got = {r["phrase"]: tuple(r)[1:] for r in rv.bad_review_phrases(r).collect()}
+    assert got == {"não recebi": (10, 5, 15.97), "a b": (90, 395, -15.97)}
+
+
+def test_misspelt_city_names(spark):
+    """Every pair one edit apart, found through shared keys; made-up names."""
+    names = ["sao lavi", "são levi", "Sao  Lvi", "sao lavvi", "soa lavi", "lavi", "a", "b", "", " ", "ab", "ba"]
+    uses = spark.createDataFrame([(s, n) for s in ("SP", "RJ") for k, n in enumerate(names) for _ in range(1 if s == "RJ" else 20 - k)] + [("SP", None), (None, "lavj")], "state string, city string")
+    got = {tuple(r)[1:] for r in city_names.city_name_suspects(uses.filter("state = 'SP'"), uses.limit(0)).collect()}
+    assert got == {
+        ("sao levi", "sao lavi", 19, 20), ("sao lvi", "sao lavi", 18, 20), ("sao lavvi", "sao lavi", 17, 20), ("sao lvi", "sao levi", 18, 19),
+        ("b", "a", 13, 14), ("ab", "a", 10, 14), ("ab", "b", 10, 13), ("ba", "a", 9, 14), ("ba", "b", 9, 13)}
+    tied = {(r["city"], r["likely_city"]) for r in city_names.city_name_suspects(uses.filter("state = 'RJ'")).collect()}
+    assert ("b", "a") in tied and ("sao levi", "sao lavi") in tied and len(tied) == 9

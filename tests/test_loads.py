@@ -15,21 +15,15 @@ from starmetrics.plans.commerce.loads import load_reviews
 from starmetrics.plans.indicators.publish import merge_observations, publish_star
 from starmetrics.plans.indicators.star import latest_observations
 from starmetrics.plans.labour import loads as labour_loads
+from starmetrics.plans.labour.flows import labour_flows
 from starmetrics.plans.labour.prepare import clean_movements
 from starmetrics.sources.files import read_legacy_csv, write_quoted_csv
 from starmetrics.sources.jdbc import read_relational
+from starmetrics.sources.loads import read_current, replace_groups, write_load
 from starmetrics.sources.schemas import MOVEMENTS
-from starmetrics.sources.snapshots import (
-    CommitConflict,
-    commit_load,
-    latest_snapshot,
-    read_current,
-    replace_groups,
-    write_load,
-)
 from starmetrics.sources.tables import read_table
 from starmetrics.sources.workspace import shared_dir
-from starmetrics.streaming import ingest
+from starmetrics.streaming import ingest, live_flows
 from tests.builders import movement, movements, obs, review, reviews
 
 
@@ -51,19 +45,17 @@ def test_merge_is_order_and_batch_independent(spark):
     assert _same(a, b)
     assert _same(a, latest_observations(b1.unionByName(b2)))
     assert a.filter("code = 'IPCA' AND entity = 'E'").first()["value"] == Decimal("0.6000")
-    # Every merge added a load; none was removed.
-    assert latest_snapshot(spark, forward).number == len(os.listdir(f"{forward}/data")) == 4
 
 
 def test_merge_leaves_other_years_in_place(spark):
     early, late = dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)
     target = shared_dir(spark, "t_merge_years")
     merge_observations(spark, obs(spark, [("E", "IPCA", f"{y}-01-01", 0.4, early) for y in (2022, 2023, 2024)]), target)
-    before = latest_snapshot(spark, target).groups
     got = merge_observations(spark, obs(spark, [("E", "IPCA", "2023-01-01", 0.7, late)]), target)
-    after = latest_snapshot(spark, target).groups
-    assert {year for year in before if before[year] != after[year]} == {2023}
     assert sorted(float(r["value"]) for r in got.collect()) == [0.4, 0.4, 0.7]
+    # Spans of one year only were written again, and none were removed.
+    written = sorted(f.split("year=")[1] for f in glob.glob(f"{target}/spans/data/load=*/year=*"))
+    assert written == ["2022", "2023", "2023", "2024"]
 
 
 def test_reload_without_valid_rows_empties_its_delivery(spark):
@@ -91,19 +83,6 @@ def test_uncommitted_loads_are_not_read(spark):
     replace_groups(new.filter("g IS NULL"), target, "g", [None])
     got = read_current(spark, target, old, "g")
     assert {(r["x"], r["g"]) for r in got.collect()} == {(1, "a"), (2, None)}
-    loads = {load for load, _ in latest_snapshot(spark, target).groups.values()}
-    assert {f.split("load=")[1].split("/")[0] for f in got.inputFiles()} <= loads
-
-
-def test_second_writer_from_the_same_state_fails(spark):
-    target = shared_dir(spark, "t_two_writers")
-    df = spark.createDataFrame([(1, "a")], "x int, g string")
-    base = latest_snapshot(spark, target)
-    loads = [write_load(df, target, "g") for _ in range(2)]
-    commit_load(spark, target, df, "g", loads[0], ["a"], base)
-    with pytest.raises(CommitConflict):
-        commit_load(spark, target, df, "g", loads[1], ["a"], base)
-    assert _same(read_current(spark, target, df, "g"), df)
 
 
 def test_incremental_load_replaces_only_reloaded_deliveries(spark):
@@ -140,6 +119,28 @@ def test_stream_ingest_is_exactly_once_across_restarts(spark):
     assert got.filter("year = 2022").count() == 1
 
 
+def test_live_net_jobs_follow_every_batch(spark):
+    """Stops, restarts, a batch run again and a file for an old month; equal to the batch figures each time."""
+    base = shared_dir(spark, "t_live")
+    landing, figures, ckpt = f"{base}/landing", f"{base}/figures", f"{base}/checkpoint"
+    assert live_flows.read_live_flows(spark, figures).count() == 0
+    parts = [
+        [movement(period="202412"), movement(period="202412", state=None, movement_type=2), movement(period="202412", movement_type=3)],
+        [movement(period="202201", movement_type=2), movement(period="202412"), movement(period="202412"), movement(period="202400")],
+        [movement(period="202201", movement_type=2)],
+    ]
+    for n in range(1, 4):
+        movements(spark, parts[n - 1]).coalesce(1).write.mode("append").parquet(landing)
+        for _ in range(2):
+            live_flows.start_live_flows(spark, landing, figures, ckpt, max_files_per_trigger=1).awaitTermination()
+        got = live_flows.read_live_flows(spark, figures)
+        so_far = movements(spark, [m for part in parts[:n] for m in part])
+        assert _same(got, labour_flows(clean_movements(so_far)).select(*got.columns))
+    # As after a stop between the result and the checkpoint: the last batch is written again.
+    spark.read.parquet(figures).filter("batch = 2").write.mode("append").parquet(figures)
+    assert _same(live_flows.read_live_flows(spark, figures), labour_flows(clean_movements(so_far)).select(*got.columns))
+
+
 def test_stream_takes_files_with_an_old_date(spark):
     base = shared_dir(spark, "t_stream_old")
     landing, sink, ckpt = f"{base}/landing", f"{base}/sink", f"{base}/checkpoint"
