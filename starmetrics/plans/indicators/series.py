@@ -242,12 +242,15 @@ def quarterly_series(merged: DataFrame) -> DataFrame:
 
 
 def quarterly_changes(merged: DataFrame) -> DataFrame:
-    """Unemployment and GDP growth per quarter with year-on-year changes."""
+    """Unemployment and GDP growth per quarter with year-on-year changes.
+
+    Quarters are those that start between the first and the last observation.
+    """
     q = materialize(quarterly_series(merged))
     b = month_bounds(q).select(
-        (F.col("lo") - F.pmod(F.col("lo"), F.lit(3))).alias("lo"),
+        (F.col("lo") + F.pmod(-F.col("lo"), F.lit(3))).alias("lo"),
         (F.col("hi") - F.pmod(F.col("hi"), F.lit(3))).alias("hi"),
-    )
+    ).filter("lo <= hi")
     s = on_spine(q, E, bounds=b, step=3)
     u, g = F.col("unemployment"), F.col("gdp_growth")
     return s.select(

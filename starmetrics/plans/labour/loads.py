@@ -70,9 +70,10 @@ def load_movement_files(files: DataFrame, path: str) -> DataFrame:
     """Clean the movements of landing files (``file_name``, ``content``) and store them by year and month.
 
     A movement type that is not a whole number counts as missing, so its
-    record is dropped. Repeated records stay.
+    record is dropped. Repeated records stay. Files are dealt out before they
+    are split, as a table may hold many of them in one row group.
     """
-    raw = parse_legacy_files(files.select("file_name", "content"), LANDING_HEADERS)
+    raw = parse_legacy_files(files.select("file_name", "content").repartition("file_name"), LANDING_HEADERS)
     kind = F.col("movement_type")
     raw = raw.withColumn("movement_type", F.when(kind.rlike(r"^[+-]?[0-9]+\z"), kind.try_cast("long")))
     clean = clean_movements(raw, keep=("file_name",))

@@ -128,3 +128,10 @@ def test_each_price_index_compounds_by_itself(spark):
     assert by["IPCA", 1]["rate_ytd"] == pytest.approx(2.0) and by["IPCA", 1]["rate_12m"] == pytest.approx(3.02)
     assert by["IGPM", 1]["rate"] is None and by["IGPM", 1]["rate_12m"] == pytest.approx(-1.0)
     assert by["IGPM", 2]["rate_ytd"] == pytest.approx(10.0) and by["IGPM", 2]["rate_12m"] == pytest.approx(8.9)
+
+
+def test_quarters_start_with_the_first_observation(spark):
+    rows = [("E", "DESEMPREGO", "2023-02-01", 9.0), ("E", "DESEMPREGO", "2023-04-01", 8.0), ("E", "PIB_VARIACAO", "2023-08-01", 1.0)]
+    got = series.quarterly_changes(star.latest_observations(obs(spark, rows))).orderBy("quarter_start").collect()
+    assert [(str(r["quarter_start"]), r["unemployment_ma4q"]) for r in got] == [("2023-04-01", 8.0), ("2023-07-01", 8.0)]
+    assert series.quarterly_changes(star.latest_observations(obs(spark, rows[:1]))).count() == 0
