@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from heapq import heapify, heappop, heappush
 from itertools import chain, pairwise
 
 import numpy as np
@@ -31,6 +32,8 @@ SPLIT_PATTERN = (
 )
 #: Bytes up to which a piece is merged directly; runs this short recur, so their ids are remembered.
 LEAF_BYTES = 10
+#: Bytes from which pairs are kept in a heap.
+HEAP_BYTES = 200
 #: Chunks and token pairs a task remembers before it starts afresh.
 CACHE_CHUNKS = 600_000
 #: Tokens that decoding looks up at once before results are joined up the tree.
@@ -69,6 +72,8 @@ class TreeCodec:
         known = self.merged.get(data)
         if known is not None:
             return known
+        if len(data) > HEAP_BYTES:
+            return self._merge_long(data)
         rank_of, none = self.pairs.get, len(self.tokens)
         parts = [self.single[byte] for byte in data]
         pairs = [rank_of(left << 32 | right, none) for left, right in pairwise(parts)]
@@ -90,6 +95,30 @@ class TreeCodec:
             self.merged[data] = ids
         return ids
 
+    def _merge_long(self, data: bytes) -> tuple[int, ...]:
+        """The same for many bytes, with the pairs in a heap by rank and place."""
+        rank_of = self.pairs.get
+        parts: list[int | None] = [self.single[byte] for byte in data]
+        before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
+        heap = [rank << 32 | i for i, (left, right) in enumerate(pairwise(parts)) if (rank := rank_of(left << 32 | right)) is not None]
+        heapify(heap)
+        while heap:
+            entry = heappop(heap)
+            rank, i = entry >> 32, entry & 0xFFFFFFFF
+            j = after[i]
+            # One of the two may have been merged into another token since.
+            if parts[i] is None or j == len(parts) or rank_of(parts[i] << 32 | parts[j]) != rank:
+                continue
+            parts[i], parts[j], k = rank, None, after[j]
+            after[i] = k
+            if k < len(parts):
+                before[k] = i
+                if (new := rank_of(rank << 32 | parts[k])) is not None:
+                    heappush(heap, new << 32 | i)
+            if (h := before[i]) >= 0 and (new := rank_of(parts[h] << 32 | rank)) is not None:
+                heappush(heap, new << 32 | h)
+        return tuple(part for part in parts if part is not None)
+
     def _is_stable(self, left: int, right: int) -> bool:
         """Whether the two tokens, standing side by side, encode to themselves."""
         known = self.stable.get((left, right))
@@ -104,15 +133,18 @@ class TreeCodec:
         """Encoding of the bytes of two encodings, one after the other."""
         if not left or not right or self._is_stable(left[-1], right[0]):
             return left + right
-        width = 1
+        widths = [1, 1]
         while True:
-            a, b = max(0, len(left) - width), min(len(right), width)
+            a, b = max(0, len(left) - widths[0]), min(len(right), widths[1])
             window = self._merge(b"".join(self.tokens[t] for t in chain(left[a:], right[:b])))
-            if (a == 0 or self._is_stable(left[a - 1], window[0])) and (
-                b == len(right) or self._is_stable(window[-1], right[b])
-            ):
+            settled = (
+                a == 0 or self._is_stable(left[a - 1], window[0]),
+                b == len(right) or self._is_stable(window[-1], right[b]),
+            )
+            if all(settled):
                 return left[:a] + window + right[b:]
-            width *= 2
+            # Only the side that can still change grows, faster once it has turned out to be long.
+            widths = [width if done else width * (2 if width < 64 else 8) for width, done in zip(widths, settled)]
 
     def _reduce(self, data: bytes) -> tuple[int, ...]:
         if len(data) <= self.leaf_bytes:

@@ -56,6 +56,15 @@ def test_tree_encoding_equals_the_library(leaf_bytes):
         assert encoder.codec.decode(ids) == (text or "").encode()
 
 
+def test_long_runs_that_do_not_fall_into_step():
+    ranks = byte_bpe.read_ranks(os.path.join(FOLDER, byte_bpe.RANKS_FILE))
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoder = byte_bpe.TextEncoder(byte_bpe.TreeCodec(ranks))
+    pick = random.Random(4)
+    for text in ("x" + "a" * 30_001 + "y", "." + "-" * 9_999 + "!", "".join(pick.choice("etaoin") for _ in range(20_000)), "x" + "é" * 5_000):
+        assert encoder.encode(text) == library.encode_ordinary(text)
+
+
 def test_encoded_table_decodes_to_its_texts(docs):
     path = os.path.join(FOLDER, byte_bpe.RANKS_FILE)
     decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, path), path).collect()
