@@ -26,6 +26,9 @@ CONTEXT_CHARS = 40
 #: Score from which a span is accepted.
 ACCEPT_SCORE = 0.5
 
+#: Matches whose offsets are added up together.
+BLOCK_MATCHES = 256
+
 _MAIL_NAME = r"[A-Za-z0-9._%+-]"
 
 #: Countries by the number of characters in their bank accounts (IBAN).
@@ -114,21 +117,31 @@ def _before(hits: Column, gaps: Column, i: Column) -> Column:
     return F.right(near, F.lit(CONTEXT_CHARS))
 
 
-def _spans(kind: Kind, order: int, hits: Column, gaps: Column) -> Column:
-    """Accepted spans from the matches and the text between them."""
-    steps = F.transform(
+def _running_starts(steps: Column) -> Column:
+    """Where each match starts, from the ``gap`` before it and the ``size`` of every match.
+
+    An array that grows by one is copied each time, so offsets are first added
+    up in blocks and then over the blocks.
+    """
+    grown = lambda so_far, gap, size: F.struct((so_far["at"] + gap + size).alias("at"), F.array_append(so_far["starts"], so_far["at"] + gap).alias("starts"))
+    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+    first = F.when(F.size(steps) > 0, F.sequence(F.lit(1), F.size(steps), F.lit(BLOCK_MATCHES))).otherwise(F.array().cast("array<int>"))
+    blocks = F.transform(first, lambda k: F.aggregate(F.slice(steps, k, BLOCK_MATCHES), none, lambda so_far, x: grown(so_far, x["gap"], x["size"])))
+    offsets = F.aggregate(blocks, none, lambda so_far, block: grown(so_far, F.lit(0), block["at"]), lambda so_far: so_far["starts"])
+    return F.flatten(F.zip_with(blocks, offsets, lambda block, offset: F.transform(block["starts"], lambda start: start + offset)))
+
+
+def _steps(hits: Column, gaps: Column) -> Column:
+    """Every match with its length, that of the text between it and the match before, and its context."""
+    return F.transform(
         hits,
         lambda hit, i: F.struct(F.length(F.get(gaps, i)).alias("gap"), F.length(hit).alias("size"), hit.alias("value"), _before(hits, gaps, i).alias("before")),
     )
-    placed = F.aggregate(
-        steps,
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")),
-        lambda so_far, x: F.struct(
-            (so_far["at"] + x["gap"] + x["size"]).alias("at"),
-            F.array_append(so_far["starts"], so_far["at"] + x["gap"]).alias("starts"),
-        ),
-        lambda so_far: so_far["starts"],
-    )
+
+
+def _spans(kind: Kind, order: int, steps: Column) -> Column:
+    """Accepted spans from the matches."""
+    placed = _running_starts(steps)
     scored = F.zip_with(
         steps, placed,
         lambda x, start: F.struct(
@@ -156,7 +169,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         *(f"hits_{k.name}" for k in KINDS),
         *(F.when(F.size(f"hits_{k.name}") > 0, F.split("text", k.pattern, -1)).otherwise(F.array().cast("array<string>")).alias(f"gaps_{k.name}") for k in KINDS),
     )
-    found = found.select("doc_id", *(_spans(k, i, F.col(f"hits_{k.name}"), F.col(f"gaps_{k.name}")).alias(k.name) for i, k in enumerate(KINDS)))
+    # A column of its own: inside a lambda function the matches would be worked out again for each of them.
+    found = found.select("doc_id", *(_steps(F.col(f"hits_{k.name}"), F.col(f"gaps_{k.name}")).alias(f"steps_{k.name}") for k in KINDS))
+    found = found.select("doc_id", *(_spans(k, i, F.col(f"steps_{k.name}")).alias(k.name) for i, k in enumerate(KINDS)))
     found = found.select("doc_id", F.concat(*BASE_KINDS).alias("base"), *(k.name for k in KINDS if k.name not in BASE_KINDS))
     for kind in KINDS:
         if kind.name not in BASE_KINDS:

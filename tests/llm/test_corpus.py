@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
 from collections import Counter
 from math import log10
@@ -112,6 +113,31 @@ def test_personal_data(spark):
     assert masked[1].startswith("😀 <EMAIL><EMAIL> 300.1.1.1 <IP> card <CARD> or <PHONE>; IBAN <IBAN>.") and masked[2] is None
 
 
+def _base_spans(text):
+    """Addresses and numbers by the plain patterns and checks, with Python's own matcher."""
+    digits = lambda v: re.sub("[^0-9]", "", v)
+    luhn = lambda v: sum(sum(divmod(int(c) * (1 + k % 2), 10)) for k, c in enumerate(reversed(v))) % 10 == 0
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and luhn(digits(v))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 10 <= len(digits(v)) <= 15),
+    }
+    found = [(m.start(), k, kind, m.end()) for k, (kind, (pattern, fine)) in enumerate(kinds.items()) for m in re.finditer(pattern, text) if fine(m[0])]
+    return [(kind, start, end) for start, _, kind, end in sorted(found)]
+
+
+def test_base_spans_equal_plain_matching(spark):
+    """Made-up texts of fragments that run into each other, and one with thousands of addresses."""
+    pick = random.Random(12)
+    parts = ["a.b", "@", "x.org", "-", ".", " ", "10", "255.", "0.1", "4111 1111 1111 1111", "+1", "(389)", "555", "0123", "😀", "call "]
+    texts = ["".join(pick.choice(parts) for _ in range(pick.randint(1, 25))) for _ in range(1500)]
+    texts.append("".join(pick.choice(["10.0.0.255 ", "é 300.1.1.1, ", "a.b@x.org "]) for _ in range(20_000)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in personal_data.find_personal_data(docs).collect():
+        assert [(s["kind"], s["start"], s["end"]) for s in r.spans if s["kind"] in personal_data.BASE_KINDS] == _base_spans(texts[r.doc_id])
+
+
 def test_accounts_end_by_country(spark):
     """The account numbers are public examples; the texts around them are made up."""
     accounts = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "NO93 8601 1117 947", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
