@@ -3,13 +3,16 @@
 The digests of a finished snapshot are held in static binary-fuse filters, one
 per digest bucket, of about nine bits a digest. New digests are screened
 against the filter of their bucket: most are proven new without touching the
-snapshot; the others join its exact bucket, where whole digests and lengths
-decide. Copies inside the new batch are grouped on their own first, so a text
-that comes a million times is screened once.
+snapshot; the others join its exact bucket. Copies inside the new batch are
+grouped on their own first, so a text that comes a million times is screened once.
+
+Before that, the bytes of all texts that share a digest are compared. Texts that
+differ nevertheless are told apart by their bytes from there on.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +23,8 @@ from pyspark.sql import functions as F
 from starmetrics.llm.batches import own_column, read_table
 from starmetrics.operators.materialize import materialize
 
+#: What makes two texts equal: digest, length and, only where texts of one digest differ, their bytes.
+EQUAL = ["text_sha256", "n_bytes", "told_apart"]
 #: Distinct digests that share a filter, on average.
 BUCKET_DIGESTS = 250_000
 
@@ -125,14 +130,30 @@ def screen(groups: DataFrame, filters: DataFrame) -> DataFrame:
         held = FuseFilter(int(f["seed"]), int(f["segment"]), int(f["starts"]), np.frombuffer(f["prints"], np.uint8))
         return rows.assign(maybe_known=held.may_contain(rows["key"].to_numpy().astype(np.uint64)))
 
-    keys = groups.select("bucket", "key", "text_sha256", "n_bytes")
+    keys = groups.select("bucket", "key", *EQUAL)
     flagged = keys.groupBy("bucket").cogroup(filters.groupBy("bucket")).applyInPandas(
-        check, "bucket long, key long, text_sha256 string, n_bytes long, maybe_known boolean"
+        check, "bucket long, key long, text_sha256 string, n_bytes long, told_apart binary, maybe_known boolean"
     )
-    return groups.join(flagged.select("text_sha256", "n_bytes", "maybe_known"), ["text_sha256", "n_bytes"])
+    return groups.join(flagged.select(*EQUAL, "maybe_known"), EQUAL)
+
+
+def differing_texts(texts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The ``repeated`` pairs of ``text_sha256`` and ``n_bytes`` that stand for more than one text.
+
+    Only texts with a repeated digest are moved, and each task sends equal ones once.
+    """
+    pair = ["text_sha256", "n_bytes"]
+    distinct = texts.join(repeated, pair, "left_semi").groupBy(*pair, "bytes").agg(F.lit(1).alias("one"))
+    return distinct.groupBy(*pair).agg(F.count("one").alias("texts")).filter("texts > 1").select(*pair)
+
+
+def sha256(text: Column) -> Column:
+    return F.sha2(text, 256)
 
 
-def exact_duplicates(docs: DataFrame, in_snapshot: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def exact_duplicates(
+    docs: DataFrame, in_snapshot: Column, id_col: str = "doc_id", text_col: str = "text", digest: Callable[[Column], Column] = sha256
+) -> DataFrame:
     """Groups of equal texts over a snapshot and a new batch.
 
     ``in_snapshot`` is a condition on ``doc_id`` telling the rows of the
@@ -142,27 +163,33 @@ def exact_duplicates(docs: DataFrame, in_snapshot: Column, id_col: str = "doc_id
     counts as smaller than any other. A null text equals an empty one.
     """
     text = F.coalesce(own_column(docs, text_col), F.lit("")).cast("binary")
-    rows = docs.select(own_column(docs, id_col).alias("doc_id"), F.sha2(text, 256).alias("text_sha256"), F.length(text).cast("long").alias("n_bytes"))
-    rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    texts = docs.select(own_column(docs, id_col).alias("doc_id"), digest(text).alias("text_sha256"), F.length(text).cast("long").alias("n_bytes"), text.alias("bytes"))
+    row = F.monotonically_increasing_id().alias("_row")
+    rows = materialize(texts.select("doc_id", "text_sha256", "n_bytes", F.lit(b"").alias("told_apart"), row))
+    pairs = rows.groupBy("text_sha256", "n_bytes").agg(F.count("*").alias("n")).filter("n > 1")
+    differing = materialize(differing_texts(texts, pairs))
+    if not differing.isEmpty():
+        marked = texts.join(differing.withColumn("differs", F.lit(True)), ["text_sha256", "n_bytes"], "left")
+        told_apart = F.when(F.col("differs"), F.col("bytes")).otherwise(F.lit(b"")).alias("told_apart")
+        rows = materialize(marked.select("doc_id", "text_sha256", "n_bytes", told_apart, row))
     buckets = max(1, -(-rows.count() // BUCKET_DIGESTS))
-    equal = ["text_sha256", "n_bytes"]
 
     def grouped(part: DataFrame) -> DataFrame:
-        groups = part.groupBy(*equal).agg(F.max(F.struct("doc_id", "_row")).alias("last"), F.count("*").alias("size"))
+        groups = part.groupBy(*EQUAL).agg(F.max(F.struct("doc_id", "_row")).alias("last"), F.count("*").alias("size"))
         key = _digest_key(F.col("text_sha256"))
         return groups.withColumn("key", key).withColumn("bucket", F.pmod("key", F.lit(buckets)))
 
     known = F.coalesce(in_snapshot, F.lit(True))
     snapshot, batch = grouped(rows.filter(known)), grouped(rows.filter(~known))
     screened = materialize(screen(batch, build_filters(snapshot)))
-    fields = [*equal, "last", "size"]
-    again = screened.filter("maybe_known").select(*equal, F.col("last").alias("new_last"), F.col("size").alias("new_size"))
-    merged = snapshot.join(again, equal, "left").select(
-        *equal, F.greatest("last", F.coalesce("new_last", "last")).alias("last"), (F.col("size") + F.coalesce("new_size", F.lit(0))).alias("size")
+    fields = [*EQUAL, "last", "size"]
+    again = screened.filter("maybe_known").select(*EQUAL, F.col("last").alias("new_last"), F.col("size").alias("new_size"))
+    merged = snapshot.join(again, EQUAL, "left").select(
+        *EQUAL, F.greatest("last", F.coalesce("new_last", "last")).alias("last"), (F.col("size") + F.coalesce("new_size", F.lit(0))).alias("size")
     )
-    unseen = screened.filter("maybe_known").join(snapshot.select(*equal), equal, "left_anti")
+    unseen = screened.filter("maybe_known").join(snapshot.select(*EQUAL), EQUAL, "left_anti")
     groups = merged.unionByName(screened.filter("not maybe_known").select(*fields)).unionByName(unseen.select(*fields))
-    return rows.join(groups, equal).select(
+    return rows.join(groups, EQUAL).select(
         "doc_id", F.col("last.doc_id").alias("keep_id"), F.col("size").alias("group_size"),
         (F.col("_row") == F.col("last._row")).alias("kept"), "text_sha256",
     )

@@ -80,6 +80,18 @@ def test_equal_texts(docs):
     assert all(r.doc_id == r.keep_id for r in got if r.kept)
 
 
+def test_digest_clashes_are_told_apart_by_bytes(spark):
+    """A digest of the first letter alone makes different texts of one length clash, inside and across both parts."""
+    texts = ["ab", "ac", "ab", "ac", "ad", "b", "b", "abc", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    first_letter = lambda text: F.sha2(F.substring(text, 1, 1), 256)
+    for split in (0, 2, 4, 100):
+        got = exact_dedup.exact_duplicates(docs, F.col("doc_id") < split, digest=first_letter).collect()
+        want = {i: max(k for k, other in enumerate(texts) if (other or "") == (text or "")) for i, text in enumerate(texts)}
+        assert {r.doc_id: r.keep_id for r in got} == want
+        assert all(r.kept == (r.doc_id == r.keep_id) and r.group_size == list(want.values()).count(r.keep_id) for r in got)
+
+
 def test_fuse_filter_has_no_misses():
     keys = np.random.default_rng(1).integers(0, 1 << 60, 30_000).astype(np.uint64)
     held = exact_dedup.FuseFilter.build(np.unique(keys))
