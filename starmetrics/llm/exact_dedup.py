@@ -27,6 +27,8 @@ from starmetrics.operators.materialize import materialize
 EQUAL = ["text_sha256", "n_bytes", "told_apart"]
 #: Distinct digests that share a filter, on average.
 BUCKET_DIGESTS = 250_000
+#: Rows of 64 bits in which repeated digests are marked.
+MARK_WORDS = 1 << 19
 
 
 def mix64(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -138,12 +140,16 @@ def screen(groups: DataFrame, filters: DataFrame) -> DataFrame:
 
 
 def differing_texts(texts: DataFrame, repeated: DataFrame) -> DataFrame:
-    """The ``repeated`` pairs of ``text_sha256`` and ``n_bytes`` that stand for more than one text.
+    """Pairs of ``text_sha256`` and ``n_bytes`` that stand for more than one text; ``repeated`` are those of several rows.
 
-    Only texts with a repeated digest are moved, and each task sends equal ones once.
+    A table of marked bits, at most ``MARK_WORDS`` rows however many pairs are
+    repeated, tells every task which texts to send. Each sends equal ones once.
     """
-    pair = ["text_sha256", "n_bytes"]
-    distinct = texts.join(repeated, pair, "left_semi").groupBy(*pair, "bytes").agg(F.lit(1).alias("one"))
+    pair, key = ["text_sha256", "n_bytes"], _digest_key(F.col("text_sha256"))
+    place = [F.pmod(key, F.lit(MARK_WORDS)).alias("word"), F.pmod(F.floor(key / MARK_WORDS), F.lit(64)).cast("int").alias("bit")]
+    marks = repeated.select(*place).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    sent = texts.select(*pair, "bytes", *place).join(F.broadcast(marks), "word").filter("getbit(bits, bit) = 1")
+    distinct = sent.groupBy(*pair, "bytes").agg(F.lit(1).alias("one"))
     return distinct.groupBy(*pair).agg(F.count("one").alias("texts")).filter("texts > 1").select(*pair)
 
 
