@@ -47,7 +47,8 @@ def start_live_flows(
 
     def add(changed: DataFrame, batch: int) -> None:
         # States x months are few, and a single file becomes visible as a whole.
-        changed.withColumn("batch", F.lit(batch).cast("long")).coalesce(1).write.mode("append").parquet(target)
+        # Only the totals meet in one task; each part of the state keeps its own.
+        changed.withColumn("batch", F.lit(batch).cast("long")).repartition(1).write.mode("append").parquet(target)
 
     stream = totals.select("state", "month_start", *FIGURES).writeStream.outputMode("update").foreachBatch(add)
     stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime=processing_time)

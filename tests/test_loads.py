@@ -141,6 +141,17 @@ def test_live_net_jobs_follow_every_batch(spark):
     assert _same(live_flows.read_live_flows(spark, figures), labour_flows(clean_movements(so_far)).select(*got.columns))
 
 
+def test_live_totals_keep_their_state_in_many_tasks(spark):
+    base = shared_dir(spark, "t_live_tasks")
+    movements(spark, [movement(), movement(state="B")]).write.parquet(f"{base}/landing")
+    query = live_flows.start_live_flows(spark, f"{base}/landing", f"{base}/figures", f"{base}/checkpoint")
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [k for job in tracker.getJobIdsForGroup(str(query.runId)) for k in tracker.getJobInfo(job).stageIds]
+    # The memory of one task must not hold the aggregation of every part of the state.
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) in [tracker.getStageInfo(k).numTasks for k in stages]
+
+
 def test_stream_takes_files_with_an_old_date(spark):
     base = shared_dir(spark, "t_stream_old")
     landing, sink, ckpt = f"{base}/landing", f"{base}/sink", f"{base}/checkpoint"
