@@ -6,7 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter
-from math import log10
+from math import log, log10
 
 import numpy as np
 import pytest
@@ -191,6 +191,52 @@ def test_rare_contexts_count_in_a_large_corpus(spark):
     assert got.n_tokens == 4 and got.base_score < -15 and got.score > got.base_score + 9
 
 
+def _suffix_tree_score(training, text, min_count=2, min_gain=10.0, prior=4.0):
+    """The score by the definition of the tree, with plain counts of word sequences."""
+    grams = lambda tokens, k: [tuple(tokens[i : i + k]) for i in range(len(tokens) - k + 1)]
+    counts = Counter(g for tokens in training for k in (1, 2, 3) for g in grams(tokens, k))
+    total, words = sum(map(len, training)), sum(len(g) == 1 for g in counts)
+    share = lambda g: counts[g] / (counts[g[:-1]] if len(g) > 1 else total)
+    gain, listed = Counter(), Counter()
+    for g, n in counts.items():
+        if len(g) > 1 and n >= min_count:
+            gain[g[:-1]] += n * log(share(g) / share(g[1:]))
+            listed[g[:-1]] += n
+    score = 0.0
+    for i, word in enumerate(text):
+        p = (counts[(word,)] + 0.5) / (total + 0.5 * (words + 1))
+        for context in (tuple(text[i - k : i]) for k in (1, 2) if k <= i):
+            if listed[context] and gain[context] >= min_gain:
+                n = counts[(*context, word)]
+                p = (p * (counts[context] - listed[context] + prior) + n * (n >= min_count)) / (counts[context] + prior)
+        score += log10(p)
+    return score
+
+
+def test_suffix_tree_equals_its_definition_in_any_number_of_blocks(spark):
+    pick = random.Random(5)
+    rows = [(i, " ".join(pick.choice("abcdefgh") * pick.choice((1, 1, 2)) + " of the" * (pick.random() < 0.3) for _ in range(40))) for i in range(60)]
+    docs = spark.createDataFrame([*rows, (60, None), (61, " ")], "doc_id long, text string")
+    tokens = {i: suffix_model.tokens_of(text) for i, text in [*rows, (60, ""), (61, " ")]}
+    for block_bytes in (1 << 20, 900):
+        got = suffix_model.score_texts(docs, block_bytes=block_bytes).collect()
+        training = [tokens[r.doc_id] for r in got if not r.held_out]
+        assert len(got) == 62 and any(r.held_out for r in got)
+        for r in got:
+            assert abs(r.score - _suffix_tree_score(training, tokens[r.doc_id])) < 1e-6
+
+
+def test_word_sequences_travel_in_few_bytes():
+    ids = np.unique(np.random.default_rng(3).integers(0, 1 << 56, 100_000, dtype=np.uint64))
+    steps = np.diff(ids, prepend=np.uint64(0))
+    packed = suffix_model.pack(steps)
+    # A row with a sequence's hash, its parts and its count takes over 24 bytes.
+    assert len(packed) < 5.5 * len(ids) and (suffix_model.unpack(packed, len(steps), np.uint64) == steps).all()
+    values = np.array([0, 0, 2.5, 0, -1], np.float32)
+    assert (suffix_model.unpack(suffix_model.pack(values), 5, np.float32) == values).all()
+    assert len(suffix_model.unpack(suffix_model.pack(values[:0]), 0, np.float32)) == 0
+
+
 def test_filter_on_held_out_documents(spark):
     """Made-up documents; the bad ones hold one of three marker words."""
     pick, rows, labels = random.Random(2), [], []
