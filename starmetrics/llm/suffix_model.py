@@ -16,9 +16,10 @@ the same order, first the counts in the corpus, then the contexts that are retai
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,11 @@ PRIOR_TOKENS = 4.0
 BLOCK_BYTES = 16 << 20
 #: The token that ends a text; words are never empty.
 END = b""
+END_HASH = np.uint64(xxhash.xxh3_64_intdigest(END))
+#: Lowers A-Z and makes every ASCII blank a space.
+PLAIN = bytes.maketrans(b"\t\n\v\f\r" + ascii_uppercase.encode(), b" " * 5 + ascii_lowercase.encode())
+#: Masks for the first 0 to 8 bytes of a little-endian number.
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 #: Bits of a sequence's hash that are dropped; 55 remain, and one that tells words from longer sequences.
 DROPPED_BITS = 8
 
@@ -47,14 +53,29 @@ def tokens_of(text: str) -> list[bytes]:
     return [*text.encode().lower().split(), END]
 
 
-def hashed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the tokens of all texts, as ``tokens_of`` gives them, and the number of tokens of each text."""
-    plain = pc.ascii_lower(pc.ascii_trim_whitespace(texts))
-    # Splitting leaves an empty word after a last blank, which is the end token.
-    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(plain, ""), plain, pc.binary_join_element_wise(plain, "", " ")))
-    coded = words.flatten().dictionary_encode()
-    hashes = np.array([xxhash.xxh3_64_intdigest(word) for word in coded.dictionary.to_pylist()], np.uint64)
-    return hashes[coded.indices.to_numpy()], words.value_lengths().to_numpy().astype(np.int64)
+def hashed_tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the tokens of all texts, as ``tokens_of`` gives them, and the number of tokens of each text.
+
+    Hashing word by word in Python would take most of the model's time, so all
+    words are read as whole numbers at once; the few above 16 bytes are not.
+    """
+    # The end token stands between the texts as the byte 255, which UTF-8 never holds.
+    data = b" " + b" \xff ".join([*texts, b""]).translate(PLAIN) + bytes(8)
+    codes = np.frombuffer(data, np.uint8)[:-8]
+    filled = codes != ord(" ")
+    edges = np.flatnonzero(filled[1:] != filled[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    sizes = ends - starts
+    eight_from = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    hashes = mix64(eight_from[starts] & FIRST_BYTES[np.minimum(sizes, 8)], 1)
+    hashes = mix64(hashes + sizes.astype(np.uint64), 2)
+    longer = np.flatnonzero(sizes > 8)
+    hashes[longer] = _joined(hashes[longer], eight_from[ends[longer] - 8])
+    for k in np.flatnonzero(sizes > 16).tolist():
+        hashes[k] = xxhash.xxh3_64_intdigest(data[starts[k] : ends[k]])
+    stops = np.flatnonzero(codes[starts] == 255)
+    hashes[stops] = END_HASH
+    return hashes, np.diff(stops, prepend=-1)
 
 
 def _joined(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
@@ -64,7 +85,7 @@ def _joined(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
 
 def sequences(words: np.ndarray, depth: int) -> list[np.ndarray]:
     """For 1 to ``depth + 1`` words, the hash of the sequence ending at each token; 0 where a text is too short."""
-    inside, levels = words[:-1] != np.uint64(xxhash.xxh3_64_intdigest(END)), [words]
+    inside, levels = words[:-1] != END_HASH, [words]
     for _ in range(depth):
         last = levels[-1]
         whole = inside & (last[:-1] != 0) & (last[1:] != 0)
@@ -128,10 +149,10 @@ class Block:
 
     def __init__(self, rows: pa.Table, depth: int):
         found, lengths = [], []
-        for batch in rows.select(["size", "text"]).to_batches(max_chunksize=500):
+        for batch in rows.select(["size", "text"]).to_batches(max_chunksize=100):
             packed = zip(batch["text"].to_pylist(), batch["size"].to_pylist())
             texts = [pa.decompress(text, size, codec="zstd", asbytes=True) for text, size in packed]
-            words, counts = hashed_tokens(pa.array(texts, pa.string()))
+            words, counts = hashed_tokens(texts)
             found.append(np.stack(sequences(words, depth)))
             lengths.append(counts)
         ids, self.lengths = np.concatenate(found, axis=1), np.concatenate(lengths)

@@ -9,6 +9,7 @@ from collections import Counter
 from math import log, log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -237,6 +238,28 @@ def test_word_sequences_travel_in_few_bytes():
     assert len(suffix_model.unpack(suffix_model.pack(values[:0]), 0, np.float32)) == 0
 
 
+def test_words_are_hashed_as_they_are_split():
+    """Made-up words of every length, some apart in one byte only, between all kinds of blanks."""
+    long = "abcdefghijklmnopqrstuvwxyz"
+    words = [w for n in range(1, 27) for w in (long[:n], long[: n - 1] + "\0", "\0" + long[1:n], long[: n // 2] + "-" + long[n // 2 + 1 : n])]
+    pick = random.Random(4)
+    texts = ["", " ", "\n\x0b", "a", " A\x1cb\xa0c ", "Ärger ÄRGER \U0001f600", long * 9, " ".join(words), "".join(w + pick.choice(" \t\n\x0b\f\r") for w in words * 2)]
+    hashes, counts = suffix_model.hashed_tokens([text.encode() for text in texts])
+    tokens = [suffix_model.tokens_of(text) for text in texts]
+    assert counts.tolist() == [len(t) for t in tokens]
+    pairs = set(zip(hashes.tolist(), [word for t in tokens for word in t], strict=True))
+    assert len(pairs) == len({h for h, _ in pairs}) == len({word for _, word in pairs})
+
+
+def test_short_words_are_not_hashed_one_by_one(monkeypatch):
+    """A call for each different word took most of the time of scoring a large corpus."""
+    calls, digest = [], suffix_model.xxhash.xxh3_64_intdigest
+    monkeypatch.setattr(suffix_model.xxhash, "xxh3_64_intdigest", lambda word: calls.append(word) or digest(word))
+    text = " ".join(f"word{i}" for i in range(20_000)).encode()
+    rows = pa.table({"size": [len(text)], "text": [pa.compress(text, codec="zstd", asbytes=True)], "held_out": [False]})
+    assert suffix_model.Block(rows, 2).lengths.tolist() == [20_001] and len(calls) < 10
+
+
 def test_filter_on_held_out_documents(spark):
     """Made-up documents; the bad ones hold one of three marker words."""
     pick, rows, labels = random.Random(2), [], []
