@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmetrics.plans.labour.prepare import CLEAN_COLUMNS, clean_movements
+from starmetrics.plans.labour.prepare import CLEAN_COLUMNS, clean_movements, derived_columns
 from starmetrics.sources.files import parse_legacy_files, read_legacy_csv_columns
 from starmetrics.sources.loads import read_current, replace_groups
 from starmetrics.sources.schemas import MOVEMENTS
@@ -90,7 +90,7 @@ def load_deliveries(raw: DataFrame, target: str, deliveries: Sequence[str] | Non
         deliveries = [r[0] for r in raw.select(DELIVERY).distinct().collect()]
     else:
         raw = raw.filter(F.col(DELIVERY).isin(*deliveries))
-    replace_groups(clean_movements(raw, keep=(DELIVERY,)), target, DELIVERY, deliveries)
+    replace_groups(clean_movements(raw, keep=(DELIVERY,)), target, DELIVERY, deliveries, derived_columns())
 
 
 def read_loaded_deliveries(spark: SparkSession, target: str) -> DataFrame:

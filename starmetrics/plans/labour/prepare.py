@@ -94,6 +94,16 @@ def first_of_month(year: Column, month: Column) -> Column:
     return F.when(year.isNotNull() & month.between(1, 12), F.make_date(year, month, F.lit(1)))
 
 
+def derived_columns() -> dict[str, Column]:
+    """The columns of the clean fact that follow from its other columns."""
+    return {
+        "period_date": first_of_month(F.col("year"), F.col("month")),
+        "movement_kind": movement_kind(F.col("movement_type")),
+        "education_group": education_group(F.col("education")),
+        "salary_band": salary_band(F.col("salary")),
+    }
+
+
 def clean_movements(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The clean labour fact: typed salary, period parts and derived groups.
 
@@ -116,14 +126,7 @@ def clean_movements(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         year.alias("year"),
         month.alias("month"),
     )
-    return r.select(
-        *keep,
-        *CLEAN_COLUMNS[:10],
-        first_of_month(F.col("year"), F.col("month")).alias("period_date"),
-        movement_kind(F.col("movement_type")).alias("movement_kind"),
-        education_group(F.col("education")).alias("education_group"),
-        salary_band(F.col("salary")).alias("salary_band"),
-    )
+    return r.withColumns(derived_columns()).select(*keep, *CLEAN_COLUMNS)
 
 
 def movements_star(clean: DataFrame, sectors: DataFrame) -> DataFrame:

@@ -12,34 +12,38 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmetrics.sources.sinks import read_if_any
+from starmetrics.sources.sinks import read_if_any, rebalanced
 
 LOAD, LOADED_NS = "load", "loaded_ns"
 
 
-def write_load(df: DataFrame, path: str, group: str) -> str:
+def write_load(df: DataFrame, path: str, group: str, derived: Mapping[str, Column] | None = None) -> str:
     """Write ``df`` below ``path``, split by ``group``, without making it visible; return the load's id.
 
     Rows are rebalanced on the group first, so that a group's files grow with
-    its size and not with the number of tasks.
+    its size and not with the number of tasks. Columns named in ``derived`` are
+    worked out from the others after that.
     """
     load = uuid.uuid4().hex
-    df.hint("rebalance", F.col(group)).write.partitionBy(group).parquet(f"{path}/data/{LOAD}={load}")
+    rebalanced(df, [group], derived).write.partitionBy(group).parquet(f"{path}/data/{LOAD}={load}")
     return load
 
 
-def replace_groups(df: DataFrame, path: str, group: str, replaced: Sequence) -> None:
+def replace_groups(
+    df: DataFrame, path: str, group: str, replaced: Sequence, derived: Mapping[str, Column] | None = None
+) -> None:
     """Make ``df`` the whole content of the ``replaced`` values of ``group``, which are all that it holds.
 
-    Of two loads of the same group, the one that ends last counts.
+    Of two loads of the same group, the one that ends last counts. ``derived`` is
+    that of ``write_load``.
     """
-    load = write_load(df, path, group)
+    load = write_load(df, path, group, derived)
     values = df.sparkSession.createDataFrame([(v,) for v in replaced], T.StructType([df.schema[group]]))
     listed = values.select(group, F.lit(load).alias(LOAD), F.lit(time.time_ns()).alias(LOADED_NS))
     listed.coalesce(1).write.mode("append").parquet(f"{path}/loads")

@@ -8,10 +8,10 @@ executor never recomputes the upstream plan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +31,22 @@ def read_if_any(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         return spark.createDataFrame([], schema)
 
 
+def rebalanced(df: DataFrame, by: Sequence[str], derived: Mapping[str, Column] | None = None) -> DataFrame:
+    """``df`` with its rows brought together by the columns ``by``, ready for a partitioned write.
+
+    ``derived`` gives columns of ``df`` as expressions over its other columns.
+    They are worked out last, so neither the shuffle nor the sort that the writer
+    needs has to hold them. ``by`` is then one text column or any number of
+    numeric ones: the writer files empty texts with missing ones, which leaves
+    only a single text column in order.
+    """
+    keys = [F.col(c) for c in by]
+    if not derived:
+        return df.hint("rebalance", *keys)
+    moved = df.drop(*derived).hint("rebalance", *keys).sortWithinPartitions(*keys)
+    return moved.withColumns(dict(derived)).select(*df.columns)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a new table at ``path`` (optionally partitioned).
 
@@ -41,6 +57,6 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     """
     w = df.write
     if partition_by:
-        w = df.hint("rebalance", *[F.col(c) for c in partition_by]).write.partitionBy(*partition_by)
+        w = rebalanced(df, partition_by).write.partitionBy(*partition_by)
     w.mode("errorifexists").parquet(path)
     return read_back(df.sparkSession, path, df)

@@ -9,6 +9,7 @@ import time
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starmetrics.plans.commerce.loads import load_reviews
@@ -16,7 +17,7 @@ from starmetrics.plans.indicators.publish import merge_observations, publish_sta
 from starmetrics.plans.indicators.star import latest_observations
 from starmetrics.plans.labour import loads as labour_loads
 from starmetrics.plans.labour.flows import labour_flows
-from starmetrics.plans.labour.prepare import clean_movements
+from starmetrics.plans.labour.prepare import CLEAN_COLUMNS, clean_movements
 from starmetrics.sources.files import read_legacy_csv, write_quoted_csv
 from starmetrics.sources.jdbc import read_relational
 from starmetrics.sources.loads import read_current, replace_groups, write_load
@@ -71,6 +72,42 @@ def test_reload_without_valid_rows_empties_its_delivery(spark):
     assert labour_loads.read_loaded_deliveries(spark, target).count() == 0
 
 
+def _columns_moved(monkeypatch, write) -> list[set[str]]:
+    """The columns that the rebalancing of each table written by ``write()`` carries."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def recorded(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan())
+        return parquet(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    write()
+    moved = []
+    while plans:
+        plan = plans.pop()
+        if plan.nodeName() == "RebalancePartitions":
+            moved.append({plan.output().apply(i).name() for i in range(plan.output().size())})
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    return moved
+
+
+def _odd_movements(spark):
+    """Repeated rows, missing and unusual values."""
+    odd = [
+        movement(), movement(), movement(period="202413"), movement(period="x"), movement(salary=None), movement(salary="-"),
+        movement(education=None), movement(movement_type=9), movement(state=None, city=None), movement(period="202402", declared_period="202403"),
+    ]
+    return movements(spark, [*odd, movement(period=""), movement(movement_type=None)])
+
+
+def test_loading_deliveries_moves_no_derived_columns(spark, monkeypatch):
+    undated = movements(spark, [{**movement(), "declared_period": None}])
+    raw, target = _odd_movements(spark).union(undated), shared_dir(spark, "t_moved_deliveries")
+    moved = _columns_moved(monkeypatch, lambda: labour_loads.load_deliveries(raw, target))
+    assert moved == [{"declared_period", *CLEAN_COLUMNS} - {"period_date", "movement_kind", "education_group", "salary_band"}]
+    assert _same(labour_loads.read_loaded_deliveries(spark, target), clean_movements(raw, keep=("declared_period",)))
+
+
 def test_uncommitted_loads_are_not_read(spark):
     target = shared_dir(spark, "t_uncommitted")
     old, new = (spark.createDataFrame([(v, "a"), (v, None)], "x int, g string") for v in (1, 2))
