@@ -63,7 +63,7 @@ def read_movements_landing(
 
 def write_clean_movements(clean: DataFrame, path: str) -> DataFrame:
     """Store the clean fact partitioned by year and month; return it read back."""
-    return write_table(clean, path, partition_by=["year", "month"]).select(*CLEAN_COLUMNS)
+    return write_table(clean, path, ["year", "month"], derived_columns()).select(*CLEAN_COLUMNS)
 
 
 def load_movement_files(files: DataFrame, path: str) -> DataFrame:

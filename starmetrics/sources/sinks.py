@@ -47,16 +47,19 @@ def rebalanced(df: DataFrame, by: Sequence[str], derived: Mapping[str, Column] |
     return moved.withColumns(dict(derived)).select(*df.columns)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), derived: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Write ``df`` as a new table at ``path`` (optionally partitioned).
 
     The write fails if ``path`` already holds data; nothing is overwritten.
     A partitioned table is rebalanced on its partition columns first: small
     partitions get one file each, large ones are spread over several writers,
-    and the number of files does not grow with the number of tasks.
+    and the number of files does not grow with the number of tasks. Columns named
+    in ``derived`` are worked out from the others after that.
     """
     w = df.write
     if partition_by:
-        w = rebalanced(df, partition_by).write.partitionBy(*partition_by)
+        w = rebalanced(df, partition_by, derived).write.partitionBy(*partition_by)
     w.mode("errorifexists").parquet(path)
     return read_back(df.sparkSession, path, df)

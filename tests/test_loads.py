@@ -108,6 +108,13 @@ def test_loading_deliveries_moves_no_derived_columns(spark, monkeypatch):
     assert _same(labour_loads.read_loaded_deliveries(spark, target), clean_movements(raw, keep=("declared_period",)))
 
 
+def test_storing_clean_movements_moves_no_derived_columns(spark, monkeypatch):
+    clean, path = clean_movements(_odd_movements(spark)), shared_dir(spark, "t_moved_clean")
+    moved = _columns_moved(monkeypatch, lambda: labour_loads.write_clean_movements(clean, path))
+    assert moved == [set(CLEAN_COLUMNS) - {"period_date", "movement_kind", "education_group", "salary_band"}]
+    assert _same(spark.read.parquet(path).select(*CLEAN_COLUMNS), clean)
+
+
 def test_uncommitted_loads_are_not_read(spark):
     target = shared_dir(spark, "t_uncommitted")
     old, new = (spark.createDataFrame([(v, "a"), (v, None)], "x int, g string") for v in (1, 2))
