op3_personal_data: pass over text without personal data quickly

Symptom: Finding personal data took 431 CPU seconds per GB of documents, nearly all of it in regular expressions.
Evidence: Timed one by one, the bank account pattern took more than half of the time, as it tried 111 country codes wherever a word could begin; e-mail addresses took a fifth. The card pattern also matched every number of two digits, and texts were then cut at each of them.
Fix: Patterns for accounts, IP addresses and national phone numbers first look at the next characters; texts without "@" or "+" are not searched for e-mail addresses or international numbers; only runs of 14 digits or more are card candidates. The spans found and the masked texts are the same.
Effect: at 0.6 GB of input CPU 668 -> 242 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 53 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5396 -> 1052 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 128 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 411 -> 149 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 36 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,7 +8,9 @@ national phone numbers also need a high enough score.
 
 All patterns run in linear time on any text: repetitions are possessive where
 backing off could not help, and an address is not tried again from each
-character inside a run that has already failed.
+character inside a run that has already failed. Most text holds no personal data,
+so patterns begin with a look at the next characters that passes over it quickly,
+and a text without a sign that all matches of a kind have is not searched.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 
 from starmetrics.llm.batches import own_column, read_table, texts_of
 
+#: Fewest and most digits of a card number.
+CARD_DIGITS = (14, 19)
 #: Characters before a span in which context words count.
 CONTEXT_CHARS = 40
 #: Score from which a span is accepted.
@@ -56,7 +60,7 @@ def _small_parts(value: Column) -> Column:
 
 
 def _card_number(value: Column) -> Column:
-    return F.length(_digits(value)).between(14, 19) & F.call_function("luhn_check", _digits(value))
+    return F.length(_digits(value)).between(*CARD_DIGITS) & F.call_function("luhn_check", _digits(value))
 
 
 def _phone_digits(value: Column) -> Column:
@@ -85,21 +89,29 @@ class Kind:
     score: float
     context: str
     boost: float = 0.4
+    #: Text that every match contains.
+    sign: str = ""
 
 
 #: In the order in which spans with the same start are listed.
 KINDS = (
-    Kind("email", rf"(?:(?<!{_MAIL_NAME})|\G){_MAIL_NAME}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda v: F.lit(True), 0.9, "mail|contact|write"),
-    Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _small_parts, 0.6, "ip|host|server|address"),
-    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _card_number, 0.8, "card|visa|credit|payment"),
-    Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _phone_digits, 0.7, "phone|tel|call|mobile|fax"),
-    Kind("iban", rf"(?<![A-Za-z0-9])(?:{_ACCOUNT})(?![A-Za-z0-9])", _account_checksum, 0.5, "iban|account|bank"),
-    Kind("local_phone", r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])", lambda v: F.lit(True), 0.2, "phone|tel|call|mobile|fax"),
+    Kind("email", rf"(?:(?<!{_MAIL_NAME})|\G){_MAIL_NAME}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda v: F.lit(True), 0.9, "mail|contact|write", sign="@"),
+    Kind("ip", r"(?=[0-9])(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _small_parts, 0.6, "ip|host|server|address"),
+    Kind("card", rf"[0-9](?:[\x20-]?[0-9]){{{CARD_DIGITS[0] - 1},}}+", _card_number, 0.8, "card|visa|credit|payment"),
+    Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _phone_digits, 0.7, "phone|tel|call|mobile|fax", sign="+"),
+    Kind("iban", rf"(?=[A-Z]{{2}}[0-9]{{2}})(?<![A-Za-z0-9])(?:{_ACCOUNT})(?![A-Za-z0-9])", _account_checksum, 0.5, "iban|account|bank"),
+    Kind("local_phone", r"(?=[(0-9])(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])", lambda v: F.lit(True), 0.2, "phone|tel|call|mobile|fax"),
 )
 #: These are accepted by pattern and validator alone.
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
+def _hits(text: str, kind: Kind) -> Column:
+    """All matches of a kind in the column ``text``."""
+    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    return F.when(F.contains(text, F.lit(kind.sign)), found).otherwise(F.array().cast("array<string>")) if kind.sign else found
+
+
 def _accepted(kind: Kind, value: Column, before: Column) -> tuple[Column, Column]:
     """Whether a proposed value counts, and its score."""
     near = F.lower(before).rlike(rf"\b(?:{kind.context})")
@@ -162,7 +174,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     input row; a null or empty text has no spans; other columns are not carried.
     """
     found = texts_of(docs, id_col, text_col)
-    found = found.select("doc_id", "text", *(F.regexp_extract_all("text", F.lit(k.pattern), F.lit(0)).alias(f"hits_{k.name}") for k in KINDS))
+    found = found.select("doc_id", "text", *(_hits("text", k).alias(f"hits_{k.name}") for k in KINDS))
     # Texts without a match of a kind, the large majority, are not split by it.
     found = found.select(
         "doc_id",
@@ -209,7 +221,7 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text = names[position]
     masked = docs.toDF(*names)
     for kind in KINDS:
-        hits = masked.withColumn("_hits", F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)))
+        hits = masked.withColumn("_hits", _hits(text, kind))
         split = hits.withColumn("_gaps", F.when(F.size("_hits") > 0, F.split(text, kind.pattern, -1)))
         pairs = F.transform(
             "_gaps",

@@ -126,6 +126,19 @@ def test_personal_data(spark):
     assert masked[1].startswith("😀 <EMAIL><EMAIL> 300.1.1.1 <IP> card <CARD> or <PHONE>; IBAN <IBAN>.") and masked[2] is None
 
 
+def test_only_possible_cards_split_a_text(spark):
+    # Numbers made up for this test; the long one is a common test card number.
+    texts = {0: "In 1999, 12 of 1 234 567 or 3-4 came.", 1: "12 34, card 4111-1111-1111-1111, 56", 2: "", 3: None, 4: "1234 5678 9012 3"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    card = next(kind for kind in personal_data.KINDS if kind.name == "card")
+    found = docs.filter("text IS NOT NULL").select("doc_id", F.regexp_extract_all("text", F.lit(card.pattern), F.lit(0)).alias("hits"))
+    assert {r.doc_id: r.hits for r in found.collect()} == {0: [], 1: ["4111-1111-1111-1111"], 2: [], 4: []}
+    spans = {r.doc_id: [(s["start"], s["end"]) for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
+    assert spans == {0: [], 1: [(12, 31)], 2: [], 3: [], 4: []}
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
+    assert masked == texts | {1: "12 34, card <CARD>, 56"}
+
+
 def _base_spans(text):
     """Addresses and numbers by the plain patterns and checks, with Python's own matcher."""
     digits = lambda v: re.sub("[^0-9]", "", v)
